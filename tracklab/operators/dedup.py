@@ -16,22 +16,27 @@ from tracklab.plans.positions import with_position
 
 # Which entry of an id survives: first by name, artist, newest added_at, then
 # every other column ascending; NULLs last throughout.
-SURVIVOR_ORDER = [
-    asc_last("name"),
-    asc_last("artist"),
-    desc_last("added_at"),
-    asc_last("artist_id"),
-    asc_last("album"),
-    asc_last("album_id"),
-    asc_last("release_date"),
-    asc_last("duration_ms"),
-    asc_last("popularity"),
-    asc_last("explicit"),
-    asc_last("isrc"),
-    asc_last("playlist_source"),
-    asc_last("fetched_at"),
+SURVIVOR_KEYS = [
+    ("name", "asc"),
+    ("artist", "asc"),
+    ("added_at", "desc"),
+    ("artist_id", "asc"),
+    ("album", "asc"),
+    ("album_id", "asc"),
+    ("release_date", "asc"),
+    ("duration_ms", "asc"),
+    ("popularity", "asc"),
+    ("explicit", "asc"),
+    ("isrc", "asc"),
+    ("playlist_source", "asc"),
+    ("fetched_at", "asc"),
 ]
 
+
+def survivor_order():
+    """The survivor sort as Spark sort expressions."""
+    return [asc_last(c) if d == "asc" else desc_last(c) for c, d in SURVIVOR_KEYS]
+
 # The total order of the merged library.
 MERGE_ORDER = ["name", "artist", "id"]
 
@@ -54,13 +59,13 @@ DEDUP_COLUMNS = [
 
 
 def survivors(entries: DataFrame, key: str = "id") -> DataFrame:
-    """One entry per track id, chosen by SURVIVOR_ORDER.
+    """One entry per track id, chosen by SURVIVOR_KEYS.
 
     Planned as a per-key top-1 window; Spark applies the limit on both sides
     of the shuffle, so a heavily repeated id sends at most one row per map
     task across the network.
     """
-    w = Window.partitionBy(key).orderBy(*SURVIVOR_ORDER)
+    w = Window.partitionBy(key).orderBy(*survivor_order())
     return entries.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 

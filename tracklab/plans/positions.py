@@ -46,7 +46,16 @@ def _range_index(key: Column, bounds: list[Column]) -> Column:
     return build(0, len(bounds))
 
 
-def with_position(
+def with_position(df: DataFrame, order: list[str], position: str = "position", **options) -> DataFrame:
+    """Add a 1-based, gap-free ``position`` following ``order`` (ascending, NULLs last).
+
+    ``order`` must be a total order (its last column unique) for the
+    positions to be deterministic.
+    """
+    return number_rows(df, order, position, **options)[0]
+
+
+def number_rows(
     df: DataFrame,
     order: list[str],
     position: str = "position",
@@ -54,12 +63,8 @@ def with_position(
     max_ranges: int = 1024,
     samples_per_range: int = 32,
     checkpoint: bool = True,
-) -> DataFrame:
-    """Add a 1-based, gap-free ``position`` following ``order`` (ascending, NULLs last).
-
-    ``order`` must be a total order (its last column unique) for the
-    positions to be deterministic.
-    """
+) -> tuple[DataFrame, int]:
+    """Like with_position, also returning the number of rows."""
     spark = df.sparkSession
     if checkpoint:
         fs.ensure_checkpoint_dir(spark)
@@ -89,4 +94,4 @@ def with_position(
     framed = df.withColumn("_rid", rid)
     w = Window.partitionBy("_rid").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     offset = F.get(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_rid"))
-    return framed.withColumn(position, offset + F.row_number().over(w).cast("long")).drop("_rid")
+    return framed.withColumn(position, offset + F.row_number().over(w).cast("long")).drop("_rid"), n

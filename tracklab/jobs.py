@@ -517,13 +517,10 @@ def run_upsert_features(spark, tables_dir):
 
 def run_ad_hoc_sql(spark, tables_dir, query: str | None = None):
     """User SQL over the entries and features tables; by default, entries and mean energy per list."""
-    from tracklab.sources.catalog import sql
+    from tracklab.sources.catalog import LIST_ENERGY_SQL, sql
 
-    q = query or (
-        "SELECT e.playlist_source, count(*) AS entries, count(f.track_id) AS with_features, avg(f.energy) AS avg_energy "
-        "FROM playlist_entries e LEFT JOIN track_features f ON e.id = f.track_id GROUP BY e.playlist_source"
-    )
-    return sql(spark, q, {"playlist_entries": _entries(spark, tables_dir), "track_features": _features(spark, tables_dir)})
+    tables = {"playlist_entries": _entries(spark, tables_dir), "track_features": _features(spark, tables_dir)}
+    return sql(spark, query or LIST_ENERGY_SQL, tables)
 
 
 # Streaming

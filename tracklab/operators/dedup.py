@@ -382,3 +382,57 @@ SELECT r.id, r.name, r.artist, c.n AS duplicate_count
 FROM ranked r JOIN (SELECT id, count(*) AS n FROM playlist_entries GROUP BY id HAVING count(*) > 1) c ON r.id = c.id
 WHERE r.rn = 1
 """
+
+
+def _provenance_sql() -> str:
+    picks = ",\n       ".join(
+        f"first({c} ORDER BY added_at ASC NULLS LAST, {c} ASC) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in PROVENANCE_ATTRS
+    )
+    return f"""
+WITH c AS (SELECT id, name, playlist_source, count(*) AS n FROM playlist_entries GROUP BY id, name, playlist_source),
+m AS (SELECT id, name, map_from_entries(list(struct_pack(k := playlist_source, v := n))) AS source_counts, sum(n) AS total_weight
+      FROM c GROUP BY id, name)
+SELECT e.id, e.name,
+       {picks},
+       min(added_at) AS first_added, max(added_at) AS last_added, any_value(m.source_counts) AS source_counts,
+       any_value(m.total_weight) AS total_weight
+FROM playlist_entries e JOIN m ON e.id = m.id AND e.name IS NOT DISTINCT FROM m.name
+GROUP BY e.id, e.name
+"""
+
+
+DEDUP_WITH_PROVENANCE_SQL = _provenance_sql()
+
+DEDUP_PREVIEW_SQL = (
+    "WITH "
+    + DEFAULT_PAIR_SQL
+    + """
+SELECT id, name, artist, count(*) AS duplicate_count,
+       count(*) FILTER (WHERE playlist_source = (SELECT a FROM pair)) AS in_p1,
+       count(*) FILTER (WHERE playlist_source = (SELECT b FROM pair)) AS in_p2,
+       list(added_at ORDER BY added_at ASC NULLS LAST) AS addition_dates,
+       list_sort(list(DISTINCT playlist_source)) AS source_playlists
+FROM playlist_entries GROUP BY id, name, artist HAVING count(*) > 1
+"""
+)
+
+ISRC_VARIANTS_SQL = """
+SELECT isrc, count(DISTINCT id) AS id_count,
+       coalesce(list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)), []) AS track_names,
+       coalesce(list_sort(list(DISTINCT album) FILTER (WHERE album IS NOT NULL)), []) AS albums
+FROM playlist_entries WHERE isrc IS NOT NULL GROUP BY isrc HAVING count(DISTINCT id) >= 2
+ORDER BY id_count DESC, isrc ASC LIMIT 20
+"""
+
+NORMALIZE_ENTITIES_SQL = (
+    DEDUP_TRACKS_SQL.split("SELECT row_number()")[0]
+    + """SELECT id, name, artist_id, artist, album_id, release_date, duration_ms, popularity, explicit, isrc
+FROM ranked WHERE rn = 1
+"""
+)
+
+CSV_EXPORT_SQL = (
+    DEDUP_TRACKS_SQL.split("SELECT row_number()")[0]
+    + """SELECT id, name, artist, album, release_date, duration_ms, popularity, explicit FROM ranked WHERE rn = 1
+"""
+)

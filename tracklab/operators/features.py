@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklab.functions import key_name, percent, round_half_up
-from tracklab.operators.profile import equal_bins
+from tracklab.operators.profile import equal_bins, equal_bins_sql
 from tracklab.schemas import MEASURE_NAMES
 
 # Tempo bands: label and lowest BPM, half-open, the last one open-ended.
@@ -275,3 +275,6 @@ FROM track_features GROUP BY key
 def tempo_histogram(features: DataFrame, bins: int = 40) -> DataFrame:
     """Equal-width histogram of non-NULL tempo over the observed range."""
     return equal_bins(features.select("tempo").filter(F.col("tempo").isNotNull()), "tempo", bins)
+
+
+TEMPO_HISTOGRAM_SQL = equal_bins_sql("SELECT tempo AS v FROM track_features WHERE tempo IS NOT NULL", 40)

@@ -229,24 +229,32 @@ def popularity_histogram(entries: DataFrame, bins: int = 50) -> DataFrame:
 
 
 def duration_histogram(entries: DataFrame, bins: int = 60, max_minutes: float = 10.0) -> DataFrame:
-    """Histogram of distinct (id, minutes) over [0, max_minutes]; longer tracks count in the mean only."""
+    """Histogram of distinct (id, minutes) over [0, max_minutes]; longer tracks count in the mean only.
+
+    Bin k holds k * max / bins <= minutes < (k + 1) * max / bins, the last bin
+    also the maximum itself.
+    """
     values = (
         entries.filter(F.col("duration_ms") > 0)
         .select("id", "duration_ms")
         .distinct()
         .select((F.col("duration_ms") / 60000.0).alias("minutes"))
     )
-    width = max_minutes / bins
-    k = F.floor(F.col("minutes") / width)
-    k = F.when(F.col("minutes") < k * width, k - 1).when(F.col("minutes") >= (k + 1) * width, k + 1).otherwise(k)
-    k = F.when(F.col("minutes") == max_minutes, F.lit(bins - 1)).otherwise(k)
-    counted = values.filter(F.col("minutes") <= max_minutes).groupBy(k.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("tracks"))
+
+    def edge(k):
+        return k * F.lit(float(max_minutes)) / bins
+
+    m = F.col("minutes")
+    k = F.floor(m * bins / max_minutes)
+    k = F.when(m < edge(k), k - 1).when(m >= edge(k + 1), k + 1).otherwise(k)
+    k = F.when(m == max_minutes, F.lit(bins - 1)).otherwise(k)
+    counted = values.filter(m <= max_minutes).groupBy(k.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("tracks"))
     mean = values.agg(F.avg("minutes").alias("mean_minutes"))
     frame = mean.select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "mean_minutes")
     return frame.join(counted, "bin", "left").select(
         F.col("bin").cast("int").alias("bin"),
-        (F.col("bin") * F.lit(width)).alias("lo"),
-        ((F.col("bin") + 1) * F.lit(width)).alias("hi"),
+        edge(F.col("bin")).alias("lo"),
+        edge(F.col("bin") + 1).alias("hi"),
         F.coalesce(F.col("tracks"), F.lit(0)).cast("long").alias("tracks"),
         "mean_minutes",
     )
@@ -600,3 +608,59 @@ def approx_source_counts(entries: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("entries"),
         F.approx_count_distinct("id", rsd).cast("double").alias("approx_unique_tracks"),
     )
+
+
+LATEST_ARTISTS_SQL = """
+SELECT artist_id, name, genres, followers, popularity, fetched_at
+FROM (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY fetched_at DESC) AS rn FROM artists) WHERE rn = 1
+"""
+
+ALBUM_PATTERNS_SQL = """
+WITH g AS (SELECT album_id, id, count(*) AS n FROM playlist_entries WHERE album_id IS NOT NULL GROUP BY album_id, id),
+a AS (SELECT album_id, count(*) AS tracks, sum(n) AS weighted_tracks, min(n) AS min_weight, max(n) AS max_weight FROM g GROUP BY album_id),
+s AS (SELECT it.track.album.id AS album_id, max(it.track.album.total_tracks) AS total_tracks
+      FROM (SELECT unnest(items) AS it FROM landed_pages) WHERE it.track.album.id IS NOT NULL GROUP BY 1)
+SELECT a.*, s.total_tracks, CASE WHEN s.total_tracks > 0 THEN a.tracks / s.total_tracks END AS coverage
+FROM a LEFT JOIN s ON a.album_id = s.album_id
+"""
+
+
+def equal_bins_sql(values_sql: str, bins: int) -> str:
+    """Brute-force histogram SQL: each bin counts the values inside its own edges."""
+    return f"""
+WITH v AS ({values_sql}),
+s AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo0,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi0, avg(v) AS mean, count(*) AS n FROM v),
+b AS (SELECT CAST(unnest(range({bins})) AS INTEGER) AS bin, lo0, hi0, (hi0 - lo0) / {bins} AS w, mean FROM s WHERE n > 0),
+e AS (SELECT bin, lo0 + bin * w AS lo, CASE WHEN bin = {bins - 1} THEN hi0 ELSE lo0 + (bin + 1) * w END AS hi, hi0, mean FROM b)
+SELECT bin, lo, hi,
+       (SELECT count(*) FROM v WHERE v.v >= e.lo AND (v.v < e.hi OR (e.bin = {bins - 1} AND v.v <= e.hi0))) AS tracks, mean
+FROM e
+"""
+
+
+POPULARITY_HISTOGRAM_SQL = equal_bins_sql(
+    "SELECT DISTINCT id, CAST(popularity AS DOUBLE) AS v FROM playlist_entries WHERE popularity IS NOT NULL", 50
+)
+
+DURATION_HISTOGRAM_SQL = """
+WITH v AS (SELECT DISTINCT id, duration_ms / 60000.0 AS m FROM playlist_entries WHERE duration_ms > 0),
+b AS (SELECT CAST(unnest(range(60)) AS INTEGER) AS bin)
+SELECT bin, bin * 10.0 / 60 AS lo, (bin + 1) * 10.0 / 60 AS hi,
+       (SELECT count(*) FROM v WHERE v.m >= bin * 10.0 / 60 AND (v.m < (bin + 1) * 10.0 / 60 OR (bin = 59 AND v.m <= 10))) AS tracks,
+       (SELECT avg(m) FROM v) AS mean_minutes
+FROM b
+"""
+
+SEARCH_TRACKS_SQL = """
+WITH m AS (SELECT DISTINCT name, artist, album, substr(release_date, 1, 4) AS year FROM playlist_entries
+           WHERE contains(lower(name), 'la') OR contains(lower(artist), 'la'))
+SELECT CAST(row_number() OVER (ORDER BY artist ASC NULLS LAST, name ASC NULLS LAST, album ASC NULLS LAST, year ASC NULLS LAST) AS INTEGER) AS rank,
+       name, artist, album, year
+FROM m ORDER BY rank LIMIT 50
+"""
+
+LOOKUP_TRACKS_SQL = """
+SELECT * FROM playlist_entries
+WHERE id IN (SELECT id FROM playlist_entries GROUP BY id ORDER BY count(*) DESC, id ASC LIMIT 3) OR id = 'no-such-track-id'
+"""

@@ -205,3 +205,95 @@ def deliver(pending: DataFrame, target_dir: str, progress_dir: str, limit: int =
         F.lit(None).cast("string").alias("error"),
     )
     rows.write.mode("append").parquet(progress_dir)
+
+
+# Oracle SQL (DuckDB). The plan as a CTE: survivors numbered in merge order.
+_PLAN_SQL = """
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY name ASC NULLS LAST, artist ASC NULLS LAST,
+      added_at DESC NULLS LAST, artist_id ASC NULLS LAST, album ASC NULLS LAST, album_id ASC NULLS LAST,
+      release_date ASC NULLS LAST, duration_ms ASC NULLS LAST, popularity ASC NULLS LAST,
+      explicit ASC NULLS LAST, isrc ASC NULLS LAST, playlist_source ASC NULLS LAST, fetched_at ASC NULLS LAST) AS rn
+  FROM playlist_entries
+), plan AS (
+  SELECT row_number() OVER (ORDER BY name ASC NULLS LAST, artist ASC NULLS LAST, id ASC) AS position, id, name, artist, album
+  FROM ranked WHERE rn = 1
+), planned AS (
+  SELECT *, CAST((position - 1) // 10000 + 1 AS INTEGER) AS part, CAST((position - 1) % 10000 AS INTEGER) AS part_position,
+         CAST(((position - 1) % 10000) // 100 AS INTEGER) AS batch
+  FROM plan
+)
+"""
+
+_BASE_NAME_SQL = "'Master Library ' || strftime(current_date, '%Y-%m-%d')"
+
+MERGE_LIBRARY_SQL = (
+    "WITH "
+    + _PLAN_SQL
+    + f"""
+SELECT position, part,
+       CASE WHEN (SELECT count(*) FROM plan) > 10000 THEN {_BASE_NAME_SQL} || ' (Part ' || CAST(part AS VARCHAR) || ')'
+            ELSE {_BASE_NAME_SQL} END AS part_name,
+       part_position, batch, id, name, artist, album
+FROM planned
+"""
+)
+
+ASSIGN_PARTS_SQL = (
+    "WITH "
+    + _PLAN_SQL
+    + f"""
+SELECT part,
+       CASE WHEN (SELECT count(*) FROM plan) > 10000 THEN {_BASE_NAME_SQL} || ' (Part ' || CAST(part AS VARCHAR) || ')'
+            ELSE {_BASE_NAME_SQL} END AS part_name,
+       count(*) AS tracks, min(position) AS first_position, max(position) AS last_position
+FROM planned GROUP BY part
+"""
+)
+
+ASSIGN_BATCHES_SQL = (
+    "WITH "
+    + _PLAN_SQL
+    + """
+SELECT part, batch, list(id ORDER BY position) AS ids, CAST(count(*) AS INTEGER) AS size FROM planned GROUP BY part, batch
+"""
+)
+
+DEDUP_SAMPLE_SQL = "WITH " + _PLAN_SQL + "SELECT position, id, name, artist FROM plan WHERE position <= 20"
+
+# The target of the progress log updated last, and the newest row per part of it.
+_PROGRESS_SQL = """
+tgt AS (SELECT target_name FROM write_progress ORDER BY updated_at DESC, target_name ASC LIMIT 1),
+prog AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY updated_at DESC) AS r
+                 FROM write_progress WHERE target_name = (SELECT target_name FROM tgt)) WHERE r = 1
+)
+"""
+
+PENDING_WRITES_SQL = (
+    "WITH "
+    + _PLAN_SQL
+    + ","
+    + _PROGRESS_SQL
+    + """,
+parts AS (SELECT part, count(*) AS planned FROM planned GROUP BY part),
+d AS (
+  SELECT parts.part, planned,
+         CASE WHEN prog.complete THEN planned WHEN prog.tracks_added IS NOT NULL THEN least(prog.tracks_added, planned) ELSE 0 END AS delivered
+  FROM parts LEFT JOIN prog ON parts.part = prog.part
+)
+SELECT part, planned, delivered, planned - delivered AS remaining FROM d
+"""
+)
+
+RESUMABLE_EXPORT_SQL = (
+    "WITH "
+    + _PLAN_SQL
+    + ","
+    + _PROGRESS_SQL
+    + """
+SELECT (SELECT target_name FROM tgt) AS target_name, p.part, p.part_position, p.batch, p.id
+FROM planned p LEFT JOIN prog ON p.part = prog.part
+WHERE coalesce(prog.complete, false) = false AND p.part_position >= coalesce(prog.tracks_added, 0)
+"""
+)

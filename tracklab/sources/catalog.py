@@ -71,3 +71,11 @@ def sql(spark: SparkSession, query: str, tables: dict[str, DataFrame], args: dic
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(query, args=args or {})
+
+
+# An example of user SQL over both tables: entries, entries with features and mean energy per list.
+LIST_ENERGY_SQL = """
+SELECT e.playlist_source, count(*) AS entries, count(f.track_id) AS with_features, avg(f.energy) AS avg_energy
+FROM playlist_entries e LEFT JOIN track_features f ON e.id = f.track_id
+GROUP BY e.playlist_source
+"""

@@ -22,7 +22,16 @@ CSV_TRACK = StructType(
     ]
 )
 
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+# Quote with '"', escape quotes by doubling, keep surrounding spaces, allow line breaks in values.
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(tracks: DataFrame, path: str) -> None:

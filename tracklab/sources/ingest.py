@@ -358,3 +358,132 @@ def ingest_playlists(
 def stored_columns() -> list[str]:
     """Columns of the stored entries table."""
     return [f.name for f in TRACKS.fields]
+
+
+# Oracle SQL (DuckDB) for the ingest operators, over views named as the stored tables.
+
+# Distinct pages and their items with list id and position.
+PAGE_ITEMS_SQL = r"""
+dp AS (
+  SELECT * FROM (
+    SELECT *, regexp_extract(href, '/playlists/([^/?#]+)', 1) AS playlist_source,
+           row_number() OVER (PARTITION BY regexp_extract(href, '/playlists/([^/?#]+)', 1), "offset"
+                              ORDER BY landed_at NULLS LAST, file_name NULLS LAST) AS rn
+    FROM landed_pages) WHERE rn = 1
+), it AS (
+  SELECT playlist_source, CAST("offset" + idx AS INTEGER) AS position, item
+  FROM (SELECT playlist_source, "offset", unnest(items) AS item, unnest(range(len(items))) AS idx FROM dp)
+)
+"""
+
+VALID_ITEM_SQL = "item.track.id IS NOT NULL AND item.track.id <> ''"
+
+ENTRY_FIELDS_SQL = """
+item.track.id AS id, item.track.name AS name, item.track.artists[1].name AS artist, item.track.artists[1].id AS artist_id,
+item.track.album.name AS album, item.track.album.id AS album_id, item.track.album.release_date AS release_date,
+item.track.duration_ms AS duration_ms, item.track.popularity AS popularity, coalesce(item.track.explicit, false) AS explicit,
+item.track.external_ids.isrc AS isrc, TRY_CAST(item.added_at AS TIMESTAMP) AS added_at
+"""
+
+READ_SOURCE_LIST_SQL = r"""
+SELECT playlist_source, min(line_no) AS first_line, count(*) AS occurrences
+FROM (SELECT line_no, regexp_replace(line, '^[ \t]+|[ \t]+$', '', 'g') AS playlist_source FROM source_lines)
+WHERE playlist_source <> '' AND NOT starts_with(playlist_source, '#')
+GROUP BY playlist_source
+"""
+
+PENDING_PAGES_SQL = r"""
+WITH p AS (SELECT regexp_extract(href, '/playlists/([^/?#]+)', 1) AS s, "offset" AS o, total FROM landed_pages),
+t AS (SELECT s, max(total) AS total FROM p GROUP BY s HAVING max(total) > 0),
+e AS (SELECT s, unnest(range(0, total, 100)) AS o FROM t)
+SELECT s AS playlist_source, CAST(o AS INTEGER) AS "offset" FROM (SELECT s, o FROM e EXCEPT SELECT s, o FROM p)
+"""
+
+EXPLODE_ARTISTS_SQL = (
+    "WITH "
+    + PAGE_ITEMS_SQL
+    + f"""
+SELECT playlist_source, position, track_id, CAST(artist_pos AS INTEGER) AS artist_pos, a.id AS artist_id, a.name AS artist_name
+FROM (SELECT playlist_source, position, item.track.id AS track_id, unnest(item.track.artists) AS a,
+             unnest(range(len(item.track.artists))) AS artist_pos
+      FROM it WHERE {VALID_ITEM_SQL})
+"""
+)
+
+REJECTED_ITEMS_SQL = (
+    "WITH "
+    + PAGE_ITEMS_SQL
+    + f"""
+SELECT playlist_source, position, CASE WHEN item.track IS NULL THEN 'no_track' ELSE 'no_id' END AS reason,
+       item.track.is_local AS is_local
+FROM it WHERE NOT ({VALID_ITEM_SQL}) OR item.track.id IS NULL
+"""
+)
+
+INCREMENTAL_INGEST_SQL = (
+    "WITH "
+    + PAGE_ITEMS_SQL
+    + f"""
+SELECT playlist_source, position, {ENTRY_FIELDS_SQL} FROM it WHERE {VALID_ITEM_SQL}
+"""
+)
+
+INGEST_PLAYLISTS_SQL = (
+    "WITH "
+    + PAGE_ITEMS_SQL
+    + f""", src AS ({READ_SOURCE_LIST_SQL})
+SELECT playlist_source, position, {ENTRY_FIELDS_SQL} FROM it
+WHERE {VALID_ITEM_SQL} AND playlist_source IN (SELECT playlist_source FROM src)
+"""
+)
+
+READ_SNAPSHOTS_SQL = f"""
+SELECT playlist_source, CAST(position AS INTEGER) AS position, complete, next_offset, {ENTRY_FIELDS_SQL}
+FROM (SELECT regexp_extract(file_name, '^playlist_(.*)\\.json$', 1) AS playlist_source, coalesce(complete, false) AS complete,
+             next_offset, unnest(tracks) AS item, unnest(range(len(tracks))) AS position
+      FROM fetch_snapshots)
+WHERE {VALID_ITEM_SQL}
+"""
+
+_MEASURES = [n for n, _ in FEATURE_MEASURES]
+
+READ_FEATURES_SQL = f"""
+SELECT batch_id, CAST(idx AS INTEGER) AS position, requested_ids[idx + 1] AS track_id,
+       {", ".join(f"audio_features[idx + 1].{n} AS {n}" for n in _MEASURES)}, received_at
+FROM (SELECT *, unnest(range(greatest(len(requested_ids), len(audio_features)))) AS idx FROM feature_batches)
+WHERE audio_features[idx + 1] IS NOT NULL AND ({" OR ".join(f"audio_features[idx + 1].{n} IS NOT NULL" for n in _MEASURES)})
+"""
+
+_RAW_SQL = """
+j AS (
+  SELECT id AS raw_id, playlist_source, fetched_at,
+         CASE WHEN json_valid(trim(raw_json)) THEN CAST(trim(raw_json) AS JSON) END AS v
+  FROM raw_items
+)
+"""
+
+EXTRACT_RAW_SQL = (
+    "WITH "
+    + _RAW_SQL
+    + """
+SELECT raw_id, playlist_source, v->>'$.track.id' AS id, v->>'$.track.name' AS name,
+       v->>'$.track.artists[0].name' AS artist, v->>'$.track.artists[0].id' AS artist_id,
+       v->>'$.track.album.name' AS album, v->>'$.track.album.id' AS album_id,
+       v->>'$.track.album.release_date' AS release_date,
+       TRY_CAST(v->>'$.track.duration_ms' AS INTEGER) AS duration_ms, TRY_CAST(v->>'$.track.popularity' AS INTEGER) AS popularity,
+       coalesce(TRY_CAST(v->>'$.track.explicit' AS BOOLEAN), false) AS explicit,
+       v->>'$.track.external_ids.isrc' AS isrc, TRY_CAST(v->>'$.added_at' AS TIMESTAMP) AS added_at, fetched_at
+FROM j
+WHERE json_type(v) = 'OBJECT' AND json_type(v, '$.track.id') = 'VARCHAR' AND v->>'$.track.id' <> ''
+"""
+)
+
+JSON_KEY_PROFILE_SQL = (
+    "WITH "
+    + _RAW_SQL
+    + """
+SELECT list_sort(json_keys(v, '$.track')) AS key_set, count(*) AS items
+FROM j WHERE json_type(v) = 'OBJECT' AND json_type(v, '$.track') = 'OBJECT'
+GROUP BY 1
+"""
+)

@@ -110,3 +110,20 @@ def upsert_to_new_version(stored_root: str, batches: DataFrame) -> int:
 
 def empty_features(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], AUDIO_FEATURES)
+
+
+def _upsert_sql() -> str:
+    from tracklab.sources.ingest import READ_FEATURES_SQL
+
+    cols = ", ".join(MEASURE_NAMES)
+    return f"""
+WITH r AS ({READ_FEATURES_SQL}),
+w AS (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY received_at DESC, batch_id DESC, position DESC) AS rn FROM r)
+SELECT track_id, {cols}, received_at AS fetched_at FROM w WHERE rn = 1
+UNION ALL
+SELECT track_id, {cols}, fetched_at FROM track_features WHERE track_id NOT IN (SELECT track_id FROM r)
+"""
+
+
+# Oracle SQL (DuckDB): all landed responses folded into the stored features at once.
+UPSERT_FEATURES_SQL = _upsert_sql()

@@ -19,12 +19,17 @@ from tracklab.sources.ingest import ENTRY_COLUMNS, flatten_item, is_valid_item,
 
 
 def page_stream(
-    spark: SparkSession, landing_dir: str, fmt: str = "json", file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    fmt: str = "json",
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    one_page_per_file: bool = True,
 ) -> DataFrame:
-    """A stream of landed page files (JSON documents, or Parquet rows of pages)."""
+    """A stream of landed page files: JSON documents (one page each, or JSON lines), or Parquet rows of pages."""
     reader = spark.readStream.schema(PAGE)
     if fmt == "json":
-        reader = reader.option("multiLine", True)
+        reader = reader.option("multiLine", one_page_per_file)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -52,6 +57,7 @@ def incremental_ingest(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     wait: bool = True,
+    one_page_per_file: bool = True,
 ):
     """Process every page file landed so far (and only those), appending entries to ``table``.
 
@@ -59,7 +65,7 @@ def incremental_ingest(
     stops, so it can be scheduled like a batch job and resumes where it left
     off. Returns the streaming query.
     """
-    entries = stream_entries(page_stream(spark, landing_dir, fmt, file_glob, max_files_per_trigger))
+    entries = stream_entries(page_stream(spark, landing_dir, fmt, file_glob, max_files_per_trigger, one_page_per_file))
     q = (
         entries.select(*ENTRY_COLUMNS, "fetched_at")
         .writeStream.format("parquet")

@@ -47,10 +47,20 @@ def _key(v):
     return (v is None, v if v is not None else "")
 
 
+def test_positions_single_task_path_matches_range_path(spark):
+    df, _ = random_entries(spark, 2, 300)
+    surv = dedup.survivors(df)
+    one = positions.with_position(surv, ["name", "artist", "id"], total="n")
+    many = positions.with_position(surv, ["name", "artist", "id"], total="n", single_task_bytes=0, rows_per_range=5)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+
+
 def test_positions_match_a_sort_across_many_ranges(spark):
     df, rows = random_entries(spark, 1, 500)
     surv = dedup.survivors(df)
-    ranged = positions.with_position(surv, ["name", "artist", "id"], rows_per_range=7, samples_per_range=4)
+    ranged = positions.with_position(
+        surv, ["name", "artist", "id"], single_task_bytes=0, checkpoint_above_bytes=0, rows_per_range=7, samples_per_range=4
+    )
     got = [r["id"] for r in ranged.orderBy("position").collect()]
     ps = sorted(r["position"] for r in ranged.collect())
     assert ps == list(range(1, len(got) + 1))

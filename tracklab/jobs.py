@@ -510,8 +510,7 @@ def run_upsert_features(spark, tables_dir):
     from tracklab.sources import store
 
     root = scratch_dir(spark, "features")
-    store.init_table(_features(spark, tables_dir), root)
-    store.upsert_to_new_version(root, read_table(spark, tables_dir, "feature_batches"))
+    store.upsert_to_new_version(root, read_table(spark, tables_dir, "feature_batches"), stored=_features(spark, tables_dir))
     return store.public_columns(store.read_version(spark, root))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tracklab.functions import asc_last, default_names
 from tracklab.operators.dedup import DEDUP_COLUMNS, MERGE_ORDER, survivors
-from tracklab.plans.positions import number_rows
+from tracklab.plans.positions import with_position
 
 PLAN_COLUMNS = ["position", "part", "part_name", "part_position", "batch", "id", "name", "artist", "album"]
 
@@ -24,40 +24,32 @@ def _base_name(base_name: str | None) -> Column:
     return default_names()[0] if base_name is None else F.lit(base_name)
 
 
-def part_name(part: Column, parts: int, base_name: str | None = None) -> Column:
+def part_name(part: Column, total: Column, limit: int, base_name: str | None = None) -> Column:
     """The base name, plus ' (Part k)' only when the plan has several parts."""
     base = _base_name(base_name)
-    if parts > 1:
-        return F.concat(base, F.lit(" (Part "), part.cast("string"), F.lit(")"))
-    return base
+    return F.when(total > limit, F.concat(base, F.lit(" (Part "), part.cast("string"), F.lit(")"))).otherwise(base)
 
 
-def merge_plan(
-    entries: DataFrame, limit: int = 10000, batch_size: int = 100, base_name: str | None = None
-) -> tuple[DataFrame, int]:
-    """The full plan: one row per track id with position, part, batch and the survivor's columns.
-
-    Returns the plan and the number of tracks.
-    """
-    numbered, n = number_rows(survivors(entries), MERGE_ORDER)
-    parts = -(-n // limit)
+def merge_plan(entries: DataFrame, limit: int = 10000, batch_size: int = 100, base_name: str | None = None) -> DataFrame:
+    """The full plan: one row per track id with position, part, batch and the survivor's columns."""
+    numbered = with_position(survivors(entries), MERGE_ORDER, total="_n")
     zero = F.col("position") - 1
     part = (F.floor(zero / limit) + 1).cast("int")
     part_position = (zero % limit).cast("int")
-    plan = numbered.select(
+    return numbered.select(
         *DEDUP_COLUMNS,
         part.alias("part"),
         part_position.alias("part_position"),
         F.floor(part_position / batch_size).cast("int").alias("batch"),
-    ).withColumn("part_name", part_name(F.col("part"), parts, base_name))
-    return plan, n
+        part_name(part, F.col("_n"), limit, base_name).alias("part_name"),
+    )
 
 
 def merge_library(
     entries: DataFrame, limit: int = 10000, batch_size: int = 100, base_name: str | None = None
 ) -> DataFrame:
     """The merged library: position, part, part name, position in part, batch, and track columns."""
-    return merge_plan(entries, limit, batch_size, base_name)[0].select(*PLAN_COLUMNS)
+    return merge_plan(entries, limit, batch_size, base_name).select(*PLAN_COLUMNS)
 
 
 def write_parts(plan: DataFrame, out_dir: str) -> None:
@@ -105,7 +97,7 @@ def assign_parts(entries: DataFrame, limit: int = 10000, base_name: str | None =
 
 def assign_batches(entries: DataFrame, limit: int = 10000, batch_size: int = 100) -> DataFrame:
     """Ordered batches of track ids within each part; each batch holds at most batch_size ids."""
-    plan, _ = merge_plan(entries, limit, batch_size, base_name="")
+    plan = merge_plan(entries, limit, batch_size, base_name="")
     g = plan.groupBy("part", "batch").agg(F.array_sort(F.collect_list(F.struct("position", "id"))).alias("_b"))
     return g.select(
         "part", "batch", F.transform("_b", lambda x: x["id"]).alias("ids"), F.size("_b").cast("int").alias("size")
@@ -157,7 +149,7 @@ def resumable_export(
     A part marked complete is done; otherwise its first ``tracks_added``
     rows (by position in the part) are delivered already.
     """
-    plan, _ = merge_plan(entries, limit, batch_size, base_name="")
+    plan = merge_plan(entries, limit, batch_size, base_name="")
     p = latest_progress(progress, target_name).select("part", "tracks_added", "complete")
     j = plan.join(p, "part", "left")
     done = F.when(F.col("complete") == F.lit(True), F.lit(limit)).otherwise(F.coalesce(F.col("tracks_added"), F.lit(0)))

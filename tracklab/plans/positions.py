@@ -7,9 +7,10 @@ rows in all earlier ranges plus its rank inside its own range. The boundaries
 only decide how evenly the work spreads; the positions are exact whatever
 they are, because ranges are assigned by comparing keys, not by partition ids.
 
-The input is checkpointed first (to the session's ``spark.checkpoint.dir``),
+Large inputs are checkpointed first (to the session's ``spark.checkpoint.dir``),
 so the counting passes and the numbering pass read one frozen result instead
-of recomputing the upstream shuffle.
+of recomputing the upstream shuffle. Small inputs, by Catalyst's size
+estimate, are numbered by a single window in one task.
 """
 
 from __future__ import annotations
@@ -46,27 +47,52 @@ def _range_index(key: Column, bounds: list[Column]) -> Column:
     return build(0, len(bounds))
 
 
-def with_position(df: DataFrame, order: list[str], position: str = "position", **options) -> DataFrame:
+def with_position(df: DataFrame, order: list[str], position: str = "position", total: str | None = None, **options) -> DataFrame:
     """Add a 1-based, gap-free ``position`` following ``order`` (ascending, NULLs last).
 
     ``order`` must be a total order (its last column unique) for the
-    positions to be deterministic.
+    positions to be deterministic. With ``total`` a column of that name holds
+    the number of rows.
     """
-    return number_rows(df, order, position, **options)[0]
+    return number_rows(df, order, position, total, **options)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a DataFrame's result (an upper-bound style guess)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 1 << 62
 
 
 def number_rows(
     df: DataFrame,
     order: list[str],
     position: str = "position",
+    total: str | None = None,
+    single_task_bytes: int = 32 << 20,
     rows_per_range: int = 2_000_000,
     max_ranges: int = 1024,
     samples_per_range: int = 32,
-    checkpoint: bool = True,
-) -> tuple[DataFrame, int]:
-    """Like with_position, also returning the number of rows."""
+    checkpoint_above_bytes: int = 256 << 20,
+) -> DataFrame:
+    """The numbering itself; see the module docstring.
+
+    Inputs whose estimated size is at most ``single_task_bytes`` are
+    numbered by one window in a single task: that is one pass and no extra
+    job, and the estimate bounds the task's work. Larger inputs take the
+    range path; those above ``checkpoint_above_bytes`` are checkpointed first,
+    so its counting passes do not recompute the upstream shuffle.
+    """
     spark = df.sparkSession
-    if checkpoint:
+    sort = [F.col(c).asc_nulls_last() for c in order]
+    size = estimated_bytes(df)
+    if size <= single_task_bytes:
+        out = df.withColumn(position, F.row_number().over(Window.orderBy(*sort)).cast("long"))
+        if total:
+            out = out.withColumn(total, F.count(F.lit(1)).over(Window.partitionBy()).cast("long"))
+        return out
+    if size > checkpoint_above_bytes:
         fs.ensure_checkpoint_dir(spark)
         df = df.checkpoint(eager=True)
     n = df.count()
@@ -92,6 +118,9 @@ def number_rows(
             offsets.append(running)
             running += counts.get(i, 0)
     framed = df.withColumn("_rid", rid)
-    w = Window.partitionBy("_rid").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    w = Window.partitionBy("_rid").orderBy(*sort)
     offset = F.get(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_rid"))
-    return framed.withColumn(position, offset + F.row_number().over(w).cast("long")).drop("_rid"), n
+    out = framed.withColumn(position, offset + F.row_number().over(w).cast("long")).drop("_rid")
+    if total:
+        out = out.withColumn(total, F.lit(n).cast("long"))
+    return out

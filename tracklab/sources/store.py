@@ -98,14 +98,22 @@ def init_table(stored: DataFrame, root: str) -> None:
         write_version(with_provenance(stored), root, 0)
 
 
-def upsert_to_new_version(stored_root: str, batches: DataFrame) -> int:
-    """Read the newest version, fold the batches in, write the next version; returns its number."""
+def upsert_to_new_version(stored_root: str, batches: DataFrame, stored: DataFrame | None = None) -> int:
+    """Fold the batches into the newest version and write the next one; returns its number.
+
+    When the table has no version yet, ``stored`` (the table as first
+    stored, read from its own place) is the base and the result is version 1.
+    """
     spark = batches.sparkSession
     vs = versions(spark, stored_root)
-    base = vs[-1]
-    new = upsert_features(read_version(spark, stored_root, base), batches)
-    write_version(new, stored_root, base + 1)
-    return base + 1
+    if vs:
+        base, number = read_version(spark, stored_root, vs[-1]), vs[-1] + 1
+    elif stored is not None:
+        base, number = stored, 1
+    else:
+        raise FileNotFoundError(f"no committed version under {stored_root} and no stored table given")
+    write_version(upsert_features(base, batches), stored_root, number)
+    return number
 
 
 def empty_features(spark: SparkSession) -> DataFrame:

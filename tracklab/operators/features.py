@@ -148,12 +148,10 @@ def feature_profile(entries: DataFrame, features: DataFrame) -> DataFrame:
         round_half_up(wavg("instrumentalness"), 3).alias("avg_instrumentalness"),
         share(F.col("instrumentalness") > 0.5).alias("instrumental_percent"),
         share(F.col("mode") == 1).alias("major_key_percent"),
-    ).withColumn("_k", F.lit(1))
-    one = F.lit(1)
-    out = main.join(median.withColumn("_k", one), "_k", "left").join(top_key.withColumn("_k", one), "_k", "left")
-    return out.select(
+    )
+    return main.select(
         "avg_bpm",
-        round_half_up("median_bpm", 1).alias("median_bpm"),
+        round_half_up(median.scalar(), 1).alias("median_bpm"),
         "min_bpm",
         "max_bpm",
         "avg_energy",
@@ -167,7 +165,7 @@ def feature_profile(entries: DataFrame, features: DataFrame) -> DataFrame:
         "acoustic_percent",
         "avg_instrumentalness",
         "instrumental_percent",
-        F.col("most_common_key").cast("int").alias("most_common_key"),
+        top_key.scalar().cast("int").alias("most_common_key"),
         "major_key_percent",
     )
 

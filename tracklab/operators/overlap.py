@@ -174,15 +174,13 @@ GROUP BY id, name, artist HAVING count(*) > 1
 def overlap_histogram(entries: DataFrame) -> DataFrame:
     """Number of (id, name, artist) groups found in exactly n lists, with a label.
 
-    The total number of lists is a one-row aggregate joined on a constant
-    key, so it is broadcast.
+    The total number of lists is a scalar subquery.
     """
     per_group = entries.groupBy("id", "name", "artist").agg(F.count_distinct("playlist_source").alias("n"))
     hist = per_group.groupBy("n").agg(F.count(F.lit(1)).alias("track_count"))
-    total = entries.agg(F.count_distinct("playlist_source").alias("s")).withColumn("_k", F.lit(1))
-    joined = hist.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-    return joined.select(
-        F.col("n").cast("long").alias("playlist_count"), "track_count", overlap_label("n", "s").alias("description")
+    total = entries.agg(F.count_distinct("playlist_source").alias("s")).scalar()
+    return hist.select(
+        F.col("n").cast("long").alias("playlist_count"), "track_count", overlap_label(F.col("n"), total).alias("description")
     )
 
 

@@ -179,8 +179,8 @@ def equal_bins(values: DataFrame, value: str, bins: int) -> DataFrame:
     """Equal-width histogram over the observed range, empty bins included.
 
     Half-open bins [lo, hi), the last one also taking the maximum; a constant
-    column is widened by 0.5 each way. The range and mean are a one-row
-    aggregate, so the joins against it are broadcast. No values, no rows.
+    column is widened by 0.5 each way. The range is a one-row aggregate read
+    as scalar subqueries. No values, no rows.
     """
     stats = values.agg(
         F.min(value).cast("double").alias("v_min"),
@@ -193,22 +193,18 @@ def equal_bins(values: DataFrame, value: str, bins: int) -> DataFrame:
         F.when(same, F.col("v_min") - 0.5).otherwise(F.col("v_min")).alias("lo0"),
         F.when(same, F.col("v_max") + 0.5).otherwise(F.col("v_max")).alias("hi0"),
         "mean",
-    ).withColumn("width", (F.col("hi0") - F.col("lo0")) / bins).withColumn("_k", F.lit(1))
+    ).withColumn("width", (F.col("hi0") - F.col("lo0")) / bins)
+    lo0 = stats.select("lo0").scalar()
+    width = stats.select("width").scalar()
     v = F.col(value).cast("double")
 
     def edge(k):
-        return F.col("lo0") + k * F.col("width")
+        return lo0 + k * width
 
-    k0 = F.floor((v - F.col("lo0")) / F.col("width"))
+    k0 = F.floor((v - lo0) / width)
     k1 = F.when(v < edge(k0), k0 - 1).when(v >= edge(k0 + 1), k0 + 1).otherwise(k0)
     k = F.least(F.greatest(k1, F.lit(0)), F.lit(bins - 1)).cast("int")
-    counted = (
-        values.filter(F.col(value).isNotNull())
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(stats), "_k")
-        .groupBy(k.alias("bin"))
-        .agg(F.count(F.lit(1)).alias("tracks"))
-    )
+    counted = values.filter(F.col(value).isNotNull()).groupBy(k.alias("bin")).agg(F.count(F.lit(1)).alias("tracks"))
     frame = stats.select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "lo0", "hi0", "width", "mean")
     return (
         frame.join(counted, "bin", "left")

@@ -55,11 +55,7 @@ def export_json(reports: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
 
 
 def nested_summary(spark: SparkSession, sections: dict[str, DataFrame], generated_at: dt.datetime | None = None) -> DataFrame:
-    """One row whose fields are the one-row sections, as structs, plus the generation time."""
+    """One row whose fields are the one-row sections, as structs (scalar subqueries), plus the generation time."""
     stamp = generated_at or dt.datetime.now().replace(microsecond=0)
-    out = None
-    for name, df in sections.items():
-        one = df.select(F.struct(*df.columns).alias(name)).withColumn("_k", F.lit(1))
-        out = one if out is None else out.join(one, "_k")
-    base = out if out is not None else spark.range(1).select(F.lit(1).alias("_k"))
-    return base.drop("_k").withColumn("generated_at", F.lit(stamp.isoformat()))
+    fields = [df.select(F.struct(*df.columns)).scalar().alias(name) for name, df in sections.items()]
+    return spark.range(1).select(*fields, F.lit(stamp.isoformat()).alias("generated_at"))

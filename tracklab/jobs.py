@@ -561,3 +561,20 @@ def run_streaming_duplication_timeline(spark, tables_dir):
     stream = summaries.entry_stream(spark, tables_dir, file_glob="playlist_entries*.parquet")
     summaries.streaming_duplication_timeline(spark, stream, f"{out}/state", f"{out}/checkpoint")
     return summaries.current_timeline(spark, f"{out}/state")
+
+
+# Further reports
+
+
+def run_list_growth(spark, tables_dir):
+    return profile.list_growth(_entries(spark, tables_dir))
+
+
+def run_artist_reach(spark, tables_dir):
+    return profile.artist_reach(_entries(spark, tables_dir), read_table(spark, tables_dir, "artists"))
+
+
+def run_snapshot_progress(spark, tables_dir):
+    from tracklab.sources import ingest
+
+    return ingest.snapshot_progress(read_table(spark, tables_dir, "fetch_snapshots"), read_table(spark, tables_dir, "landed_pages"))

@@ -660,3 +660,47 @@ LOOKUP_TRACKS_SQL = """
 SELECT * FROM playlist_entries
 WHERE id IN (SELECT id FROM playlist_entries GROUP BY id ORDER BY count(*) DESC, id ASC LIMIT 3) OR id = 'no-such-track-id'
 """
+
+
+def list_growth(entries: DataFrame) -> DataFrame:
+    """Per list and month of adding: entries and the running total of the list's entries.
+
+    The running total is a window per list over its months, so each task
+    holds one list's months, never the entries.
+    """
+    from tracklab.operators.weights import add_month
+
+    m = entries.filter(F.col("added_at").isNotNull()).groupBy("playlist_source", add_month().alias("month")).agg(
+        F.count(F.lit(1)).alias("entries")
+    )
+    w = Window.partitionBy("playlist_source").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return m.withColumn("cumulative_entries", F.sum("entries").over(w).cast("long"))
+
+
+LIST_GROWTH_SQL = """
+SELECT playlist_source, CAST(date_trunc('month', added_at) AS DATE) AS month, count(*) AS entries,
+       CAST(sum(count(*)) OVER (PARTITION BY playlist_source ORDER BY CAST(date_trunc('month', added_at) AS DATE)
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_entries
+FROM playlist_entries WHERE added_at IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def artist_reach(entries: DataFrame, artists: DataFrame) -> DataFrame:
+    """Per listed artist id: distinct tracks and entries beside the latest artist record's reach."""
+    grain = entries.filter(F.col("artist_id").isNotNull()).groupBy("artist_id", "id").agg(F.count(F.lit(1)).alias("n"))
+    listed = grain.groupBy("artist_id").agg(F.count(F.lit(1)).alias("tracks"), F.sum("n").cast("long").alias("entries"))
+    latest = latest_artists(artists).select(
+        "artist_id", F.col("name").alias("artist_name"), "followers", F.col("popularity").alias("artist_popularity"),
+        F.size(F.coalesce(F.col("genres"), F.array().cast("array<string>"))).cast("int").alias("genres"),
+    )
+    return listed.join(latest, "artist_id", "left")
+
+
+ARTIST_REACH_SQL = """
+WITH g AS (SELECT artist_id, count(DISTINCT id) AS tracks, count(*) AS entries FROM playlist_entries
+           WHERE artist_id IS NOT NULL GROUP BY artist_id),
+la AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY fetched_at DESC) AS rn FROM artists) WHERE rn = 1)
+SELECT g.artist_id, g.tracks, g.entries, la.name AS artist_name, la.followers, la.popularity AS artist_popularity,
+       CAST(CASE WHEN la.artist_id IS NULL THEN NULL ELSE len(coalesce(la.genres, [])) END AS INTEGER) AS genres
+FROM g LEFT JOIN la ON g.artist_id = la.artist_id
+"""

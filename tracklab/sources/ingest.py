@@ -487,3 +487,45 @@ FROM j WHERE json_type(v) = 'OBJECT' AND json_type(v, '$.track') = 'OBJECT'
 GROUP BY 1
 """
 )
+
+
+def snapshot_progress(snapshots: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per list with a saved snapshot: how far the fetch got, against the landed pages.
+
+    items = items in the snapshot, valid_items = those that become entries,
+    remaining = the list total (largest total of its landed pages) minus
+    next_offset, NULL when no page landed.
+    """
+    snaps = snapshots.select(
+        F.regexp_extract(F.col("file_name"), r"^playlist_(.*)\.json$", 1).alias("playlist_source"),
+        F.size("tracks").cast("long").alias("items"),
+        F.size(F.filter("tracks", lambda it: is_valid_item(it))).cast("long").alias("valid_items"),
+        F.col("next_offset").cast("int").alias("next_offset"),
+        F.coalesce(F.col("complete"), F.lit(False)).alias("complete"),
+        F.col("error"),
+    )
+    with_id = pages.withColumn("playlist_source", list_id_from_href(F.col("href")))
+    landed = with_id.groupBy("playlist_source").agg(
+        F.count_distinct("offset").alias("landed_pages"), F.max("total").alias("total")
+    )
+    return snaps.join(landed, "playlist_source", "left").select(
+        "playlist_source", "items", "valid_items", "next_offset", "complete", "error",
+        F.coalesce(F.col("landed_pages"), F.lit(0)).cast("long").alias("landed_pages"),
+        F.col("total").cast("int").alias("total"),
+        (F.col("total") - F.col("next_offset")).cast("int").alias("remaining"),
+    )
+
+
+SNAPSHOT_PROGRESS_SQL = r"""
+WITH s AS (
+  SELECT regexp_extract(file_name, '^playlist_(.*)\.json$', 1) AS playlist_source, CAST(len(tracks) AS BIGINT) AS items,
+         CAST(len(list_filter(tracks, lambda x: x.track.id IS NOT NULL AND x.track.id <> '')) AS BIGINT) AS valid_items,
+         next_offset, coalesce(complete, false) AS complete, error
+  FROM fetch_snapshots
+), l AS (
+  SELECT regexp_extract(href, '/playlists/([^/?#]+)', 1) AS playlist_source, count(DISTINCT "offset") AS landed_pages, max(total) AS total
+  FROM landed_pages GROUP BY 1
+)
+SELECT s.*, coalesce(l.landed_pages, 0) AS landed_pages, l.total, l.total - s.next_offset AS remaining
+FROM s LEFT JOIN l ON s.playlist_source = l.playlist_source
+"""

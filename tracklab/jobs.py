@@ -433,8 +433,7 @@ def run_extract_raw(spark, tables_dir):
     """Typed entries from raw JSON; rows that are not entries are written to a quarantine."""
     from tracklab.sources import ingest
 
-    good, quarantine = ingest.extract_raw(read_table(spark, tables_dir, "raw_items"))
-    quarantine.write.parquet(scratch_dir(spark, "raw-quarantine"))
+    good, _ = ingest.extract_raw_to(read_table(spark, tables_dir, "raw_items"), scratch_dir(spark, "raw-extracted"))
     return good
 
 

@@ -6,6 +6,9 @@ gives every ISRC the smallest label of its ids and every id the smallest
 label of its ISRCs, until no label changes. Every round is two aggregations
 and two joins over the edge table, which Spark combines map-side, and the
 labels are checkpointed each round so the plan does not grow.
+
+Most ids have one ISRC that no other id shares; those form a component of
+their own and skip the rounds.
 """
 
 from __future__ import annotations
@@ -21,20 +24,32 @@ def isrc_edges(entries: DataFrame) -> DataFrame:
     return entries.filter(F.col("isrc").isNotNull()).select("id", "isrc").distinct()
 
 
+def _pull(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round: each id takes the smallest label among the ids sharing one of its ISRCs."""
+    isrc_label = edges.join(labels, "id").groupBy("isrc").agg(F.min("label").alias("l"))
+    return edges.join(isrc_label, "isrc").groupBy("id").agg(F.min("l").alias("l"))
+
+
 def connected_labels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """(id, label) where label is the smallest id of the id's component."""
+    """(id, label) where label is the smallest id of the id's component.
+
+    The first labels are already one round in (the smallest id of each
+    ISRC); each further round records whether a label dropped, so the
+    check reads the checkpointed round instead of joining two rounds.
+    """
     spark = edges.sparkSession
     fs.ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
+    first = edges.groupBy("isrc").agg(F.min("id").alias("l"))
+    labels = edges.join(first, "isrc").groupBy("id").agg(F.min("l").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        isrc_label = edges.join(labels, "id").groupBy("isrc").agg(F.min("label").alias("l"))
-        pulled = edges.join(isrc_label, "isrc").groupBy("id").agg(F.min("l").alias("l"))
-        new = labels.join(pulled, "id", "left").select("id", F.least("label", F.coalesce("l", "label")).alias("label"))
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+        pulled = _pull(edges, labels)
+        new = labels.join(pulled, "id", "left").select(
+            "id",
+            F.least("label", F.coalesce("l", "label")).alias("label"),
+            (F.coalesce(F.col("l"), F.col("label")) < F.col("label")).alias("dropped"),
+        ).checkpoint(eager=True)
+        labels = new.select("id", "label")
+        if new.filter(F.col("dropped")).limit(1).count() == 0:
             return labels
     raise RuntimeError("label propagation did not converge")
 
@@ -42,9 +57,18 @@ def connected_labels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
 def recording_clusters(entries: DataFrame) -> DataFrame:
     """Per id with an ISRC: its cluster (smallest id), the ids and ISRCs in the cluster."""
     edges = isrc_edges(entries)
-    labels = connected_labels(edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    isrcs = edges.join(labels, "id").select("label", "isrc").distinct().groupBy("label").agg(F.count(F.lit(1)).alias("isrcs"))
-    return labels.join(sizes, "label").join(isrcs, "label").select(
-        "id", F.col("label").alias("cluster_id"), "cluster_size", "isrcs"
+    isrc_ids = edges.groupBy("isrc").agg(F.count(F.lit(1)).alias("ids"))
+    id_isrcs = edges.groupBy("id").agg(F.count(F.lit(1)).alias("isrcs"))
+    flagged = edges.join(isrc_ids, "isrc").join(id_isrcs, "id")
+    alone = (F.col("ids") == 1) & (F.col("isrcs") == 1)
+    fs.ensure_checkpoint_dir(entries.sparkSession)
+    flagged = flagged.withColumn("alone", alone).checkpoint(eager=True)
+    single = flagged.filter("alone").select(
+        "id", F.col("id").alias("cluster_id"), F.lit(1).cast("long").alias("cluster_size"), F.lit(1).cast("long").alias("isrcs")
     )
+    linked = flagged.filter(~F.col("alone")).select("id", "isrc")
+    labels = connected_labels(linked)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    isrcs = linked.join(labels, "id").select("label", "isrc").distinct().groupBy("label").agg(F.count(F.lit(1)).alias("isrcs"))
+    grouped = labels.join(sizes, "label").join(isrcs, "label").select("id", F.col("label").alias("cluster_id"), "cluster_size", "isrcs")
+    return single.unionByName(grouped)

@@ -282,23 +282,29 @@ FROM g
 
 
 def dedup_preview(entries: DataFrame, source_a: str | None = None, source_b: str | None = None) -> DataFrame:
-    """Each (id, name, artist) with several entries: counts, sorted add times, lists."""
+    """Each (id, name, artist) with several entries: counts, sorted add times, lists.
+
+    Entries are first counted per (group, add time, list), so repeats at the
+    same time travel as one row with a count; the sorted times are expanded
+    again only in the final row.
+    """
     a, b = _resolve_pair(entries, source_a, source_b)
-    g = entries.groupBy("id", "name", "artist").agg(
-        F.count(F.lit(1)).alias("duplicate_count"),
-        F.count_if(F.col("playlist_source") == F.lit(a)).alias("in_p1"),
-        F.count_if(F.col("playlist_source") == F.lit(b)).alias("in_p2"),
-        F.collect_list(F.struct(F.col("added_at").isNull().alias("z"), F.col("added_at").alias("t"))).alias("_times"),
+    keys = ["id", "name", "artist"]
+    fine = entries.groupBy(*keys, "added_at", "playlist_source").agg(F.count(F.lit(1)).alias("c"))
+    g = fine.groupBy(*keys).agg(
+        F.sum("c").cast("long").alias("duplicate_count"),
+        F.sum(F.when(F.col("playlist_source") == F.lit(a), F.col("c")).otherwise(0)).cast("long").alias("in_p1"),
+        F.sum(F.when(F.col("playlist_source") == F.lit(b), F.col("c")).otherwise(0)).cast("long").alias("in_p2"),
+        F.collect_list(F.struct(F.col("added_at").isNull().alias("z"), F.col("added_at").alias("t"), F.col("c").alias("c"))).alias("_times"),
         F.collect_set("playlist_source").alias("_sources"),
     )
+    times = F.flatten(F.transform(F.array_sort("_times"), lambda x: F.array_repeat(x["t"], x["c"].cast("int"))))
     return g.filter(F.col("duplicate_count") > 1).select(
-        "id",
-        "name",
-        "artist",
+        *keys,
         "duplicate_count",
         "in_p1",
         "in_p2",
-        F.transform(F.array_sort("_times"), lambda x: x["t"]).alias("addition_dates"),
+        times.alias("addition_dates"),
         F.array_sort("_sources").alias("source_playlists"),
     )
 

@@ -268,6 +268,25 @@ def extract_raw(raw_items: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, quarantine
 
 
+def extract_raw_to(raw_items: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse raw items once and write entries and quarantine side by side (``outcome=entry|quarantine``).
+
+    One pass over the JSON instead of one per output; returns both read back.
+    """
+    good, bad = extract_raw(raw_items)
+    typed = [c for c in good.columns if c not in ("raw_id", "playlist_source", "fetched_at")]
+    g = good.select("raw_id", "playlist_source", "fetched_at", *typed, F.lit(None).cast("string").alias("reason"),
+                    F.lit(None).cast("string").alias("raw_json"), F.lit("entry").alias("outcome"))
+    b = bad.select("raw_id", "playlist_source", "fetched_at", *[F.lit(None).cast(good.schema[c].dataType).alias(c) for c in typed],
+                   "reason", "raw_json", F.lit("quarantine").alias("outcome"))
+    g.unionByName(b).write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    spark = raw_items.sparkSession
+    stored = spark.read.parquet(out_dir)
+    entries = stored.filter(F.col("outcome") == "entry").select(*good.columns)
+    quarantine = stored.filter(F.col("outcome") == "quarantine").select(*bad.columns)
+    return entries, quarantine
+
+
 def json_key_profile(raw_items: DataFrame) -> DataFrame:
     """Distinct sorted key sets of the track objects in raw JSON, with how many items carry each."""
     v = _variant(F.col("raw_json"))

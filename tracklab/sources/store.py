@@ -13,7 +13,7 @@ came from an older response, or an originally stored row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklab.schemas import AUDIO_FEATURES, FEATURE_COLUMNS, MEASURE_NAMES
@@ -50,17 +50,18 @@ def upsert_features(stored: DataFrame, batches: DataFrame) -> DataFrame:
     then position) replaces the row as a whole, NULL measures included.
     Applying the same batches twice equals applying them once. The result
     keeps the provenance columns; ``public_columns`` drops them.
+
+    Planned as one aggregation per track id (``max_by`` over the ranking
+    key), which Spark combines map-side, so an id requested in many batches
+    costs one row per map task in the shuffle.
     """
     current = with_provenance(stored).withColumn("_from_response", F.col("src_batch_id").isNotNull())
     incoming = responses_as_rows(batches).withColumn("_from_response", F.lit(True))
     both = current.unionByName(incoming)
-    w = Window.partitionBy("track_id").orderBy(
-        F.col("_from_response").desc(),
-        F.col("src_received_at").desc_nulls_last(),
-        F.col("src_batch_id").desc_nulls_last(),
-        F.col("src_position").desc_nulls_last(),
-    )
-    return both.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", "_from_response")
+    rank = F.struct("_from_response", "src_received_at", "src_batch_id", "src_position")
+    payload = [c for c in both.columns if c not in ("track_id", "_from_response")]
+    best = both.groupBy("track_id").agg(F.max_by(F.struct(*payload), rank).alias("_r"))
+    return best.select("track_id", *[F.col("_r")[c].alias(c) for c in payload])
 
 
 def public_columns(df: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A library built to the reference run's published counts reproduces its totals."""
+"""A two-list library with known counts reproduces its totals: entries, unique tracks, overlap, parts, batches."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from tracklab.plans import merge
 
 
 def published_library(spark):
-    """Made-up entries: two lists of 9,487 and 10,027 entries, 6,963 and 7,206 distinct ids, 75 shared."""
+    """Made-up entries: two lists of 9,487 and 10,027 entries with 6,963 and 7,206 distinct ids, 75 of them shared."""
     def side(source, entries, distinct, first_id):
         ids = spark.range(distinct).select((F.col("id") + first_id).alias("k"))
         extra = spark.range(entries - distinct).select((F.col("id") % distinct + first_id).alias("k"))

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklab.schemas import FEATURE_MEASURES, PAGE, TRACKS
+from tracklab.schemas import FEATURE_MEASURES, PAGE
 
 ENTRY_COLUMNS = [
     "playlist_source",
@@ -185,8 +185,7 @@ def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
     """Snapshot files ``playlist_<id>.json`` (one JSON document each) as snapshot rows."""
     from tracklab.schemas import SNAPSHOT
 
-    schema = SNAPSHOT
-    df = spark.read.schema(schema).option("multiLine", True).json(path)
+    df = spark.read.schema(SNAPSHOT).option("multiLine", True).json(path)
     return df.withColumn("file_name", F.col("_metadata.file_name"))
 
 
@@ -374,11 +373,6 @@ def ingest_playlists(
     return {"entries": entries, "rejected": dropped, "report": report}
 
 
-def stored_columns() -> list[str]:
-    """Columns of the stored entries table."""
-    return [f.name for f in TRACKS.fields]
-
-
 # Oracle SQL (DuckDB) for the ingest operators, over views named as the stored tables.
 
 # Distinct pages and their items with list id and position.

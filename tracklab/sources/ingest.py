@@ -321,23 +321,35 @@ def read_page_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     return good, bad
 
 
-def read_json_glob(spark: SparkSession, pattern: str) -> DataFrame:
+def read_json_glob(spark: SparkSession, pattern: str, one_document_per_file: bool = True) -> DataFrame:
     """Read many landed JSON page files with a schema inferred from the data and unnest their items.
 
+    Files hold one JSON document each (as landed), or one page per line.
     Inference costs one extra pass over the files; it is the exploratory path
     for payloads whose shape is not pinned yet. The typed ingest uses PAGE.
     """
-    df = spark.read.option("multiLine", True).json(pattern)
+    df = spark.read.option("multiLine", one_document_per_file).json(pattern)
     cols = df.columns
     src = list_id_from_href(F.col("href")) if "href" in cols else F.lit(None).cast("string")
     off = F.col("offset") if "offset" in cols else F.lit(0)
-    return df.select(src.alias("playlist_source"), off.alias("offset"), F.posexplode("items").alias("index", "item")).select(
+    items = df.select(src.alias("playlist_source"), off.alias("offset"), F.posexplode("items").alias("index", "item"))
+    item_type = items.schema["item"].dataType
+
+    def field(*path):
+        t, c = item_type, F.col("item")
+        for name in path:
+            if not hasattr(t, "fieldNames") or name not in t.fieldNames():
+                return F.lit(None).cast("string")
+            t, c = t[name].dataType, c[name]
+        return c
+
+    return items.select(
         "playlist_source",
         (F.col("offset") + F.col("index")).cast("int").alias("position"),
-        F.col("item.track.id").alias("id"),
-        F.col("item.track.name").alias("name"),
-        F.col("item.added_at").alias("added_at"),
-        F.col("item.track").alias("track"),
+        field("track", "id").alias("id"),
+        field("track", "name").alias("name"),
+        field("added_at").alias("added_at"),
+        field("track").alias("track"),
     )
 
 

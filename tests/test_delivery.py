@@ -51,16 +51,28 @@ def test_resume_sends_only_the_rest(spark, tmp_out):
     pending = merge.resumable_export(e, prog, "M", limit=4, batch_size=2)
     assert sorted((r["part"], r["part_position"]) for r in pending.collect()) == [(1, 2), (1, 3), (2, 0), (2, 1)]
     merge.deliver(pending, f"{tmp_out}/target", f"{tmp_out}/progress", updated_at=dt.datetime(2021, 2, 1))
-    # A replay of the same delivery replaces its batches rather than adding rows.
-    merge.deliver(pending, f"{tmp_out}/target", f"{tmp_out}/progress", updated_at=dt.datetime(2021, 2, 1))
-    target = spark.read.parquet(f"{tmp_out}/target")
-    assert target.count() == 4
+    # Sending the same batches again counts them once.
+    merge.deliver(pending, f"{tmp_out}/target", f"{tmp_out}/progress", updated_at=dt.datetime(2021, 2, 2))
+    target = merge.delivered_rows(spark, f"{tmp_out}/target", f"{tmp_out}/progress")
+    assert sorted((r["part"], r["part_position"]) for r in target.collect()) == [(1, 2), (1, 3), (2, 0), (2, 1)]
     log = prog.unionByName(spark.read.parquet(f"{tmp_out}/progress").select(*WRITE_PROGRESS.fieldNames()))
     assert merge.resumable_export(e, log, "M", limit=4, batch_size=2).count() == 0
     done = {r["part"]: r["remaining"] for r in merge.pending_writes(e, log, "M", limit=4).collect()}
     assert done == {1: 0, 2: 0}
 
 
+def test_stopped_run_is_ignored(spark, tmp_out):
+    e = hand_entries(spark)
+    prog = _progress(spark, [("M", 1, 0, dt.datetime(2021, 1, 1), False, None)])
+    pending = merge.resumable_export(e, prog, "M", limit=4, batch_size=2)
+    # A run that wrote its data but stopped before logging progress.
+    pending.select("target_name", "part", "batch", "part_position", "id").write.partitionBy("part", "batch").parquet(
+        f"{tmp_out}/target/run=stopped"
+    )
+    merge.deliver(pending, f"{tmp_out}/target", f"{tmp_out}/progress", updated_at=dt.datetime(2021, 2, 1))
+    assert merge.delivered_rows(spark, f"{tmp_out}/target", f"{tmp_out}/progress").count() == 6
+
+
 def test_write_parts_one_folder_per_part(spark, tmp_out):
     e = hand_entries(spark)
     plan = merge.merge_library(e, limit=4, base_name="M")

@@ -9,6 +9,7 @@ looking at it; writing is a separate step.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,17 +54,11 @@ def merge_library(
 
 
 def write_parts(plan: DataFrame, out_dir: str) -> None:
-    """Write each part as its own folder (``part=k``), rows in position order.
+    """Write each part as its own folder (``part=k``) of a new output folder, rows in position order.
 
     A part holds at most ``limit`` rows, so one task per part is bounded.
     """
-    (
-        plan.repartition("part")
-        .sortWithinPartitions("part", "position")
-        .write.mode("overwrite")
-        .partitionBy("part")
-        .parquet(out_dir)
-    )
+    plan.repartition("part").sortWithinPartitions("part", "position").write.partitionBy("part").parquet(out_dir)
 
 
 def read_parts(spark, out_dir: str) -> DataFrame:
@@ -158,45 +153,50 @@ def resumable_export(
     )
 
 
-def deliver(pending: DataFrame, target_dir: str, progress_dir: str, limit: int = 10000, updated_at=None) -> None:
-    """Write pending batches to the target and log one progress row per batch.
+def deliver(pending: DataFrame, target_dir: str, progress_dir: str, updated_at=None, run_id: str | None = None) -> str:
+    """Write pending batches to the target and log one progress row per batch; returns the run id.
 
-    Batches are written as ``part=k/batch=b`` folders with dynamic partition
-    overwrite, so re-sending a batch after a stop replaces it instead of
-    duplicating it. Progress rows are appended after the data commits; the
-    last batch of a part marks it complete. A rerun computes ``pending``
-    from the updated log and so sends only the rest.
+    Each run writes a folder of its own (``run=<id>/part=k/batch=b``) and
+    appends its progress rows, which carry the run id and batch, after the
+    data has committed. Nothing is overwritten: a run that stopped before
+    logging leaves data no progress row points to, and ``delivered_rows``
+    ignores it. The last batch of a part marks the part complete. A rerun
+    computes ``pending`` from the updated log and so sends only the rest.
     """
-    spark = pending.sparkSession
+    run = run_id or uuid.uuid4().hex
     stamp = updated_at or dt.datetime.now().replace(microsecond=0)
-    with_uri = pending.select("target_name", "part", "batch", "part_position", "id")
-    conf_key = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(conf_key, None)
-    spark.conf.set(conf_key, "dynamic")
-    try:
-        (
-            with_uri.repartition("part", "batch")
-            .sortWithinPartitions("part", "batch", "part_position")
-            .write.mode("overwrite")
-            .partitionBy("part", "batch")
-            .parquet(target_dir)
-        )
-    finally:
-        if old is None:
-            spark.conf.unset(conf_key)
-        else:
-            spark.conf.set(conf_key, old)
+    rows = pending.select("target_name", "part", "batch", "part_position", "id")
+    (
+        rows.repartition("part", "batch")
+        .sortWithinPartitions("part", "batch", "part_position")
+        .write.partitionBy("part", "batch")
+        .parquet(f"{target_dir}/run={run}")
+    )
     ends = pending.groupBy("target_name", "part", "batch").agg(F.max("part_position").alias("last"))
     part_ends = pending.groupBy("part").agg(F.max("batch").alias("last_batch"))
-    rows = ends.join(part_ends, "part").select(
+    log = ends.join(part_ends, "part").select(
         "target_name",
         F.col("part").cast("int").alias("part"),
         (F.col("last") + 1).cast("int").alias("tracks_added"),
         (F.lit(stamp).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("batch").cast("decimal(18,6)"))).alias("updated_at"),
         (F.col("batch") == F.col("last_batch")).alias("complete"),
         F.lit(None).cast("string").alias("error"),
+        F.lit(run).alias("run_id"),
+        F.col("batch").cast("int").alias("batch"),
+    )
+    log.write.mode("append").parquet(progress_dir)
+    return run
+
+
+def delivered_rows(spark, target_dir: str, progress_dir: str) -> DataFrame:
+    """The rows delivered to a target: per (part, batch) those of the first run whose progress was logged."""
+    target = spark.read.parquet(target_dir)
+    log = spark.read.parquet(progress_dir)
+    w = Window.partitionBy("part", "batch").orderBy(F.col("updated_at").asc(), F.col("run_id").asc())
+    first = log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(
+        F.col("run_id").alias("run"), "part", "batch"
     )
-    rows.write.mode("append").parquet(progress_dir)
+    return target.join(first, ["run", "part", "batch"], "left_semi").select("target_name", "part", "batch", "part_position", "id")
 
 
 # Oracle SQL (DuckDB). The plan as a CTE: survivors numbered in merge order.

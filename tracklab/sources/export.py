@@ -35,8 +35,8 @@ _CSV_OPTIONS = {
 
 
 def write_csv(tracks: DataFrame, path: str) -> None:
-    """Write the eight flat columns as CSV with a header; quotes, commas and line breaks are escaped."""
-    tracks.select(*[f.name for f in CSV_TRACK.fields]).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    """Write the eight flat columns as a new CSV folder with a header; quotes, commas and line breaks are escaped."""
+    tracks.select(*[f.name for f in CSV_TRACK.fields]).write.options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -45,11 +45,11 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_json(reports: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each report as a JSON-lines folder (NULL fields kept); returns name -> path."""
+    """Write each report as a new JSON-lines folder under out_dir (NULL fields kept); returns name -> path."""
     paths = {}
     for name, df in reports.items():
         p = f"{out_dir}/{name}"
-        df.write.mode("overwrite").option("ignoreNullFields", "false").json(p)
+        df.write.option("ignoreNullFields", "false").json(p)
         paths[name] = p
     return paths
 

@@ -32,22 +32,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created in the same run (never a user path)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; in local mode one is made when unset."""
     root = spark.conf.get("spark.checkpoint.dir", None)

@@ -278,7 +278,7 @@ def extract_raw_to(raw_items: DataFrame, out_dir: str) -> tuple[DataFrame, DataF
                     F.lit(None).cast("string").alias("raw_json"), F.lit("entry").alias("outcome"))
     b = bad.select("raw_id", "playlist_source", "fetched_at", *[F.lit(None).cast(good.schema[c].dataType).alias(c) for c in typed],
                    "reason", "raw_json", F.lit("quarantine").alias("outcome"))
-    g.unionByName(b).write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    g.unionByName(b).write.partitionBy("outcome").parquet(out_dir)
     spark = raw_items.sparkSession
     stored = spark.read.parquet(out_dir)
     entries = stored.filter(F.col("outcome") == "entry").select(*good.columns)
@@ -361,9 +361,11 @@ def ingest_playlists(
 ) -> dict[str, DataFrame]:
     """Full refresh: listed sources, their distinct pages, validated and flattened entries.
 
-    With ``table`` the entries replace the stored table, stamped with one
-    fetch time for the whole run. Returns the entries, the dropped items, and
-    a per-source report (entries, distinct ids, dropped items).
+    With ``table`` (a versioned table folder) the entries become its new
+    version, which replaces the whole stored table for every reader, stamped
+    with one fetch time for the whole run; earlier versions stay untouched.
+    Returns the entries, the dropped items, and a per-source report (entries,
+    distinct ids, dropped items).
     """
     sources = read_source_list(source_lines).select("playlist_source")
     with_id = pages.withColumn("_src", list_id_from_href(F.col("href")))
@@ -372,9 +374,13 @@ def ingest_playlists(
     dropped = rejected_items(listed)
     stamp = fetched_at or dt.datetime.now().replace(microsecond=0)
     if table is not None:
-        stored = entries.withColumn("fetched_at", F.lit(stamp).cast("timestamp_ntz"))
-        stored.select(*ENTRY_COLUMNS, "fetched_at").write.mode("overwrite").parquet(table)
-        entries = stored.sparkSession.read.parquet(table).select(*ENTRY_COLUMNS)
+        from tracklab.sources import store
+
+        spark = entries.sparkSession
+        stored = entries.withColumn("fetched_at", F.lit(stamp).cast("timestamp_ntz")).select(*ENTRY_COLUMNS, "fetched_at")
+        existing = store.versions(spark, table)
+        store.write_version(stored, table, (existing[-1] + 1) if existing else 0)
+        entries = store.read_version(spark, table).select(*ENTRY_COLUMNS)
     counts = entries.groupBy("playlist_source").agg(
         F.count(F.lit(1)).alias("entries"), F.count_distinct("id").alias("unique_tracks")
     )

@@ -1,9 +1,11 @@
 """The keyed audio-features table: upserts as new table versions.
 
 Plain Parquet has no MERGE, so an upsert writes a complete new version
-folder (``v=<n>``) next to the old ones and readers take the newest version
-that has a ``_SUCCESS`` marker. A job never overwrites the version it reads,
-so a failed write leaves the table as it was.
+folder next to the old ones and readers take the newest version that has a
+``_SUCCESS`` marker. Every write attempt gets a folder of its own
+(``v=<n>-<attempt>``), so nothing is ever overwritten or deleted: a failed
+attempt leaves an uncommitted folder that readers ignore, and the table is as
+it was.
 
 Rows folded in from responses keep where they came from (``src_received_at``,
 ``src_batch_id``, ``src_position``); rows as first stored have none. That is
@@ -13,6 +15,8 @@ came from an older response, or an originally stored row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,27 +73,35 @@ def public_columns(df: DataFrame) -> DataFrame:
     return df.select(*FEATURE_COLUMNS)
 
 
+def _committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """Version number -> folder name of its first committed attempt."""
+    out: dict[int, str] = {}
+    for name in sorted(fs.list_dirs(spark, root)):
+        if not name.startswith("v="):
+            continue
+        number = name[2:].split("-", 1)[0]
+        if number.isdigit() and int(number) not in out and fs.exists(spark, f"{root}/{name}/_SUCCESS"):
+            out[int(number)] = name
+    return out
+
+
 def versions(spark: SparkSession, root: str) -> list[int]:
     """Committed versions of a versioned table, ascending."""
-    out = []
-    for name in fs.list_dirs(spark, root):
-        if name.startswith("v=") and name[2:].isdigit() and fs.exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append(int(name[2:]))
-    return sorted(out)
+    return sorted(_committed(spark, root))
 
 
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """A version of the table (the newest committed one by default)."""
-    vs = versions(spark, root)
-    if not vs:
+    committed = _committed(spark, root)
+    if not committed:
         raise FileNotFoundError(f"no committed version under {root}")
-    v = vs[-1] if version is None else version
-    return spark.read.parquet(f"{root}/v={v}")
+    v = max(committed) if version is None else version
+    return spark.read.parquet(f"{root}/{committed[v]}")
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write one complete version; an unfinished attempt at the same number is replaced."""
-    df.write.mode("overwrite").parquet(f"{root}/v={version}")
+    """Write one complete version into a fresh attempt folder (never over an existing one)."""
+    df.write.parquet(f"{root}/v={version:08d}-{uuid.uuid4().hex}")
 
 
 def init_table(stored: DataFrame, root: str) -> None:

@@ -17,6 +17,7 @@ from tracklab.functions.scalar import (
     release_year_int,
     round_half_up,
     track_uri,
+    trim_space,
 )
 
 __all__ = [
@@ -36,4 +37,5 @@ __all__ = [
     "release_year_int",
     "round_half_up",
     "track_uri",
+    "trim_space",
 ]

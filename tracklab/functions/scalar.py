@@ -33,6 +33,11 @@ def percent(part, whole, places: int | None = None) -> Column:
     return round_half_up(value, places) if places is not None else value
 
 
+def trim_space(c) -> Column:
+    """Trim all white space (spaces, tabs, line breaks) at both ends; Spark's trim only removes spaces."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def asc_last(c) -> Column:
     """Ascending sort key with NULLs last."""
     return _col(c).asc_nulls_last()

@@ -18,6 +18,7 @@ from tracklab.functions import (
     release_year,
     release_year_int,
     round_half_up,
+    trim_space,
 )
 
 
@@ -433,7 +434,7 @@ def genre_distribution(entries: DataFrame, artists: DataFrame) -> DataFrame:
     genres = (
         latest_artists(artists)
         .select("artist_id", F.explode("genres").alias("g"))
-        .select("artist_id", F.lower(F.trim(F.col("g"))).alias("genre"))
+        .select("artist_id", F.lower(trim_space("g")).alias("genre"))
         .filter(F.col("genre") != "")
         .distinct()
     )
@@ -442,12 +443,12 @@ def genre_distribution(entries: DataFrame, artists: DataFrame) -> DataFrame:
     return per_track.groupBy("genre").agg(F.count(F.lit(1)).alias("tracks"), F.sum("n").cast("long").alias("entries"))
 
 
-GENRE_DISTRIBUTION_SQL = """
+GENRE_DISTRIBUTION_SQL = r"""
 WITH la AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY fetched_at DESC) AS rn FROM artists) WHERE rn = 1
 ), g AS (
-  SELECT DISTINCT artist_id, lower(trim(x)) AS genre FROM (SELECT artist_id, unnest(genres) AS x FROM la)
-  WHERE lower(trim(x)) <> ''
+  SELECT DISTINCT artist_id, lower(regexp_replace(x, '^\s+|\s+$', '', 'g')) AS genre FROM (SELECT artist_id, unnest(genres) AS x FROM la)
+  WHERE regexp_replace(x, '^\s+|\s+$', '', 'g') <> ''
 )
 SELECT g.genre, count(DISTINCT e.id) AS tracks, count(*) AS entries
 FROM playlist_entries e JOIN g ON e.artist_id = g.artist_id GROUP BY g.genre

@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tracklab.functions import trim_space
 from tracklab.schemas import FEATURE_MEASURES, PAGE
 
 ENTRY_COLUMNS = [
@@ -220,7 +221,7 @@ def features_from_snapshot(snapshot: DataFrame) -> DataFrame:
 
 
 def _variant(raw: Column) -> Column:
-    return F.try_parse_json(F.trim(raw))
+    return F.try_parse_json(trim_space(raw))
 
 
 def _vget(v: Column, path: str, t: str) -> Column:
@@ -485,10 +486,11 @@ FROM (SELECT *, unnest(range(greatest(len(requested_ids), len(audio_features))))
 WHERE audio_features[idx + 1] IS NOT NULL AND ({" OR ".join(f"audio_features[idx + 1].{n} IS NOT NULL" for n in _MEASURES)})
 """
 
-_RAW_SQL = """
+_RAW_SQL = r"""
 j AS (
   SELECT id AS raw_id, playlist_source, fetched_at,
-         CASE WHEN json_valid(trim(raw_json)) THEN CAST(trim(raw_json) AS JSON) END AS v
+         CASE WHEN json_valid(regexp_replace(raw_json, '^\s+|\s+$', '', 'g'))
+              THEN CAST(regexp_replace(raw_json, '^\s+|\s+$', '', 'g') AS JSON) END AS v
   FROM raw_items
 )
 """

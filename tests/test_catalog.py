@@ -66,3 +66,12 @@ def test_snapshot_files_and_feature_snapshot(spark, tmp_out):
     )
     got = [(r["track_id"], r["energy"]) for r in ingest.features_from_snapshot(feats).collect()]
     assert got == [("a", 0.5)]
+
+
+def test_lookup_by_list_and_by_frame(spark):
+    from tracklab.operators.profile import lookup_tracks
+
+    e = hand_entries(spark)
+    assert lookup_tracks(e, ["t1", "t4", "zz"]).count() == 6
+    assert lookup_tracks(e, spark.createDataFrame([("t1",), ("t1",), ("t4",)], "id string")).count() == 6
+    assert lookup_tracks(e, []).count() == 0

@@ -592,8 +592,14 @@ def search_tracks(entries: DataFrame, term: str, k: int = 50) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "name", "artist", "album", "year")
 
 
-def lookup_tracks(entries: DataFrame, ids: list[str]) -> DataFrame:
-    """Every entry whose id is in ids (exact match); pushed to the Parquet scan."""
+def lookup_tracks(entries: DataFrame, ids) -> DataFrame:
+    """Every entry whose id is among ids (exact match), repeats kept.
+
+    A list of ids becomes an IN filter pushed to the Parquet scan; a
+    DataFrame of ids (column ``id``), for long lists, becomes a semi-join.
+    """
+    if isinstance(ids, DataFrame):
+        return entries.join(ids.select("id").distinct(), "id", "left_semi")
     if not ids:
         return entries.filter(F.lit(False))
     return entries.filter(F.col("id").isin(list(ids)))

@@ -158,3 +158,13 @@ def test_upsert_newest_wins_and_is_idempotent(spark):
     assert sorted(map(tuple, store.public_columns(once).collect())) == sorted(map(tuple, store.public_columns(twice).collect()))
     by_order = store.upsert_features(store.upsert_features(stored, b.filter("batch_id = 3")), b.filter("batch_id < 3"))
     assert sorted(map(tuple, store.public_columns(by_order).collect())) == sorted(map(tuple, store.public_columns(once).collect()))
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    from tracklab.operators import clusters as c
+
+    # Made-up chain of 64 ids linked one after another by shared ISRCs, listed in reverse.
+    rows = [(f"t{i:03d}", f"I{i}") for i in range(64)] + [(f"t{i:03d}", f"I{i + 1}") for i in range(63)]
+    edges = spark.createDataFrame(rows, "id string, isrc string")
+    labels = {r["id"]: r["label"] for r in c.connected_labels(edges, max_rounds=12).collect()}
+    assert set(labels.values()) == {"t000"} and len(labels) == 64

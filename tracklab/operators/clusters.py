@@ -1,11 +1,13 @@
 """Recording clusters: track ids linked transitively through shared ISRCs.
 
 A report only; the merge never joins ids on ISRC. Connected components of
-the bipartite id-ISRC graph are found by min-label propagation: each round
-gives every ISRC the smallest label of its ids and every id the smallest
-label of its ISRCs, until no label changes. Every round is two aggregations
-and two joins over the edge table, which Spark combines map-side, and the
-labels are checkpointed each round so the plan does not grow.
+the bipartite id-ISRC graph are found by min-label propagation with pointer
+jumping: each round gives every ISRC the smallest label of its ids, every id
+the smallest label of its ISRCs, and then every id the label of its label,
+until no label changes. Jumping halves chains, so a long chain of shared
+ISRCs takes logarithmically many rounds rather than one per link. Every
+round is a few aggregations and joins, which Spark combines map-side, and
+the labels are checkpointed each round so the plan does not grow.
 
 Most ids have one ISRC that no other id shares; those form a component of
 their own and skip the rounds.
@@ -43,10 +45,14 @@ def connected_labels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     labels = edges.join(first, "isrc").groupBy("id").agg(F.min("l").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         pulled = _pull(edges, labels)
-        new = labels.join(pulled, "id", "left").select(
+        step = labels.join(pulled, "id", "left").select(
+            "id", F.col("label").alias("old"), F.least("label", F.coalesce("l", "label")).alias("label")
+        )
+        parents = step.select(F.col("id").alias("label"), F.col("label").alias("grand"))
+        new = step.join(parents, "label", "left").select(
             "id",
-            F.least("label", F.coalesce("l", "label")).alias("label"),
-            (F.coalesce(F.col("l"), F.col("label")) < F.col("label")).alias("dropped"),
+            F.least("label", F.coalesce("grand", "label")).alias("label"),
+            (F.least("label", F.coalesce("grand", "label")) < F.col("old")).alias("dropped"),
         ).checkpoint(eager=True)
         labels = new.select("id", "label")
         if new.filter(F.col("dropped")).limit(1).count() == 0:

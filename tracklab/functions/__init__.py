@@ -16,6 +16,7 @@ from tracklab.functions.scalar import (
     release_year,
     release_year_int,
     round_half_up,
+    share_of_total,
     track_uri,
     trim_space,
 )
@@ -36,6 +37,7 @@ __all__ = [
     "release_year",
     "release_year_int",
     "round_half_up",
+    "share_of_total",
     "track_uri",
     "trim_space",
 ]

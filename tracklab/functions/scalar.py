@@ -38,6 +38,13 @@ def trim_space(c) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
+def share_of_total(c, places: int | None = 1) -> Column:
+    """100 * c / the sum of c over all rows, for small aggregated tables (one window over all rows)."""
+    from pyspark.sql import Window
+
+    return percent(_col(c), F.sum(_col(c)).over(Window.partitionBy()), places)
+
+
 def asc_last(c) -> Column:
     """Ascending sort key with NULLs last."""
     return _col(c).asc_nulls_last()

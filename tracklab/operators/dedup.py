@@ -40,6 +40,11 @@ def survivor_order():
 # The total order of the merged library.
 MERGE_ORDER = ["name", "artist", "id"]
 
+
+def merge_order():
+    """The merge order as Spark sort expressions: name, artist, id, NULLs last."""
+    return [asc_last(c) for c in MERGE_ORDER]
+
 DEDUP_COLUMNS = [
     "position",
     "id",

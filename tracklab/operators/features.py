@@ -7,10 +7,10 @@ track's features, so a track added five times weighs five times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklab.functions import key_name, percent, round_half_up
+from tracklab.functions import key_name, percent, round_half_up, share_of_total
 from tracklab.operators.profile import equal_bins, equal_bins_sql
 from tracklab.schemas import MEASURE_NAMES
 
@@ -194,8 +194,7 @@ FROM j
 
 def _band_share(labelled: DataFrame, label: str) -> DataFrame:
     g = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("track_count"))
-    total = F.sum("track_count").over(Window.partitionBy())
-    return g.select(label, "track_count", percent(F.col("track_count"), total, 1).alias("percentage"))
+    return g.select(label, "track_count", share_of_total("track_count").alias("percentage"))
 
 
 def tempo_band(c="tempo"):
@@ -240,8 +239,7 @@ def mood_quadrants(features: DataFrame) -> DataFrame:
     g = features.groupBy(mood_quadrant().alias("mood_quadrant")).agg(
         F.count(F.lit(1)).alias("track_count"), round_half_up(F.avg("tempo"), 1).alias("avg_bpm")
     )
-    total = F.sum("track_count").over(Window.partitionBy())
-    return g.select("mood_quadrant", "track_count", percent(F.col("track_count"), total, 1).alias("percentage"), "avg_bpm")
+    return g.select("mood_quadrant", "track_count", share_of_total("track_count").alias("percentage"), "avg_bpm")
 
 
 MOOD_QUADRANTS_SQL = """
@@ -259,8 +257,7 @@ FROM b GROUP BY mood_quadrant
 def key_distribution(features: DataFrame) -> DataFrame:
     """Tracks per key value (NULL included), with the pitch-class name and share."""
     g = features.groupBy("key").agg(F.count(F.lit(1)).alias("tracks"))
-    total = F.sum("tracks").over(Window.partitionBy())
-    return g.select("key", key_name("key").alias("key_name"), "tracks", percent(F.col("tracks"), total, 1).alias("percentage"))
+    return g.select("key", key_name("key").alias("key_name"), "tracks", share_of_total("tracks").alias("percentage"))
 
 
 KEY_DISTRIBUTION_SQL = """

@@ -56,6 +56,19 @@ def append_tracks(entries: DataFrame, table: str, fetched_at=None) -> None:
     entries.select(*cols).withColumn("fetched_at", stamp).write.mode("append").parquet(table)
 
 
+def union_sources(lists: dict[str, DataFrame], fetched_at=None) -> DataFrame:
+    """Bag union of several lists' entries, each row tagged with its list id; repeats kept."""
+    from pyspark.sql import functions as F
+
+    stamp = F.localtimestamp() if fetched_at is None else F.lit(fetched_at).cast("timestamp_ntz")
+    cols = [c for c in TRACKS.fieldNames() if c not in ("playlist_source", "fetched_at")]
+    out = None
+    for source, df in lists.items():
+        tagged = df.select(*cols).withColumn("playlist_source", F.lit(source)).withColumn("fetched_at", stamp)
+        out = tagged if out is None else out.unionByName(tagged)
+    return out
+
+
 def describe_table(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Column names and types of a table, like DESCRIBE."""
     rows = [(f.name, f.dataType.simpleString(), f.nullable) for f in df.schema.fields]

@@ -237,11 +237,11 @@ def extract_raw(raw_items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     v = _variant(F.col("raw_json"))
     parsed = raw_items.select(F.col("id").alias("raw_id"), "playlist_source", "fetched_at", "raw_json", v.alias("v"))
-    is_object = F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False))
     tid = F.col("v")
-    id_is_text = F.coalesce(F.schema_of_variant(_vget(tid, "$.track.id", "variant")) == F.lit("STRING"), F.lit(False))
+    id_type = F.schema_of_variant(_vget(tid, "$.track.id", "variant"))
     track_id = _vget(tid, "$.track.id", "string")
-    ok = is_object & id_is_text & F.coalesce(track_id != F.lit(""), F.lit(False))
+    ok = F.coalesce((id_type == F.lit("STRING")) & (track_id != F.lit("")), F.lit(False))
+    is_object = _vget(tid, "$", "map<string,variant>").isNotNull()
     good = parsed.filter(ok).select(
         "raw_id",
         "playlist_source",
@@ -290,10 +290,9 @@ def extract_raw_to(raw_items: DataFrame, out_dir: str) -> tuple[DataFrame, DataF
 def json_key_profile(raw_items: DataFrame) -> DataFrame:
     """Distinct sorted key sets of the track objects in raw JSON, with how many items carry each."""
     v = _variant(F.col("raw_json"))
-    t = raw_items.select(_vget(v, "$.track", "variant").alias("t"))
-    objects = t.filter(F.coalesce(F.schema_of_variant(F.col("t")).startswith("OBJECT"), F.lit(False)))
-    keys = F.array_sort(F.json_object_keys(F.to_json(F.col("t"))))
-    return objects.groupBy(keys.alias("key_set")).agg(F.count(F.lit(1)).alias("items"))
+    track = _vget(v, "$.track", "map<string,variant>")
+    objects = raw_items.select(track.alias("t")).filter(F.col("t").isNotNull())
+    return objects.groupBy(F.array_sort(F.map_keys("t")).alias("key_set")).agg(F.count(F.lit(1)).alias("items"))
 
 
 def read_page_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -84,3 +86,19 @@ def test_streaming_timeline_takes_late_rows(spark, tmp_out):
     got = summaries.current_timeline(spark, f"{tmp_out}/s")
     expect = weights.duplication_timeline(entries)
     assert _rows(got, expect.columns) == _rows(expect, expect.columns)
+
+
+def test_page_stream_names_files(spark, tmp_out):
+    # A made-up landed page as the API sends it: no file name, no landing time.
+    page = {"href": "https://api.example.invalid/v1/playlists/Q1/tracks?offset=0", "offset": 0, "total": 1,
+            "items": [{"added_at": "2020-01-01T00:00:00Z", "track": {"id": "q1", "name": "Made up"}}]}
+    os.makedirs(f"{tmp_out}/land", exist_ok=True)
+    with open(f"{tmp_out}/land/page_0.json", "w") as f:
+        json.dump(page, f)
+    singest.incremental_ingest(spark, f"{tmp_out}/land", f"{tmp_out}/t", f"{tmp_out}/ck")
+    rows = spark.read.parquet(f"{tmp_out}/t").collect()
+    assert [(r["playlist_source"], r["position"], r["id"]) for r in rows] == [("Q1", 0, "q1")]
+    q = singest.page_stream(spark, f"{tmp_out}/land").writeStream.format("memory").queryName("named_pages").trigger(availableNow=True).start()
+    q.awaitTermination()
+    names = [r[0] for r in spark.sql("SELECT file_name FROM named_pages").collect()]
+    assert len(names) == 1 and names[0].endswith("page_0.json")

@@ -26,7 +26,11 @@ def page_stream(
     max_files_per_trigger: int | None = None,
     one_page_per_file: bool = True,
 ) -> DataFrame:
-    """A stream of landed page files: JSON documents (one page each, or JSON lines), or Parquet rows of pages."""
+    """A stream of landed page files: JSON documents (one page each, or JSON lines), or Parquet rows of pages.
+
+    JSON pages as the API sends them carry no file name or landing time; they
+    are taken from the file's own metadata.
+    """
     reader = spark.readStream.schema(PAGE)
     if fmt == "json":
         reader = reader.option("multiLine", one_page_per_file)
@@ -34,7 +38,13 @@ def page_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.format(fmt).load(landing_dir)
+    pages = reader.format(fmt).load(landing_dir)
+    if fmt == "json":
+        meta = F.col("_metadata")
+        pages = pages.withColumn("file_name", F.coalesce(F.col("file_name"), meta["file_path"])).withColumn(
+            "landed_at", F.coalesce(F.col("landed_at"), meta["file_modification_time"].cast("timestamp_ntz"))
+        )
+    return pages
 
 
 def stream_entries(pages: DataFrame) -> DataFrame:

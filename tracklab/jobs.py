@@ -577,3 +577,7 @@ def run_snapshot_progress(spark, tables_dir):
     from tracklab.sources import ingest
 
     return ingest.snapshot_progress(read_table(spark, tables_dir, "fetch_snapshots"), read_table(spark, tables_dir, "landed_pages"))
+
+
+def run_list_similarity(spark, tables_dir):
+    return overlap.list_similarity(_entries(spark, tables_dir))

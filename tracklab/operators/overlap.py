@@ -206,8 +206,8 @@ FROM playlist_entries GROUP BY id, name, artist HAVING count(DISTINCT playlist_s
 """
 
 
-def overlap_share(entries: DataFrame) -> DataFrame:
-    """For each ordered pair of lists sharing ids: shared distinct ids and percent of a's ids.
+def _shared_pairs(entries: DataFrame) -> DataFrame:
+    """(source_a, source_b, shared) for ordered pairs of different lists sharing ids.
 
     Ids are first grouped by their exact set of lists, and only then is
     each distinct set expanded into its pairs of lists, weighted by how many
@@ -217,19 +217,51 @@ def overlap_share(entries: DataFrame) -> DataFrame:
     """
     per_id = entries.groupBy("id").agg(F.array_sort(F.collect_set("playlist_source")).alias("lists"))
     sets = per_id.groupBy("lists").agg(F.count(F.lit(1)).alias("ids"))
-    pairs = (
+    return (
         sets.select(F.explode("lists").alias("source_a"), "lists", "ids")
         .select("source_a", F.explode("lists").alias("source_b"), "ids")
         .filter(F.col("source_a") != F.col("source_b"))
         .groupBy("source_a", "source_b")
         .agg(F.sum("ids").cast("long").alias("shared"))
     )
-    sizes = entries.groupBy("playlist_source").agg(F.count_distinct("id").alias("a_ids"))
+
+
+def _list_sizes(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("playlist_source").agg(F.count_distinct("id").alias("ids"))
+
+
+def overlap_share(entries: DataFrame) -> DataFrame:
+    """For each ordered pair of lists sharing ids: shared distinct ids and percent of a's ids."""
+    pairs = _shared_pairs(entries)
+    sizes = _list_sizes(entries).withColumnRenamed("ids", "a_ids")
     return pairs.join(sizes, pairs["source_a"] == sizes["playlist_source"]).select(
         "source_a", "source_b", "shared", percent("shared", "a_ids", 1).alias("pct_of_a")
     )
 
 
+def list_similarity(entries: DataFrame) -> DataFrame:
+    """Jaccard similarity of the distinct-id sets of every pair of lists that share ids (source_a < source_b)."""
+    pairs = _shared_pairs(entries).filter(F.col("source_a") < F.col("source_b"))
+    sizes = _list_sizes(entries)
+    a = sizes.select(F.col("playlist_source").alias("source_a"), F.col("ids").alias("a_ids"))
+    b = sizes.select(F.col("playlist_source").alias("source_b"), F.col("ids").alias("b_ids"))
+    j = pairs.join(a, "source_a").join(b, "source_b")
+    union = F.col("a_ids") + F.col("b_ids") - F.col("shared")
+    return j.select(
+        "source_a", "source_b", "shared", union.cast("long").alias("union_ids"), (F.col("shared") / union).cast("double").alias("jaccard")
+    )
+
+
+LIST_SIMILARITY_SQL = """
+WITH d AS (SELECT DISTINCT id, playlist_source FROM playlist_entries),
+sz AS (SELECT playlist_source, count(*) AS n FROM d GROUP BY playlist_source),
+p AS (SELECT x.playlist_source AS source_a, y.playlist_source AS source_b, count(*) AS shared
+      FROM d x JOIN d y ON x.id = y.id AND x.playlist_source < y.playlist_source GROUP BY 1, 2)
+SELECT p.source_a, p.source_b, p.shared, a.n + b.n - p.shared AS union_ids, p.shared / (a.n + b.n - p.shared) AS jaccard
+FROM p JOIN sz a ON a.playlist_source = p.source_a JOIN sz b ON b.playlist_source = p.source_b
+"""
+
+
 OVERLAP_SHARE_SQL = """
 WITH d AS (SELECT DISTINCT id, playlist_source FROM playlist_entries),
 sz AS (SELECT playlist_source, count(*) AS n FROM d GROUP BY playlist_source)

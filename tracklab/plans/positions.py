@@ -106,10 +106,14 @@ def number_rows(
         for c in order:
             key_types += ["boolean", df.schema[c].dataType.simpleString()]
         fraction = min(1.0, samples_per_range * ranges / max(n, 1))
-        sample = sorted(
-            tuple(r[0]) for r in df.select(key.alias("k")).sample(False, fraction, seed=7).collect()
-        )
-        picks = sorted({sample[(i * len(sample)) // ranges] for i in range(1, ranges)}) if sample else []
+        # Sorted by Spark itself, so the boundaries follow exactly the order the CASE tree compares in.
+        sample = [tuple(r[0]) for r in df.select(key.alias("k")).sample(False, fraction, seed=7).orderBy("k").collect()]
+        picks = []
+        for i in range(1, ranges):
+            if sample:
+                p = sample[(i * len(sample)) // ranges]
+                if not picks or picks[-1] != p:
+                    picks.append(p)
         bounds = [_literal_key(list(p), key_types) for p in picks]
         rid = _range_index(key, bounds)
         counts = dict(df.groupBy(rid.alias("rid")).count().collect())

@@ -171,3 +171,13 @@ def test_unparseable_page_file_is_rejected(spark, tmp_out):
     assert good.count() == 1
     assert [r[0].endswith("bad.json") for r in bad.collect()] == [True]
     assert ingest.entries_from_pages(good).count() == 3
+
+
+def test_pending_pages_in_chunks(spark):
+    # A made-up list of 1,050 items with pages at offsets 0 and 500 landed, generated 3 pages per chunk.
+    rows = []
+    for off in (0, 500):
+        rows.append({"file_name": f"f{off}", "href": f"https://api.example.invalid/v1/playlists/L7/tracks?offset={off}",
+                     "items": [], "limit": 100, "offset": off, "total": 1050, "landed_at": dt.datetime(2020, 1, 1)})
+    got = sorted(r["offset"] for r in ingest.pending_pages(spark.createDataFrame(rows, PAGE), pages_per_chunk=3).collect())
+    assert got == [100, 200, 300, 400, 600, 700, 800, 900, 1000]

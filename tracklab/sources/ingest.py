@@ -147,11 +147,21 @@ def explode_artists(pages: DataFrame) -> DataFrame:
     )
 
 
-def pending_pages(pages: DataFrame, page_size: int = 100) -> DataFrame:
-    """Offsets (0, 100, ...) below each list's total that have no landed page."""
+def pending_pages(pages: DataFrame, page_size: int = 100, pages_per_chunk: int = 1000) -> DataFrame:
+    """Offsets (0, 100, ...) below each list's total that have no landed page.
+
+    Expected offsets are generated in chunks of ``pages_per_chunk`` pages,
+    each chunk its own row, so one very long list spreads over many tasks
+    and no row holds more than one chunk of offsets.
+    """
     with_id = pages.withColumn("playlist_source", list_id_from_href(F.col("href")))
     totals = with_id.groupBy("playlist_source").agg(F.max("total").alias("total")).filter(F.col("total") > 0)
-    expected = totals.select("playlist_source", F.explode(F.sequence(F.lit(0), F.col("total") - 1, F.lit(page_size))).alias("offset"))
+    step = page_size * pages_per_chunk
+    chunks = totals.select("playlist_source", "total", F.explode(F.sequence(F.lit(0), F.col("total") - 1, F.lit(step))).alias("start"))
+    stop = F.least(F.col("start") + step, F.col("total")) - 1
+    expected = chunks.repartition("playlist_source", "start").select(
+        "playlist_source", F.explode(F.sequence(F.col("start"), stop, F.lit(page_size))).alias("offset")
+    )
     landed = with_id.select("playlist_source", "offset").distinct()
     return expected.join(landed, ["playlist_source", "offset"], "left_anti").select(
         "playlist_source", F.col("offset").cast("int").alias("offset")

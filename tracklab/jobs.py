@@ -13,8 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklab.operators import dedup, features, overlap, profile, weights
-from tracklab.sources.catalog import read_table
+from tracklab.operators.clusters import recording_clusters
+from tracklab.plans import merge
+from tracklab.plans.reports import dry_run_report, profile_report
+from tracklab.sources import export, ingest, store
+from tracklab.sources.catalog import LIST_ENERGY_SQL, read_table, sql
 from tracklab.sources.fs import ensure_checkpoint_dir, scratch_dir
+from tracklab.streaming import summaries
+from tracklab.streaming.features import current_features, incremental_features
+from tracklab.streaming.ingest import incremental_ingest, read_ingested
 
 
 def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,20 +328,14 @@ def run_tempo_histogram(spark, tables_dir):
 
 
 def run_recording_clusters(spark, tables_dir):
-    from tracklab.operators.clusters import recording_clusters
-
     return recording_clusters(_entries(spark, tables_dir))
 
 
 def run_dry_run_report(spark, tables_dir):
-    from tracklab.plans.reports import dry_run_report
-
     return dry_run_report(_entries(spark, tables_dir))
 
 
 def run_profile_report(spark, tables_dir):
-    from tracklab.plans.reports import profile_report
-
     return profile_report(_entries(spark, tables_dir))
 
 
@@ -343,8 +344,6 @@ def run_profile_report(spark, tables_dir):
 
 def run_merge_library(spark, tables_dir, dry_run: bool = False):
     """The merged library; unless a dry run, written as one folder per part and read back."""
-    from tracklab.plans import merge
-
     plan = merge.merge_library(_entries(spark, tables_dir))
     if dry_run:
         return plan
@@ -354,27 +353,19 @@ def run_merge_library(spark, tables_dir, dry_run: bool = False):
 
 
 def run_assign_parts(spark, tables_dir):
-    from tracklab.plans import merge
-
     return merge.assign_parts(_entries(spark, tables_dir))
 
 
 def run_assign_batches(spark, tables_dir):
-    from tracklab.plans import merge
-
     return merge.assign_batches(_entries(spark, tables_dir))
 
 
 def run_dedup_sample(spark, tables_dir):
-    from tracklab.plans import merge
-
     return merge.dedup_sample(_entries(spark, tables_dir))
 
 
 def run_pending_writes(spark, tables_dir, target_name: str | None = None):
     """Delivery state of a merged list; by default the target updated last in the progress log."""
-    from tracklab.plans import merge
-
     progress = read_table(spark, tables_dir, "write_progress")
     target = target_name if target_name is not None else merge.default_target(progress)
     return merge.pending_writes(_entries(spark, tables_dir), progress, target)
@@ -382,8 +373,6 @@ def run_pending_writes(spark, tables_dir, target_name: str | None = None):
 
 def run_resumable_export(spark, tables_dir, target_name: str | None = None):
     """Rows still to deliver to a target; they are delivered to a fresh target folder with a progress log."""
-    from tracklab.plans import merge
-
     progress = read_table(spark, tables_dir, "write_progress")
     target = target_name if target_name is not None else merge.default_target(progress)
     ensure_checkpoint_dir(spark)
@@ -397,33 +386,23 @@ def run_resumable_export(spark, tables_dir, target_name: str | None = None):
 
 
 def run_read_source_list(spark, tables_dir):
-    from tracklab.sources import ingest
-
     return ingest.read_source_list(read_table(spark, tables_dir, "source_lines"))
 
 
 def run_read_snapshots(spark, tables_dir):
-    from tracklab.sources import ingest
-
     return ingest.read_snapshots(read_table(spark, tables_dir, "fetch_snapshots"))
 
 
 def run_pending_pages(spark, tables_dir):
-    from tracklab.sources import ingest
-
     return ingest.pending_pages(read_table(spark, tables_dir, "landed_pages"))
 
 
 def run_read_features(spark, tables_dir):
-    from tracklab.sources import ingest
-
     return ingest.read_features(read_table(spark, tables_dir, "feature_batches"))
 
 
 def run_rejected_items(spark, tables_dir):
     """Dropped landed items, written as a quarantine table and read back."""
-    from tracklab.sources import ingest
-
     out = scratch_dir(spark, "rejected-items")
     ingest.rejected_items(read_table(spark, tables_dir, "landed_pages")).write.parquet(out)
     return spark.read.parquet(out)
@@ -431,28 +410,20 @@ def run_rejected_items(spark, tables_dir):
 
 def run_extract_raw(spark, tables_dir):
     """Typed entries from raw JSON; rows that are not entries are written to a quarantine."""
-    from tracklab.sources import ingest
-
     good, _ = ingest.extract_raw_to(read_table(spark, tables_dir, "raw_items"), scratch_dir(spark, "raw-extracted"))
     return good
 
 
 def run_explode_artists(spark, tables_dir):
-    from tracklab.sources import ingest
-
     return ingest.explode_artists(read_table(spark, tables_dir, "landed_pages"))
 
 
 def run_json_key_profile(spark, tables_dir):
-    from tracklab.sources import ingest
-
     return ingest.json_key_profile(read_table(spark, tables_dir, "raw_items"))
 
 
 def run_land_raw(spark, tables_dir):
     """Every landed item as JSON, appended to a raw items table and read back."""
-    from tracklab.sources import ingest
-
     out = scratch_dir(spark, "raw-items")
     ingest.append_raw(ingest.land_raw(read_table(spark, tables_dir, "landed_pages")), out)
     return spark.read.parquet(out).select("playlist_source", "position", "raw_json")
@@ -460,8 +431,6 @@ def run_land_raw(spark, tables_dir):
 
 def run_ingest_playlists(spark, tables_dir):
     """Full refresh of an entries table from the source list and landed pages."""
-    from tracklab.sources import ingest
-
     out = scratch_dir(spark, "entries")
     res = ingest.ingest_playlists(
         read_table(spark, tables_dir, "source_lines"), read_table(spark, tables_dir, "landed_pages"), table=out
@@ -471,8 +440,6 @@ def run_ingest_playlists(spark, tables_dir):
 
 def run_csv_export(spark, tables_dir):
     """Deduplicated tracks written as CSV with a header and read back."""
-    from tracklab.sources import export
-
     out = scratch_dir(spark, "tracks-csv")
     export.write_csv(dedup.dedup_tracks(_entries(spark, tables_dir)), out)
     return export.read_csv(spark, out)
@@ -480,9 +447,6 @@ def run_csv_export(spark, tables_dir):
 
 def run_export_reports(spark, tables_dir):
     """Weights, deduplicated tracks, the source comparison and a nested summary as JSON folders."""
-    from tracklab.plans.reports import dry_run_report
-    from tracklab.sources import export
-
     entries = _entries(spark, tables_dir)
     summary = export.nested_summary(
         spark,
@@ -506,8 +470,6 @@ def run_export_reports(spark, tables_dir):
 
 def run_upsert_features(spark, tables_dir):
     """Fold all landed responses into the stored features, as a new table version."""
-    from tracklab.sources import store
-
     root = scratch_dir(spark, "features")
     store.upsert_to_new_version(root, read_table(spark, tables_dir, "feature_batches"), stored=_features(spark, tables_dir))
     return store.public_columns(store.read_version(spark, root))
@@ -515,8 +477,6 @@ def run_upsert_features(spark, tables_dir):
 
 def run_ad_hoc_sql(spark, tables_dir, query: str | None = None):
     """User SQL over the entries and features tables; by default, entries and mean energy per list."""
-    from tracklab.sources.catalog import LIST_ENERGY_SQL, sql
-
     tables = {"playlist_entries": _entries(spark, tables_dir), "track_features": _features(spark, tables_dir)}
     return sql(spark, query or LIST_ENERGY_SQL, tables)
 
@@ -526,8 +486,6 @@ def run_ad_hoc_sql(spark, tables_dir, query: str | None = None):
 
 def run_incremental_ingest(spark, tables_dir):
     """Restartable ingest of landed pages, drained with an available-now trigger."""
-    from tracklab.streaming.ingest import incremental_ingest, read_ingested
-
     out = scratch_dir(spark, "incremental-ingest")
     incremental_ingest(spark, tables_dir, f"{out}/entries", f"{out}/checkpoint", fmt="parquet", file_glob="landed_pages*.parquet")
     return read_ingested(spark, f"{out}/entries").drop("fetched_at")
@@ -535,8 +493,6 @@ def run_incremental_ingest(spark, tables_dir):
 
 def run_incremental_features(spark, tables_dir):
     """Restartable folding of landed feature responses into the keyed features table."""
-    from tracklab.streaming.features import current_features, incremental_features
-
     out = scratch_dir(spark, "incremental-features")
     incremental_features(
         spark, _features(spark, tables_dir), tables_dir, f"{out}/table", f"{out}/checkpoint", file_glob="feature_batches*.parquet"
@@ -545,8 +501,6 @@ def run_incremental_features(spark, tables_dir):
 
 
 def run_streaming_source_summary(spark, tables_dir):
-    from tracklab.streaming import summaries
-
     out = scratch_dir(spark, "stream-summary")
     stream = summaries.entry_stream(spark, tables_dir, file_glob="playlist_entries*.parquet")
     summaries.streaming_source_summary(spark, stream, f"{out}/state", f"{out}/checkpoint")
@@ -554,8 +508,6 @@ def run_streaming_source_summary(spark, tables_dir):
 
 
 def run_streaming_duplication_timeline(spark, tables_dir):
-    from tracklab.streaming import summaries
-
     out = scratch_dir(spark, "stream-timeline")
     stream = summaries.entry_stream(spark, tables_dir, file_glob="playlist_entries*.parquet")
     summaries.streaming_duplication_timeline(spark, stream, f"{out}/state", f"{out}/checkpoint")
@@ -574,8 +526,6 @@ def run_artist_reach(spark, tables_dir):
 
 
 def run_snapshot_progress(spark, tables_dir):
-    from tracklab.sources import ingest
-
     return ingest.snapshot_progress(read_table(spark, tables_dir, "fetch_snapshots"), read_table(spark, tables_dir, "landed_pages"))
 
 

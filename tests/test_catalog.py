@@ -75,3 +75,11 @@ def test_lookup_by_list_and_by_frame(spark):
     assert lookup_tracks(e, ["t1", "t4", "zz"]).count() == 6
     assert lookup_tracks(e, spark.createDataFrame([("t1",), ("t1",), ("t4",)], "id string")).count() == 6
     assert lookup_tracks(e, []).count() == 0
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_out):
+    from tracklab.__main__ import job_names, main
+
+    assert "source_summary" in job_names() and "merge_library" in job_names()
+    assert main(["source_summary", sf0001, f"{tmp_out}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_out}/out").filter("playlist_source = 'TOTAL'").count() == 1

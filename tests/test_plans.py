@@ -35,12 +35,13 @@ def test_lookup_pushes_filter_to_scan(spark, sf0001):
     assert "PushedFilters: [In(id" in text or "PushedFilters: [IsNotNull(id), In(id" in text
 
 
-def test_survivor_window_is_limited_before_the_shuffle(spark, sf0001):
+def test_survivor_is_reduced_before_the_shuffle(spark, sf0001):
     from tracklab.operators.dedup import survivors
     from tracklab.sources.catalog import read_table
 
     text = plan_text(survivors(read_table(spark, sf0001, "playlist_entries")))
-    assert "WindowGroupLimit" in text
+    shuffle = text.index("Exchange hashpartitioning(id")
+    assert "partial_min_by" in text[shuffle:]
 
 
 def test_projection_is_pruned(spark, sf0001):

@@ -81,6 +81,56 @@ def test_weights_sum_to_entries_and_dedup_is_partition_independent(spark, seed):
     assert classes["only_a"] + classes["only_b"] + classes["in_both"] == distinct
 
 
+# Add times around daylight-saving changes in America/New_York, one with microseconds.
+CLOCK_CHANGE_TIMES = [
+    dt.datetime(2020, 3, 8, 2, 30),
+    dt.datetime(2020, 3, 8, 3, 10),
+    dt.datetime(2020, 11, 1, 1, 30, 0, 5),
+    dt.datetime(2020, 11, 1, 1, 30),
+    dt.datetime(1960, 1, 1),
+    None,
+]
+
+
+def _brute_survivors(rows):
+    """The first row of each id under SURVIVOR_KEYS, by sorting in Python."""
+    idx = {f.name: i for i, f in enumerate(TRACKS.fields)}
+    epoch = dt.datetime(1970, 1, 1)
+
+    def key(r):
+        out = []
+        for c, d in dedup.SURVIVOR_KEYS:
+            v = r[idx[c]]
+            if d == "desc":
+                out.append((v is None, -(v - epoch) if v is not None else dt.timedelta(0)))
+            else:
+                out.append(_key(v))
+        return out
+
+    best = {}
+    for r in rows:
+        if r[0] not in best or key(r) < key(best[r[0]]):
+            best[r[0]] = r
+    return best
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(seed=st.integers(0, 10_000))
+def test_survivors_match_brute_force_in_any_session_time_zone(spark, seed):
+    rnd = random.Random(seed)
+    _, base = random_entries(spark, seed, 200)
+    # One name and artist, so the add time decides between the entries of an id.
+    rows = [r[:1] + ("a", "a") + r[3:11] + (rnd.choice(CLOCK_CHANGE_TIMES),) + r[12:] for r in base]
+    df = spark.createDataFrame(rows, TRACKS)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = {r["id"]: tuple(r) for r in dedup.survivors(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == _brute_survivors(rows)
+
+
 def _union_find(edges):
     parent = {}
 

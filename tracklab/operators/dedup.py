@@ -8,8 +8,9 @@ separate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracklab.functions import asc_last, desc_last, percent
 from tracklab.plans.positions import with_position
@@ -63,15 +64,40 @@ DEDUP_COLUMNS = [
 ]
 
 
+def _ascending_parts(c: str, direction: str, dtype: T.DataType) -> list:
+    """Struct fields that order a column as SURVIVOR_KEYS asks, smallest first, NULLs last.
+
+    A descending timestamp without time zone is ordered by its negated local
+    date and time fields, so the order never depends on the session time zone.
+    """
+    col = F.col(c)
+    if direction == "asc":
+        return [col.isNull(), col]
+    if isinstance(dtype, T.TimestampNTZType):
+        fields = [F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")), F.hour(col), F.minute(col), F.date_part(F.lit("SECOND"), col)]
+        return [col.isNull(), *[-f for f in fields]]
+    if isinstance(dtype, T.TimestampType):
+        return [col.isNull(), -F.unix_micros(col)]
+    if isinstance(dtype, T.NumericType):
+        return [col.isNull(), -col]
+    raise TypeError(f"no descending survivor key for {c} of type {dtype.simpleString()}")
+
+
 def survivors(entries: DataFrame, key: str = "id") -> DataFrame:
     """One entry per track id, chosen by SURVIVOR_KEYS.
 
-    Planned as a per-key top-1 window; Spark applies the limit on both sides
-    of the shuffle, so a heavily repeated id sends at most one row per map
-    task across the network.
+    Planned as a per-key aggregate: the entry with the smallest ordering
+    struct wins (``min_by``), and the aggregate is partial before the
+    shuffle, so a heavily repeated id sends at most one row per map task
+    across the network. The ordering covers every column, so ties are whole
+    duplicate rows and the survivor is deterministic.
     """
-    w = Window.partitionBy(key).orderBy(*survivor_order())
-    return entries.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    types = {f.name: f.dataType for f in entries.schema.fields}
+    parts = [p for c, d in SURVIVOR_KEYS for p in _ascending_parts(c, d, types[c])]
+    order = F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
+    rest = [c for c in entries.columns if c != key]
+    best = entries.groupBy(key).agg(F.min_by(F.struct(*rest), order).alias("_s"))
+    return best.select(*[F.col(key) if c == key else F.col("_s")[c].alias(c) for c in entries.columns])
 
 
 def dedup_tracks(entries: DataFrame) -> DataFrame:

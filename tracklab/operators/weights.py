@@ -273,6 +273,8 @@ def weight_outliers(entries: DataFrame, source: str | None = None) -> DataFrame:
     thresholds = counts.select("weight", q.alias("q")).select(
         "weight", (F.col("q")[1] + 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("threshold")
     ).filter(F.col("weight") > F.col("threshold"))
+    # One row per distinct weight value: k distinct weights need at least k(k+1)/2 entries,
+    # so this side has at most sqrt(2 * entries) rows (about 1.4 million for 10^12 entries).
     return w.join(F.broadcast(thresholds), "weight").select("id", F.col("weight").cast("long").alias("weight"), "threshold")
 
 

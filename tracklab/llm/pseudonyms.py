@@ -12,6 +12,8 @@ permuted, and the parts are put together again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +28,18 @@ PATTERNS = {
     "phone": r"\+\d(?:[ ().-]{0,2}\d){7,14}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
     "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])",
 }
-ANY_VALUE = "|".join(PATTERNS.values())
+#: None starts inside a word, which is looked at first since it rules out most places.
+ANY_VALUE = f"(?<![0-9A-Za-z])(?:{'|'.join(PATTERNS.values())})"
 #: Days from 1901-01-01 to 2099-12-31 are 108 times 673.
 FIRST_DAY, DATE_SIDES = "1901-01-01", (108, 673)
 DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "MM/dd/yyyy"}
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once however often use refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _keystream(key: str, kind: str, turn: Column, other: Column) -> Column:
     return F.sha2(F.concat_ws(":", F.lit(key), F.lit(kind), turn.cast("string"), other.cast("string")), 512)
 
@@ -57,6 +65,9 @@ def permute_signs(value: Column, key: str, kind: str, letters: int = 26) -> Colu
     """Permute digits among digits and lower-case letters among the first `letters`; other signs stay."""
 
     def shifted(half: Column, stream: Column) -> Column:
+        return _with(stream, lambda known: signs(half, known))
+
+    def signs(half: Column, stream: Column) -> Column:
         def sign(c: Column, i: Column) -> Column:
             by = _number(F.substr(stream, (i % 32) * 4 + 1, F.lit(4)))
             code = F.ascii(c)
@@ -91,13 +102,14 @@ def check_digit(payload: Column) -> Column:
 def _fill(shape: Column, signs: Column) -> Column:
     """Put signs, in turn, where shape has ASCII letters and digits, in the case of shape."""
 
-    def step(state: Column, c: Column) -> Column:
-        new = F.substr(signs, state["at"], F.lit(1))
+    def step(state: Column, c: Column, known: Column) -> Column:
+        new = F.substr(known, state["at"], F.lit(1))
         put = F.when(c.rlike("^[A-Z]$"), F.upper(new)).otherwise(new)
         taken = c.rlike("^[0-9A-Za-z]$")
         return F.struct(F.concat(state["out"], F.when(taken, put).otherwise(c)).alias("out"), (state["at"] + taken.cast("int")).alias("at"))
 
-    return F.aggregate(F.split(shape, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("at")), step, lambda s: s["out"])
+    start = F.struct(F.lit("").alias("out"), F.lit(1).alias("at"))
+    return _with(signs, lambda known: F.aggregate(F.split(shape, ""), start, lambda s, c: step(s, c, known), lambda s: s["out"]))
 
 
 def _plain(value: Column) -> Column:
@@ -125,8 +137,11 @@ def _date(v: Column, key: str) -> Column:
 def _ip(v: Column, key: str) -> Column:
     parts = F.transform(F.split(v, r"\."), lambda p: p.cast("long"))
     value = F.aggregate(parts, F.lit(0).cast("long"), lambda s, p: s * 256 + p)
-    octets = F.transform(F.array(*map(F.lit, (1 << 24, 1 << 16, 1 << 8, 1))), lambda by: by)
-    new = F.transform(F.array(permute_number(value, (1 << 16, 1 << 16), key, "ip")), lambda n: F.array_join(F.transform(octets, lambda by: (F.floor(n / by) % 256).cast("string")), "."))[0]
+    octets = F.array(*map(F.lit, (1 << 24, 1 << 16, 1 << 8, 1)))
+    new = _with(
+        permute_number(value, (1 << 16, 1 << 16), key, "ip"),
+        lambda n: F.array_join(F.transform(octets, lambda by: (F.floor(n / by) % 256).cast("string")), "."),
+    )
     return F.when(F.forall(parts, lambda p: p < 256), new)
 
 
@@ -134,8 +149,11 @@ def _ssn(v: Column, key: str) -> Column:
     area, group, serial = (F.substring(v, *at).cast("long") for at in ((1, 3), (5, 2), (8, 4)))
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
     value = ((area - 1 - (area > 666).cast("long")) * 99 + group - 1) * 9999 + serial - 1
-    new = F.transform(F.array(permute_number(value, (898, 99 * 9999), key, "ssn")), lambda n: F.format_string(
-        "%03d-%02d-%04d", F.floor(n / (99 * 9999)) + 1 + (F.floor(n / (99 * 9999)) >= 665).cast("long"), F.floor(n / 9999) % 99 + 1, n % 9999 + 1))[0]
+    first = lambda n: F.floor(n / (99 * 9999))
+    new = _with(
+        permute_number(value, (898, 99 * 9999), key, "ssn"),
+        lambda n: F.format_string("%03d-%02d-%04d", first(n) + 1 + (first(n) >= 665).cast("long"), F.floor(n / 9999) % 99 + 1, n % 9999 + 1),
+    )
     return F.when(valid, new)
 
 
@@ -149,7 +167,7 @@ def _phone(v: Column, key: str) -> Column:
 def _card(v: Column, key: str) -> Column:
     digits = _plain(v)
     payload = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    new = F.transform(F.array(permute_signs(payload, key, "card")), lambda p: F.concat(p, check_digit(p)))[0]
+    new = _with(permute_signs(payload, key, "card"), lambda p: F.concat(p, check_digit(p)))
     return F.when(check_digit(payload) == F.substring(digits, -1, 1), _fill(v, new))
 
 
@@ -173,4 +191,4 @@ def pseudonymize(documents: DataFrame, key: str, text_col: str = "text") -> Data
     text = F.col(text_col)
     values = F.transform(F.regexp_extract_all(text, F.lit(ANY_VALUE), F.lit(0)), lambda v: pseudonym(v, key))
     parts = F.zip_with(F.split(text, ANY_VALUE, -1), values, lambda part, value: F.concat(part, F.coalesce(value, F.lit(""))))
-    return documents.withColumn(text_col, F.when(text.rlike(ANY_VALUE), F.array_join(parts, "")).otherwise(text))
+    return documents.withColumn(text_col, F.array_join(parts, ""))

@@ -51,14 +51,15 @@ def link_revisits(pages: DataFrame) -> DataFrame:
     smallest url is. Groups are resolved on digests alone, and pages move by
     digest and id together, so a very common page spreads over many tasks.
     """
-    content = F.sha1(F.coalesce("html", F.lit("")))
-    keyed = pages.select("page_id", "url", "html", content.alias("content"))
-    ids = pages.select("page_id", content.alias("content")).distinct()
+    content = F.sha1(F.coalesce("html", F.lit(""))).alias("content")
+    # Equal for NULL ids too, so that the join and the window can use one and the same distribution.
+    place = F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("place")
+    ids = pages.select("page_id", place, content).distinct()
     first = ids.groupBy("content").agg(F.min("page_id").alias("original"))
-    originals = ids.join(first, "content").select("content", F.col("page_id").alias("id"), "original")
-    same_id = Window.partitionBy("content", "page_id").orderBy("url")
+    originals = ids.join(first, "content").select("content", "place", "original")
+    same_id = Window.partitionBy("content", "place").orderBy("url")
     is_first = F.col("original").eqNullSafe(F.col("page_id")) & (F.row_number().over(same_id) == 1)
-    joined = keyed.join(originals.withColumnRenamed("content", "c"), (F.col("content") == F.col("c")) & F.col("page_id").eqNullSafe(F.col("id")))
+    joined = pages.select("page_id", "url", "html", content, place).join(originals, ["content", "place"])
     return joined.select("page_id", "url", "html", F.when(~is_first, F.col("original")).alias("refers_to"), (~is_first).alias("revisit"))
 
 

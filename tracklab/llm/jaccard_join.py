@@ -184,8 +184,9 @@ def _regions(documents: DataFrame, frequencies: np.ndarray, parts: int) -> DataF
 def _sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """(set_id, hashes) of the wanted sets, each from one of its documents.
 
-    wanted has (set_id, doc_id). Texts are not moved: every task drops those
-    not marked in a table of fixed size, and the join drops what it let through.
+    wanted has (set_id, doc_id). No text is moved: every task drops those not
+    marked in a table of fixed size. That may let a few others through, and a
+    set twice, which the joins that follow drop.
     """
     bits = 1 << 23
     marks = np.zeros(bits, bool)
@@ -195,31 +196,29 @@ def _sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column(2).to_numpy()
+            place = batch.column(1).to_numpy()
             chosen = pa.array(np.flatnonzero(packed.value[place >> 3] >> (7 - (place & 7)) & 1))
             batch = batch.take(chosen)
             for at in range(0, len(batch), 500):
                 some = batch.slice(at, 500)
-                sets = [shingles(t) for t in text_bytes(some.column(1))]
+                sets = [shingles(t) for t in text_bytes(some.column(0))]
                 yield pa.record_batch(
-                    [some.column(0), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                    names=["doc_id", "set_id", "hashes"],
+                    [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    names=["set_id", "hashes"],
                 )
 
-    rows = documents.select("doc_id", "text", F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(bits)).alias("p"))
-    found = rows.mapInArrow(run, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, set_id long, hashes array<long>")
-    return found.join(wanted, ["doc_id", "set_id"], "left_semi").drop("doc_id").dropDuplicates(["set_id"])
+    rows = documents.select("text", F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(bits)).alias("p"))
+    return rows.mapInArrow(run, "set_id long, hashes array<long>")
 
 
 def _similarities(pairs: DataFrame, documents: DataFrame, owners: DataFrame) -> DataFrame:
     """Add shared (size of the intersection) and outside (what b lacks of a) to distinct pairs (a, b, size_a, size_b) of set keys."""
-    ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    sets = materialise(_sets_of(documents, ends.join(owners, "set_id")))
-    first = sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("hashes_a"))
-    second = sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("hashes_b"))
-    both = pairs.join(first, "a").join(second, "b")
+    for end in ("a", "b"):
+        ends = pairs.select(F.col(end).alias("set_id")).distinct().join(owners, "set_id")
+        sets = _sets_of(documents, ends).toDF(end, f"hashes_{end}")
+        measured = (pairs if end == "a" else measured).join(sets, end)
     outside = F.array_except("hashes_a", "hashes_b")
-    return both.select("a", "b", "size_a", "size_b", (F.col("size_a") - F.size(outside)).alias("shared"), outside.alias("outside"))
+    return measured.select("a", "b", "size_a", "size_b", (F.col("size_a") - F.size(outside)).alias("shared"), outside.alias("outside"))
 
 
 def _may_link(a: str, b: str):
@@ -273,7 +272,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
     # What pivots have not connected: the members of regions, and around pivots, that are in different components.
     component = joined.withColumnRenamed("node", "a")
-    near = materialise(measured.join(component, "a", "left").withColumn("component", F.coalesce("component", "a")))
+    near = measured.join(component, "a", "left").withColumn("component", F.coalesce("component", "a"))
     in_region = (
         members.filter("members > 2 and a != b").join(near.select("a", "b", "shared", "component"), ["a", "b"], "left")
         .join(component.withColumnRenamed("component", "own"), "a", "left").withColumn("component", F.coalesce("component", "own", "a"))

@@ -182,7 +182,7 @@ def _regions(documents: DataFrame, frequencies: np.ndarray, parts: int) -> DataF
 
 
 def _sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, hashes) of the wanted sets, each from one of its documents.
+    """(set_id, hashes) of the wanted sets, each from one of its documents. Hashes are cut to 32 bits, to halve what the joins move.
 
     wanted has (set_id, doc_id). No text is moved: every task drops those not
     marked in a table of fixed size. That may let a few others through, and a
@@ -203,12 +203,12 @@ def _sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                 some = batch.slice(at, 500)
                 sets = [shingles(t) for t in text_bytes(some.column(0))]
                 yield pa.record_batch(
-                    [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32()))],
                     names=["set_id", "hashes"],
                 )
 
     rows = documents.select("text", F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(bits)).alias("p"))
-    return rows.mapInArrow(run, "set_id long, hashes array<long>")
+    return rows.mapInArrow(run, "set_id long, hashes array<int>")
 
 
 def _similarities(pairs: DataFrame, documents: DataFrame, owners: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tracklab.operators import clusters, dedup, overlap, weights
+from tracklab.operators.components import connected_components
 from tracklab.plans import positions
 from tracklab.schemas import FEATURE_BATCH, TRACKS
 from tracklab.sources import store
@@ -216,5 +217,7 @@ def test_long_chain_converges_in_few_rounds(spark):
     # Made-up chain of 64 ids linked one after another by shared ISRCs, listed in reverse.
     rows = [(f"t{i:03d}", f"I{i}") for i in range(64)] + [(f"t{i:03d}", f"I{i + 1}") for i in range(63)]
     edges = spark.createDataFrame(rows, "id string, isrc string")
-    labels = {r["id"]: r["label"] for r in c.connected_labels(edges, max_rounds=12).collect()}
+    labels = {r["id"]: r["label"] for r in c.connected_labels(edges).collect()}
+    links = spark.createDataFrame([(f"t{i:03d}", f"t{i + 1:03d}") for i in reversed(range(63))], "a string, b string")
+    assert connected_components(links, "a", "b")[1] <= 12
     assert set(labels.values()) == {"t000"} and len(labels) == 64

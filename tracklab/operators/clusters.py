@@ -1,13 +1,9 @@
 """Recording clusters: track ids linked transitively through shared ISRCs.
 
-A report only; the merge never joins ids on ISRC. Connected components of
-the bipartite id-ISRC graph are found by min-label propagation with pointer
-jumping: each round gives every ISRC the smallest label of its ids, every id
-the smallest label of its ISRCs, and then every id the label of its label,
-until no label changes. Jumping halves chains, so a long chain of shared
-ISRCs takes logarithmically many rounds rather than one per link. Every
-round is a few aggregations and joins, which Spark combines map-side, and
-the labels are checkpointed each round so the plan does not grow.
+A report only; the merge never joins ids on ISRC. Every id is linked to the
+smallest id of each of its ISRCs, and the connected components of these links
+are the clusters, found in a number of rounds that grows with the logarithm
+of the longest chain.
 
 Most ids have one ISRC that no other id shares; those form a component of
 their own and skip the rounds.
@@ -18,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklab.operators.components import connected_components
 from tracklab.sources import fs
 
 
@@ -26,38 +23,14 @@ def isrc_edges(entries: DataFrame) -> DataFrame:
     return entries.filter(F.col("isrc").isNotNull()).select("id", "isrc").distinct()
 
 
-def _pull(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """One round: each id takes the smallest label among the ids sharing one of its ISRCs."""
-    isrc_label = edges.join(labels, "id").groupBy("isrc").agg(F.min("label").alias("l"))
-    return edges.join(isrc_label, "isrc").groupBy("id").agg(F.min("l").alias("l"))
-
-
-def connected_labels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """(id, label) where label is the smallest id of the id's component.
-
-    The first labels are already one round in (the smallest id of each
-    ISRC); each further round records whether a label dropped, so the
-    check reads the checkpointed round instead of joining two rounds.
-    """
-    spark = edges.sparkSession
-    fs.ensure_checkpoint_dir(spark)
-    first = edges.groupBy("isrc").agg(F.min("id").alias("l"))
-    labels = edges.join(first, "isrc").groupBy("id").agg(F.min("l").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        pulled = _pull(edges, labels)
-        step = labels.join(pulled, "id", "left").select(
-            "id", F.col("label").alias("old"), F.least("label", F.coalesce("l", "label")).alias("label")
-        )
-        parents = step.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        new = step.join(parents, "label", "left").select(
-            "id",
-            F.least("label", F.coalesce("grand", "label")).alias("label"),
-            (F.least("label", F.coalesce("grand", "label")) < F.col("old")).alias("dropped"),
-        ).checkpoint(eager=True)
-        labels = new.select("id", "label")
-        if new.filter(F.col("dropped")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError("label propagation did not converge")
+def connected_labels(edges: DataFrame) -> DataFrame:
+    """(id, label) where label is the smallest id of the id's component."""
+    fs.ensure_checkpoint_dir(edges.sparkSession)
+    # Written first, so that the join can split an ISRC with very many ids.
+    hubs = edges.groupBy("isrc").agg(F.min("id").alias("hub")).checkpoint(eager=True)
+    components, _ = connected_components(edges.join(hubs, "isrc"), "id", "hub")
+    ids = edges.select("id").distinct().join(components.withColumnRenamed("node", "id"), "id", "left")
+    return ids.select("id", F.coalesce("component", "id").alias("label")).checkpoint(eager=True)
 
 
 def recording_clusters(entries: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ track attributes. Each docstring names its grain. Distinct counts are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklab.functions import (
@@ -124,7 +124,7 @@ def artist_profile(entries: DataFrame, min_tracks: int = 10, k: int = 20) -> Dat
 
 ARTIST_PROFILE_SQL = """
 SELECT artist, count(DISTINCT id) AS tracks, floor(avg(popularity) * 10 + 0.5) / 10 AS avg_popularity,
-       floor(avg(duration_ms / 60000.0) * 100 + 0.5) / 100 AS avg_duration_min
+       floor(sum(duration_ms) / count(duration_ms) / 60000.0 * 100 + 0.5) / 100 AS avg_duration_min
 FROM playlist_entries GROUP BY artist HAVING count(DISTINCT id) >= 10
 ORDER BY avg_popularity DESC NULLS LAST, artist ASC NULLS LAST LIMIT 20
 """
@@ -257,6 +257,11 @@ def duration_histogram(entries: DataFrame, bins: int = 60, max_minutes: float =
     )
 
 
+def _mean_minutes() -> Column:
+    """Mean of whole milliseconds, divided once, so that a mean exactly between two roundings stays there."""
+    return F.sum("duration_ms") / F.count("duration_ms") / 60000.0
+
+
 def source_profile(entries: DataFrame) -> DataFrame:
     """Per list: counts, popularity mean and exact median, minutes, release span, explicit percent."""
     g = entries.groupBy("playlist_source").agg(
@@ -266,7 +271,7 @@ def source_profile(entries: DataFrame) -> DataFrame:
         F.count_distinct("album").alias("unique_albums"),
         round_half_up(F.avg("popularity"), 2).alias("avg_popularity"),
         F.percentile(F.col("popularity"), F.lit(0.5)).cast("double").alias("median_popularity"),
-        round_half_up(F.avg(F.col("duration_ms") / 60000.0), 2).alias("avg_duration_minutes"),
+        round_half_up(_mean_minutes(), 2).alias("avg_duration_minutes"),
         F.min("release_date").alias("oldest_release"),
         F.max("release_date").alias("newest_release"),
         F.count_if(F.col("explicit")).alias("_explicit"),
@@ -279,7 +284,7 @@ SELECT playlist_source, count(*) AS total_entries, count(DISTINCT id) AS unique_
        count(DISTINCT artist) AS unique_artists, count(DISTINCT album) AS unique_albums,
        floor(avg(popularity) * 100 + 0.5) / 100 AS avg_popularity,
        quantile_cont(popularity, 0.5) AS median_popularity,
-       floor(avg(duration_ms / 60000.0) * 100 + 0.5) / 100 AS avg_duration_minutes,
+       floor(sum(duration_ms) / count(duration_ms) / 60000.0 * 100 + 0.5) / 100 AS avg_duration_minutes,
        min(release_date) AS oldest_release, max(release_date) AS newest_release,
        floor(100.0 * count(*) FILTER (WHERE explicit) / count(*) * 100 + 0.5) / 100 AS explicit_percentage
 FROM playlist_entries GROUP BY playlist_source
@@ -313,14 +318,14 @@ def basic_stats(entries: DataFrame) -> DataFrame:
         F.count_distinct("artist").alias("total_unique_artists"),
         F.count_distinct("album").alias("total_unique_albums"),
         round_half_up(F.avg("popularity"), 2).alias("avg_popularity"),
-        round_half_up(F.avg(F.col("duration_ms") / 60000.0), 2).alias("avg_duration_min"),
+        round_half_up(_mean_minutes(), 2).alias("avg_duration_min"),
     )
 
 
 BASIC_STATS_SQL = """
 SELECT count(DISTINCT id) AS total_unique_tracks, count(DISTINCT artist) AS total_unique_artists,
        count(DISTINCT album) AS total_unique_albums, floor(avg(popularity) * 100 + 0.5) / 100 AS avg_popularity,
-       floor(avg(duration_ms / 60000.0) * 100 + 0.5) / 100 AS avg_duration_min
+       floor(sum(duration_ms) / count(duration_ms) / 60000.0 * 100 + 0.5) / 100 AS avg_duration_min
 FROM playlist_entries
 """
 
@@ -338,7 +343,7 @@ def decade_distribution(entries: DataFrame) -> DataFrame:
             F.count_distinct("id").alias("unique_tracks"),
             F.count(F.lit(1)).alias("total_occurrences"),
             round_half_up(F.avg("popularity"), 2).alias("avg_popularity"),
-            round_half_up(F.avg(F.col("duration_ms") / 60000.0), 2).alias("avg_duration_min"),
+            round_half_up(_mean_minutes(), 2).alias("avg_duration_min"),
         )
     )
 
@@ -346,7 +351,7 @@ def decade_distribution(entries: DataFrame) -> DataFrame:
 DECADE_DISTRIBUTION_SQL = f"""
 SELECT CAST(floor(({_YEAR_SQL}) / 10) * 10 AS INTEGER) AS decade, count(DISTINCT id) AS unique_tracks,
        count(*) AS total_occurrences, floor(avg(popularity) * 100 + 0.5) / 100 AS avg_popularity,
-       floor(avg(duration_ms / 60000.0) * 100 + 0.5) / 100 AS avg_duration_min
+       floor(sum(duration_ms) / count(duration_ms) / 60000.0 * 100 + 0.5) / 100 AS avg_duration_min
 FROM playlist_entries WHERE ({_YEAR_SQL}) IS NOT NULL GROUP BY 1
 """
 

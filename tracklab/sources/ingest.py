@@ -231,7 +231,14 @@ def features_from_snapshot(snapshot: DataFrame) -> DataFrame:
 
 
 def _variant(raw: Column) -> Column:
-    return F.try_parse_json(trim_space(raw))
+    """The JSON value that raw consists of; NULL if anything else stands beside it.
+
+    The reader stops after the first value, so the text must also parse as the
+    only element of a list and as the only member of an object.
+    """
+    text = trim_space(raw)
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone, F.try_parse_json(text))
 
 
 def _vget(v: Column, path: str, t: str) -> Column:

@@ -329,8 +329,8 @@ def duplicate_rows(entries: DataFrame) -> DataFrame:
     """Every entry of an id that occurs at least twice, with the id's count.
 
     Counted by an aggregate and joined back (not a window over the id), so a
-    heavily repeated id is combined map-side and its rows are split by the
-    adaptive skew-join handling instead of landing in one task.
+    heavily repeated id is combined map-side. Its entries still meet its count
+    in one task.
     """
     counts = entries.groupBy("id").agg(F.count(F.lit(1)).alias("duplicate_count")).filter(F.col("duplicate_count") >= 2)
     return entries.join(counts, "id").select(

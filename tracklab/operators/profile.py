@@ -433,8 +433,7 @@ def genre_distribution(entries: DataFrame, artists: DataFrame) -> DataFrame:
     """Distinct tracks and entries per normalised genre, through each entry's artist.
 
     Entries are reduced to (artist_id, id) counts before the join, so the
-    join sees one row per track of an artist; a dominant artist is split by
-    the adaptive skew-join handling.
+    join sees one row per track of an artist, those of one artist in one task.
     """
     genres = (
         latest_artists(artists)

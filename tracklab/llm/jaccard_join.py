@@ -253,6 +253,9 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     component holds all that links reach, and is named by its smallest doc_id.
     A document without words, or with a NULL text, has no shingles and no
     links. Rows that repeat are returned each. Other columns are ignored.
+
+    Sets are compared by 32-bit hashes, so that a pair just at the threshold
+    can, very rarely, be judged wrongly.
     """
     signatures = materialise(_signatures(documents))
     per_document = signatures.filter("place is null").drop("place")

@@ -181,44 +181,61 @@ def _regions(documents: DataFrame, frequencies: np.ndarray, parts: int) -> DataF
     return dealt.groupBy("part").applyInArrow(shared, "shingle long, set_id long, size int").distinct()
 
 
-def _sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, hashes) of the wanted sets, each from one of its documents. Hashes are cut to 32 bits, to halve what the joins move.
+def _owner(doc_id: Column) -> Column:
+    """A document's id as a number, so that NULL can be joined too."""
+    return F.xxhash64(doc_id.cast("string"))
 
-    wanted has (set_id, doc_id). No text is moved: every task drops those not
-    marked in a table of fixed size. That may let a few others through, and a
-    set twice, which the joins that follow drop.
+
+def _sets_of(documents: DataFrame, wanted: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    """(set_id, owner, hashes) of the wanted sets, rare shingles first. Hashes are cut to 32 bits, to halve what the joins move.
+
+    wanted has (set_id, owner). No text is moved: every task drops those not
+    marked in a table of fixed size. That may let a few others through, which
+    the joins on set_id and owner drop.
     """
     bits = 1 << 23
     marks = np.zeros(bits, bool)
-    places = wanted.select(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(bits)).alias("p")).distinct()
+    places = wanted.select(F.pmod("owner", F.lit(bits)).alias("p")).distinct()
     marks[places.toPandas()["p"].to_numpy(np.int64)] = True
-    packed = documents.sparkSession.sparkContext.broadcast(np.packbits(marks))
+    known = documents.sparkSession.sparkContext.broadcast((np.packbits(marks), frequencies))
+
+    def ordered(own: np.ndarray) -> np.ndarray:
+        level = known.value[1][own >> np.uint64(64 - TABLE_BITS)]
+        return (own[np.argsort(level, kind="stable")] >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column(1).to_numpy()
-            chosen = pa.array(np.flatnonzero(packed.value[place >> 3] >> (7 - (place & 7)) & 1))
+            place = batch.column(1).to_numpy() % bits
+            chosen = pa.array(np.flatnonzero(known.value[0][place >> 3] >> (7 - (place & 7)) & 1))
             batch = batch.take(chosen)
             for at in range(0, len(batch), 500):
                 some = batch.slice(at, 500)
                 sets = [shingles(t) for t in text_bytes(some.column(0))]
                 yield pa.record_batch(
-                    [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32()))],
-                    names=["set_id", "hashes"],
+                    [pa.array([_set_id(s) for s in sets], pa.int64()), some.column(1), pa.array(map(ordered, sets), pa.list_(pa.int32()))],
+                    names=["set_id", "owner", "hashes"],
                 )
 
-    rows = documents.select("text", F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(bits)).alias("p"))
-    return rows.mapInArrow(run, "set_id long, hashes array<int>")
+    return documents.select("text", _owner(F.col("doc_id")).alias("owner")).mapInArrow(run, "set_id long, owner long, hashes array<int>")
 
 
-def _similarities(pairs: DataFrame, documents: DataFrame, owners: DataFrame) -> DataFrame:
-    """Add shared (size of the intersection) and outside (what b lacks of a) to distinct pairs (a, b, size_a, size_b) of set keys."""
+def _similarities(pairs: DataFrame, documents: DataFrame, owners: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    """Add shared (size of the intersection) and outside to distinct pairs (a, b, size_a, size_b) of set keys.
+
+    outside holds the rarest shingles of a that b lacks: as many as it takes
+    for a to meet, in one of them, every set that it links to by more than
+    what both share with b.
+    """
+    chosen = owners.select("set_id", _owner(F.col("doc_id")).alias("owner"))
+    ends = materialise(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(chosen, "set_id"))
+    sets = _sets_of(documents, ends, frequencies)
+    measured = pairs
     for end in ("a", "b"):
-        ends = pairs.select(F.col(end).alias("set_id")).distinct().join(owners, "set_id")
-        sets = _sets_of(documents, ends).toDF(end, f"hashes_{end}")
-        measured = (pairs if end == "a" else measured).join(sets, end)
-    outside = F.array_except("hashes_a", "hashes_b")
-    return measured.select("a", "b", "size_a", "size_b", (F.col("size_a") - F.size(outside)).alias("shared"), outside.alias("outside"))
+        owned = measured.join(ends.toDF(end, "owner"), end)
+        measured = owned.join(sets.toDF(end, "owner", f"hashes_{end}"), [end, "owner"]).drop("owner")
+    lacking = measured.withColumn("outside", F.array_except("hashes_a", "hashes_b"))
+    most = F.col("size_a") - F.ceil(F.col("size_a") * LINKED / 100).cast("int") + 1
+    return lacking.select("a", "b", "size_a", "size_b", (F.col("size_a") - F.size("outside")).alias("shared"), F.slice("outside", F.lit(1), most).alias("outside"))
 
 
 def _may_link(a: str, b: str):
@@ -261,7 +278,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     per_document = signatures.filter("place is null").drop("place")
     totals = per_document.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     parts = max(1, -(-totals // 4 // PART_SHINGLES)) * 2
-    regions = materialise(_regions(documents, _frequencies(signatures), parts))
+    frequencies = _frequencies(signatures)
+    regions = materialise(_regions(documents, frequencies, parts))
     regions = regions.join(regions.groupBy("set_id").agg(F.count(F.lit(1)).alias("shared")), "set_id")
     owners = per_document.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
@@ -269,7 +287,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     pivots = materialise(regions.groupBy("shingle").agg(F.max(F.struct("shared", "set_id", "size")).alias("pivot"), F.count(F.lit(1)).alias("members")).filter("members > 1"))
     members = regions.join(pivots, "shingle").select("shingle", "members", F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("pivot.set_id").alias("b"), F.col("pivot.size").alias("size_b"))
     to_pivot = members.filter("a != b").filter(_may_link("size_a", "size_b")).select("a", "b", "size_a", "size_b").distinct()
-    measured = materialise(_similarities(materialise(to_pivot), documents, owners))
+    measured = materialise(_similarities(materialise(to_pivot), documents, owners, frequencies))
     links = _links(measured)
     joined, _ = connected_components(links, "a", "b")
 
@@ -280,14 +298,16 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         members.filter("members > 2 and a != b").join(near.select("a", "b", "shared", "component"), ["a", "b"], "left")
         .join(component.withColumnRenamed("component", "own"), "a", "left").withColumn("component", F.coalesce("component", "own", "a"))
     )
+    mixed = near.groupBy("b").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most").select("b")
+    beyond = near.join(mixed, "b", "left_semi").withColumn("shingle", F.explode("outside"))
     needed = (F.col("size_x") + F.col("size_y")) * LINKED / (100 + LINKED)
     unmeasured = F.col("shared_x").isNull() | F.col("shared_y").isNull()
     pairs = materialise(
         _across(in_region, ["shingle", "b", "size_b"], unmeasured | (needed <= F.least("shared_x", "shared_y")))
-        .union(_across(near.withColumn("shingle", F.explode("outside")), ["b", "shingle", "size_b"], F.lit(True))).distinct()
+        .union(_across(beyond, ["b", "shingle", "size_b"], F.lit(True))).distinct()
     )
     if not pairs.isEmpty():
-        links = links.union(_links(materialise(_similarities(pairs, documents, owners))))
+        links = links.union(_links(materialise(_similarities(pairs, documents, owners, frequencies))))
         joined, _ = connected_components(links, "a", "b")
 
     named = owners.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

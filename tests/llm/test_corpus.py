@@ -141,6 +141,26 @@ def test_pseudonyms_keep_format_and_link_values(spark, documents):
     assert pseudonyms.pseudonymize(documents, "key").schema == documents.schema
 
 
+def test_pseudonyms_do_not_depend_on_numbers_beside_them(spark):
+    """Card and phone numbers made up for the test, alone and with other numbers before and after."""
+    cards = ["4417744280351547", "4417 7442 8035 1547", "4417-7442-8035-1547", "3782 822463 10005", "378282246310005"]
+    phones = ["+1 (826) 555-4081", "+18265554081", "(826) 555-4081", "+33 1 23 45 67 89", "+44 (0)20 7946 0958", "+493012345678"]
+    around = [("", ""), *((f"{n} ", "") for n in ("7", "12", "123", "2024", "1999 2000")), *(("", f" {n}") for n in ("7", "12", "123", "0527", "05/27", "12 345")),
+              ("1 ", " 123"), ("", "-"), ("-", ""), ("no.", "."), ("12-", "-123"), ("", " 3rd")]
+    cases = [(v, before, after) for v in cards + phones for before, after in around if v in cards or not before.endswith("-")]
+    table = spark.createDataFrame([(i, b + v + a) for i, (v, b, a) in enumerate(cases)], "doc_id long, text string")
+    hidden = [r.text for r in pseudonyms.pseudonymize(table, "key").orderBy("doc_id").collect()]
+    alone = {v: t for (v, b, a), t in zip(cases, hidden) if not b + a}
+    assert all(t != v and re.sub(r"\d", "9", t) == re.sub(r"\d", "9", v) for v, t in alone.items())
+    assert hidden == [b + alone[v] + a for v, b, a in cases]
+    one, other = "4417744280351547", "378282246310005"
+    mixed = [f"{one} {other}", f"{one} 44177 44280 351547", f"{one} 10.0.0.1", f"{one} 1980-02-29", f"{one} 123-45-6789", f"{one} 12ab34cd56ef78ab12ab34cd56ef78ab", "0.4417744280351547", "1999 2000 2001 2002 2003"]
+    rows = [r.text for r in pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(mixed)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    assert rows[0] == f"{alone[one]} {alone[other]}" and rows[1].replace(" ", "") == 2 * alone[one]
+    assert all(r.startswith(f"{alone[one]} ") and r.split(" ")[1] != m.split(" ")[1] for r, m in zip(rows[2:6], mixed[2:6]))
+    assert rows[6:] == mixed[6:]
+
+
 def test_licence_scan_and_expressions(documents, empty):
     text = b"CC-BY x cc.by! General Public\nLicense\n// SPDX-License-Identifier: (MIT OR GPL-2.0-only WITH Classpath-exception-2.0) AND ISC the rest"
     found = licenses.scan_text(licenses.build_automaton(), text)

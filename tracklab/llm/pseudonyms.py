@@ -18,6 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 6
+#: Country codes whose national phone numbers all have the same number of digits, by that number.
+PHONE_CODES = {8: "45|47|65", 9: "27|31|33|34|41|48|61|351|380|420", 10: "1|7|30|44|52|57|90|91"}
+BETWEEN = "[ ().-]{0,2}"
+PHONE_PLANS = "|".join(rf"(?:{codes})(?:{BETWEEN}\(0\))?(?:{BETWEEN}\d){{{n}}}" for n, codes in PHONE_CODES.items())
+#: Card numbers printed in groups. None begins like a year, which tables of years do.
+GROUPED_CARD = r"(?!19|20)\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})(?!\d)"
+CARD_LAYOUT = rf"\d{{13,19}}(?!\d)|{GROUPED_CARD}"
+#: A card number in any other grouping.
+LOOSE_CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
 #: Patterns of the kinds of values, tried in this order at each place.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -25,9 +34,14 @@ PATTERNS = {
     "date": r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\d/-]|\.\d)",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
-    "phone": r"\+\d(?:[ ().-]{0,2}\d){7,14}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
-    "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])",
 }
+#: A phone number ends where the plan of its country or an unbroken number does, and only else where the digits do.
+PATTERNS["phone"] = (
+    rf"\+(?:(?:{PHONE_PLANS}|\d{{11,15}})(?!\d)|\d(?:(?:{BETWEEN}(?!{GROUPED_CARD}|{PATTERNS['date']}))\d){{7,14}}(?!\d))"
+    r"|\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+)
+#: All numbers in a row, up to a value of another kind: which of them are a card shows only by the check digit.
+PATTERNS["card"] = rf"(?<!\d)(?<!\d[.])\d(?:(?:[ -](?!{'|'.join(PATTERNS.values())}))?+\d){{12,}}+"
 #: None starts inside a word, which is looked at first since it rules out most places.
 ANY_VALUE = f"(?<![0-9A-Za-z])(?:{'|'.join(PATTERNS.values())})"
 #: Days from 1901-01-01 to 2099-12-31 are 108 times 673.
@@ -164,14 +178,41 @@ def _phone(v: Column, key: str) -> Column:
     return _fill(v, F.concat(F.substr(digits, F.lit(1), code), permute_signs(F.substr(digits, code + 1, F.length(digits)), key, "phone")))
 
 
+def _replace(text: Column, pattern: str, use: Callable[[Column], Column]) -> Column:
+    """text with every match of pattern replaced by use(match)."""
+    values = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), use)
+    parts = F.zip_with(F.split(text, pattern, -1), values, lambda part, value: F.concat(part, F.coalesce(value, F.lit(""))))
+    return F.array_join(parts, "")
+
+
 def _card(v: Column, key: str) -> Column:
+    """The pseudonym of one card number, NULL if its check digit is wrong."""
     digits = _plain(v)
     payload = F.substr(digits, F.lit(1), F.length(digits) - 1)
     new = _with(permute_signs(payload, key, "card"), lambda p: F.concat(p, check_digit(p)))
     return F.when(check_digit(payload) == F.substring(digits, -1, 1), _fill(v, new))
 
 
-KINDS = {"email": _email, "secret": _secret, "date": _date, "ip": _ip, "ssn": _ssn, "phone": _phone, "card": _card}
+def _cards(row: Column, key: str) -> Column:
+    """Replace the card numbers in a row of numbers: those in a usual layout wherever they begin, then others in what is left."""
+    numbers = F.regexp_extract_all(row, F.lit(r"\d+[ -]?"), F.lit(0))
+    layouts = F.regexp_extract_all(row, F.lit(rf"(?=({CARD_LAYOUT})?)\d+[ -]?"), F.lit(1))
+    found = F.zip_with(numbers, layouts, lambda n, v: F.struct(n.alias("number"), F.length(v).alias("length"), F.when(v != "", _card(v, key)).alias("new")))
+
+    def step(state: Column, at: Column) -> Column:
+        begins = (state["covered"] == 0) & at["new"].isNotNull()
+        covered = F.when(begins, at["length"]).otherwise(state["covered"])
+        new = F.when(begins, F.concat(F.lit("<"), at["new"], F.lit(">"))).otherwise("")
+        rest = F.substr(at["number"], covered + 1, F.length(at["number"]))
+        return F.struct(F.concat(state["out"], new, rest).alias("out"), F.greatest(covered - F.length(at["number"]), F.lit(0)).alias("covered"))
+
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("covered"))
+    marked = _with(found, lambda all_: F.when(F.exists(all_, lambda at: at["new"].isNotNull()), F.aggregate(all_, start, step, lambda s: s["out"])).otherwise(row))
+    others = lambda v: F.when(v.startswith("<"), F.regexp_replace(v, "[<>]", "")).otherwise(F.coalesce(_card(v, key), v))
+    return _with(marked, lambda text: _replace(text, f"<[^>]*>|{LOOSE_CARD}", others))
+
+
+KINDS = {"email": _email, "secret": _secret, "date": _date, "ip": _ip, "ssn": _ssn, "phone": _phone, "card": _cards}
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -188,7 +229,4 @@ def pseudonymize(documents: DataFrame, key: str, text_col: str = "text") -> Data
     A NULL text stays NULL, an empty one empty. Rows are handled one by one, so
     repeated rows stay equal, and the whole text is searched whatever its length.
     """
-    text = F.col(text_col)
-    values = F.transform(F.regexp_extract_all(text, F.lit(ANY_VALUE), F.lit(0)), lambda v: pseudonym(v, key))
-    parts = F.zip_with(F.split(text, ANY_VALUE, -1), values, lambda part, value: F.concat(part, F.coalesce(value, F.lit(""))))
-    return documents.withColumn(text_col, F.array_join(parts, ""))
+    return documents.withColumn(text_col, _replace(F.col(text_col), ANY_VALUE, lambda v: pseudonym(v, key)))

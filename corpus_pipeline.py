@@ -22,18 +22,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id. Of rows that repeat an id, one stays.
+    """Keep one document of each group of near copies, the one with the smallest id, or one without an id if none has any.
 
-    Documents without an id cannot be named by a group and all stay.
+    A document is an id with a text: other texts under the same id are documents of their own, and of rows that repeat both, one stays.
     """
-    groups = jaccard_join.similar_groups(docs).checkpoint()
-    surplus = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.groupBy("doc_id").count().filter("doc_id is not null and count > 1").select("doc_id").checkpoint()
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = jaccard_join.similar_groups(docs.select(key.alias("doc_id"), "text")).withColumnRenamed("doc_id", "document_key").checkpoint()
+    surplus = groups.filter("document_key != component_id").select("document_key").distinct()
+    kept = docs.withColumn("document_key", key).join(surplus, "document_key", "left_anti")
+    repeated = groups.groupBy("document_key").count().filter("count > 1").select("document_key").checkpoint()
     if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
+        return kept.select(docs.columns)
+    once = kept.join(repeated, "document_key", "left_semi").dropDuplicates(["document_key"])
+    return kept.join(repeated, "document_key", "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
 def hide_personal_values(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tracklab.llm import fingerprints, jaccard_join, licenses, mixing, pieces, pseudonyms, quality, topk_search, toxicity, warc
 from tracklab.llm.jobs import piece_model
 
@@ -67,6 +68,15 @@ def test_similar_groups_match_all_pairs(spark, documents, empty):
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+def test_one_of_each_group_of_copies_stays_whatever_the_ids(spark):
+    a, b, c, d, e = (prose(50 + i, 80) for i in range(5))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (4, d + " end"), (5, None), (None, a), (None, e), (None, e), (None, e + " end"), (6, b), (6, b)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    named = sorted((r.doc_id, r.text or "") for r in kept if r.doc_id is not None)
+    assert named == sorted([(1, a), (2, b), (3, c), (3, d), (5, "")])
+    assert [r.text.removesuffix(" end") for r in kept if r.doc_id is None] == [e]
+
+
 def test_search_matches_all_products(spark):
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(0, 0.1, 16).tolist()) for i in range(300)]

@@ -237,11 +237,20 @@ def test_quality_on_held_out_documents(spark, sf001, documents, empty):
 
 def test_toxicity_on_held_out_documents(spark, sf001, documents, empty):
     docs, known, truth = labelled(spark, sf001.replace("sf0.01", "sf0.1"), "toxic")
-    model = toxicity.fit_toxicity(*toxicity.labelled_texts(docs, known))
+    model = toxicity.fit_toxicity(docs, known)
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
     assert rank_quality(scores, truth) > 0.9
     assert toxicity.score_toxicity(documents, model).count() == documents.count()
-    assert toxicity.score_toxicity(empty, toxicity.fit_toxicity([], [])).count() == 0
+    assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty, known.limit(0))).count() == 0
+
+
+def test_toxicity_learns_from_the_end_of_long_texts(spark):
+    # Made-up insult, always past the first 9000 characters.
+    texts = [(i, prose(1000 + i, 1800) + (" grubblewort" if i % 2 else " thanks")) for i in range(80)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs.filter("doc_id < 60"), docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic").filter("doc_id < 60"))
+    scores = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs.filter("doc_id >= 60"), model).collect()}
+    assert b"grubblewort" in model.toxic and scores == {i: i % 2 for i in range(60, 80)}
 
 
 def test_checksum_of_ids_is_that_of_zlib(spark):

@@ -77,7 +77,7 @@ def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     documents = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").filter(~held_out)
-    model = toxicity.fit_toxicity(*toxicity.labelled_texts(documents, labels))
+    model = toxicity.fit_toxicity(documents, labels)
     return toxicity.score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -22,12 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklab.llm.batches import text_bytes
+from tracklab.llm.batches import materialise, text_bytes
 from tracklab.llm.linear import LogisticModel, fit_logistic
 
-#: Labelled documents of each class used to fit, and characters read of each of them. Scoring has no such bounds.
+#: Labelled documents of each class used to fit. Scoring has no such bound.
 FIT_DOCUMENTS = 1200
-FIT_CHARS = 8 << 10
 DICTIONARY_BYTES = 4 << 10
 #: A word is telling if this many of a thousand texts hold it, at least three, and so many times more than of the others.
 COMMON, DISTINCTIVE = 15, 8
@@ -51,29 +50,37 @@ class ToxicityModel:
     calibration: LogisticModel
 
 
-def without_copies(texts: list[bytes]) -> list[bytes]:
-    """texts but for near copies: those that share a quarter of their 16 smallest runs of three words with earlier ones."""
+def count_words(text: bytes) -> Counter:
+    return Counter(WORD.findall(text.lower()))
+
+
+def smallest_runs(text: bytes) -> list[int]:
+    """The 16 smallest hashes of runs of three words."""
+    words = text.lower().split()
+    return sorted({crc32(b" ".join(words[i : i + 3])) for i in range(max(1, len(words) - 2))})[:16]
+
+
+def without_copies(texts: list) -> list:
+    """texts, each with its smallest runs, but for near copies: those that share a quarter of their runs with earlier ones."""
     seen: set[int] = set()
     kept = []
     for text in texts:
-        words = text.split()
-        smallest = set(sorted({crc32(b" ".join(words[i : i + 3])) for i in range(max(1, len(words) - 2))})[:16])
+        smallest = set(text.runs)
         if 4 * len(smallest & seen) < max(1, len(smallest)):
             kept.append(text)
         seen |= smallest
     return kept
 
 
-def _documents_with(texts: list[bytes]) -> Counter:
-    return Counter(word for t in texts for word in set(WORD.findall(t)))
+def least_texts(texts: int) -> float:
+    """How many of so many texts must hold a word that tells them apart."""
+    return max(3, COMMON * texts / 1000)
 
 
-def train_dictionary(texts: list[bytes], others: list[bytes]) -> bytes:
-    """Dictionary content: the words far more common in texts than in others, the most telling last."""
-    here, there = _documents_with(texts), _documents_with(others)
-    ratio = len(texts) / max(1, len(others))
-    least = max(3, COMMON * len(texts) / 1000)
-    telling = {w: n / (there[w] + 1) / ratio for w, n in here.items() if n >= least}
+def train_dictionary(here: dict[bytes, int], there: dict[bytes, int], texts: int, others: int) -> bytes:
+    """Dictionary content: the words that far more of the texts hold (here) than of the others (there), the most telling last."""
+    ratio = texts / max(1, others)
+    telling = {w: n / (there[w] + 1) / ratio for w, n in here.items() if n >= least_texts(texts)}
     chosen, size = [], 0
     for word in sorted((w for w, r in telling.items() if r >= DISTINCTIVE), key=lambda w: (-telling[w], w)):
         size += len(word) + 1
@@ -115,9 +122,8 @@ class Windows:
         short, long = self.lengths(word)
         return long - short if long - short >= CLEAR else 0
 
-    def figures(self, text: bytes) -> list[float]:
-        """What the calibration sees of a lower-case text: toxic windows, their share, and the largest saving."""
-        counts = Counter(WORD.findall(text))
+    def figures(self, counts: Counter) -> list[float]:
+        """What the calibration sees of a text's words: toxic windows, their share, and the largest saving."""
         if len(self.gains) > REMEMBERED:
             self.gains.clear()
         for word in counts:
@@ -128,16 +134,72 @@ class Windows:
         return [float(np.log1p(hits)), float(hits > 0), hits / max(1, counts.total()), float(max(toxic, default=(0, 0))[0])]
 
 
-def fit_toxicity(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
-    """Train the dictionaries on every other text of each class and calibrate on the rest."""
-    toxic, ordinary = (without_copies([t.lower() for t in texts]) for texts in (toxic, ordinary))
-    special, common = train_dictionary(toxic[::2], ordinary[::2]), train_dictionary(ordinary[::2], toxic[::2])
+def labelled_words(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Words of the whole texts to fit on, of at most FIT_DOCUMENTS of each class: doc_id, toxic, runs, words, counts.
+
+    labels has doc_id and toxic. Rows without either do not count, nor do
+    documents labelled both ways. The sample follows a hash of the id.
+    """
+    sure = (
+        labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id")
+        .agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most")).filter("toxic = most").drop("most")
+    )
+    shuffled = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = sure.filter("toxic = 1").orderBy(*shuffled).limit(FIT_DOCUMENTS).union(sure.filter("toxic = 0").orderBy(*shuffled).limit(FIT_DOCUMENTS))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = text_bytes(batch.column(2))
+            words = [count_words(t) for t in texts]
+            yield pa.record_batch(
+                [
+                    batch.column(0), batch.column(1).cast(pa.int32()), pa.array([smallest_runs(t) for t in texts], pa.list_(pa.int64())),
+                    pa.array([list(w) for w in words], pa.list_(pa.binary())), pa.array([list(w.values()) for w in words], pa.list_(pa.int64())),
+                ],
+                names=["doc_id", "toxic", "runs", "words", "counts"],
+            )
+
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(measure, f"doc_id {id_type}, toxic int, runs array<long>, words array<binary>, counts array<long>")
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train the dictionaries on every other labelled text of each class and calibrate on the rest.
+
+    Texts are read whole where they are; only the words that many of them hold
+    and the figures of each text are gathered.
+    """
+    measured = materialise(labelled_words(documents, labels).withColumn("row", F.monotonically_increasing_id()))
+    texts = sorted(measured.select("doc_id", "runs", "toxic", "row").collect())
+    toxic, ordinary = (without_copies([t for t in texts if t.toxic == label]) for label in (1, 0))
+    n_toxic, n_ordinary = len(toxic[::2]), len(ordinary[::2])
+
+    def rows_of(chosen: list) -> DataFrame:
+        return measured.join(F.broadcast(documents.sparkSession.createDataFrame([(t.row,) for t in chosen], "row long")), "row")
+
+    held = (
+        rows_of(toxic[::2] + ordinary[::2]).select("toxic", F.explode("words").alias("word"))
+        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
+        .filter((F.col("toxic") >= least_texts(n_toxic)) | (F.col("ordinary") >= least_texts(n_ordinary))).collect()
+    )
+    in_toxic, in_ordinary = ({bytes(r.word): r[c] for r in held} for c in ("toxic", "ordinary"))
+    special = train_dictionary(in_toxic, in_ordinary, n_toxic, n_ordinary)
+    common = train_dictionary(in_ordinary, in_toxic, n_ordinary, n_toxic)
     trained = [Windows(special, common, 1 << 30).lengths(w)[0] for w in special.split(EDGE) if w]
     known = int(np.median(trained)) if trained else 0
-    compared = Windows(special, common, known)
-    rest = toxic[1::2] + ordinary[1::2] or [b""]
-    labels = np.arange(len(rest)) < len(toxic[1::2])
-    return ToxicityModel(special, common, known, fit_logistic(np.array([compared.figures(t) for t in rest]), labels))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compared = Windows(special, common, known)
+        for batch in batches:
+            counts = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())
+            figures = [compared.figures(Counter(dict(zip(*c)))) for c in counts]
+            yield pa.record_batch([batch.column(0), pa.array(figures, pa.list_(pa.float64()))], names=["row", "figures"])
+
+    rest = toxic[1::2] + ordinary[1::2]
+    figures = {r.row: r.figures for r in rows_of(rest).select("row", "words", "counts").mapInArrow(compare, "row long, figures array<double>").collect()}
+    seen = np.array([figures[t.row] for t in rest] or [Windows(special, common, known).figures(Counter())])
+    return ToxicityModel(special, common, known, fit_logistic(seen, np.arange(len(seen)) < len(toxic[1::2])))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -150,7 +212,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, id_col: str = "do
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compared = Windows(model.toxic, model.ordinary, model.known)
         for batch in batches:
-            figures = [compared.figures(t.lower()) for t in text_bytes(batch.column(1))]
+            figures = [compared.figures(count_words(t)) for t in text_bytes(batch.column(1))]
             scores = model.calibration.probability(np.array(figures)) if figures else np.zeros(0)
             yield pa.record_batch(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array((scores >= 0.5).astype(np.int32))], names=[id_col, "score", "predicted"]
@@ -158,20 +220,3 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, id_col: str = "do
 
     rows = documents.select(id_col, text_col)
     return rows.mapInArrow(run, f"`{id_col}` {rows.schema[id_col].dataType.simpleString()}, score double, predicted int")
-
-
-def labelled_texts(documents: DataFrame, labels: DataFrame) -> tuple[list[bytes], list[bytes]]:
-    """Toxic and ordinary texts to fit on: at most FIT_DOCUMENTS of each class, cut to FIT_CHARS.
-
-    labels has doc_id and toxic. Rows without either do not count, nor do
-    documents labelled both ways. The sample follows a hash of the id.
-    """
-    sure = (
-        labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id")
-        .agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most")).filter("toxic = most").drop("most")
-    )
-    shuffled = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = sure.filter("toxic = 1").orderBy(*shuffled).limit(FIT_DOCUMENTS).union(sure.filter("toxic = 0").orderBy(*shuffled).limit(FIT_DOCUMENTS))
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    rows = sorted(texts.select("doc_id", "toxic", F.substring("text", 1, FIT_CHARS).alias("text")).collect())
-    return [r.text.encode() for r in rows if r.toxic == 1], [r.text.encode() for r in rows if r.toxic == 0]

@@ -235,6 +235,20 @@ def test_quality_on_held_out_documents(spark, sf001, documents, empty):
     assert quality.score_quality(empty, quality.fit_quality(empty, known.limit(0))).count() == 0
 
 
+def test_quality_learns_from_rare_unlabelled_documents(spark):
+    plain = [(i, prose(i, 60) if i % 2 else "#" * (i % 90 + 30), "en") for i in range(6000)]
+    rare = [(6000 + i, f"{i} " * 400, "fr") for i in range(3)]
+    docs = spark.createDataFrame([*plain, *rare], "doc_id long, text string, lang string")
+    known = docs.filter("doc_id < 200")
+    pool = quality.Unlabelled(docs, known)
+    languages = quality.LogisticModel(np.zeros(14), np.ones(14), np.eye(14)[-1] * 20, -10.0)
+    undecided = quality.LogisticModel(np.zeros(quality.BUCKETS), np.ones(quality.BUCKETS), np.zeros(quality.BUCKETS), 0.0)
+    (_, _, none), (content, metadata, labels) = pool.most_sure([undecided, languages])
+    assert len(none) == 0 and labels.sum() == 3 and (labels == 0).sum() == quality.EXCHANGED
+    assert {tuple(c) for c in content[labels == 1]} == {tuple(quality.content_view(t.encode())) for _, t, _ in rare}
+    assert (pool.most_sure([undecided, languages])[1][2] == 0).all()
+
+
 def test_toxicity_on_held_out_documents(spark, sf001, documents, empty):
     docs, known, truth = labelled(spark, sf001.replace("sf0.01", "sf0.1"), "toxic")
     model = toxicity.fit_toxicity(docs, known)

@@ -10,20 +10,20 @@ log odds are combined to score all documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tracklab.llm.batches import text_bytes
 from tracklab.llm.linear import LogisticModel, fit_logistic
 
-#: Labelled and unlabelled documents used to fit. Scoring has no such bounds.
-FIT_LABELLED, FIT_UNLABELLED = 6000, 4000
+#: Labelled documents used to fit. Scoring has no such bound, nor has the search for unlabelled ones to learn from.
+FIT_LABELLED = 6000
 #: Hashed runs of three characters, by their share of a text.
 BUCKETS = 256
 ROUNDS = 3
@@ -74,30 +74,26 @@ def log_odds(*chances: np.ndarray) -> np.ndarray:
     return np.log(bounded / (1 - bounded))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray) -> QualityModel:
-    """Fit both views on rows labelled 0 or 1; rows labelled -1 are unlabelled.
+def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, most_sure: Callable[[list[LogisticModel]], list[tuple]]) -> QualityModel:
+    """Fit both views on labelled rows and on what the other view is most sure of.
 
-    Every fifth labelled row is kept aside for the calibration.
+    most_sure gives, for each view's model, unlabelled rows as (content,
+    metadata, labels), each row once. Every fifth labelled row is kept aside
+    for the calibration.
     """
-    labelled = np.flatnonzero(labels >= 0)
-    aside, known = labelled[::5], np.setdiff1d(labelled, labelled[::5])
+    every = np.arange(len(labels))
+    aside, known = every[::5], np.setdiff1d(every, every[::5])
     if len(known) == 0:
         known = aside
-    own = [dict(zip(known, labels[known])) for _ in views]
-    pool = set(np.flatnonzero(labels < 0))
-    models: list[LogisticModel] = []
-    for turn in range(ROUNDS + 1):
-        models = [fit_logistic(x[list(o)], np.array(list(o.values()))) for x, o in zip(views, own)]
-        if turn == ROUNDS or not pool:
+    own = [(x[known], labels[known]) for x in views]
+    models = [fit_logistic(*o) for o in own]
+    for _ in range(ROUNDS):
+        found = most_sure(models)
+        if not any(len(f[-1]) for f in found):
             break
-        open_ = np.array(sorted(pool))
-        for model, x, other in zip(models, views, reversed(own)):
-            chance = model.probability(x[open_])
-            order = np.argsort(chance)
-            for label, best in ((0, order[:EXCHANGED]), (1, order[::-1][:EXCHANGED])):
-                sure = best[(chance[best] >= SURE) if label else (chance[best] <= 1 - SURE)]
-                other.update((i, label) for i in open_[sure])
-                pool -= set(open_[sure])
+        for view, (*learnt, given) in enumerate(reversed(found)):
+            own[view] = (np.vstack([own[view][0], learnt[view]]), np.concatenate([own[view][1], given]))
+        models = [fit_logistic(*o) for o in own]
     odds = log_odds(*(m.probability(x[aside]) for m, x in zip(models, views)))
     return QualityModel(*models, fit_logistic(odds, labels[aside], penalty=0.1))
 
@@ -106,8 +102,74 @@ def _views(texts: list[bytes], langs: list[str | None]) -> tuple[np.ndarray, np.
     return np.array([content_view(t) for t in texts]).reshape(-1, BUCKETS), np.array([metadata_view(t, g) for t, g in zip(texts, langs)]).reshape(len(texts), -1)
 
 
+def _measured(rows: DataFrame) -> DataFrame:
+    """Both views of rows (key, label, text, lang), as key, label, content, metadata."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            content, metadata = _views(text_bytes(batch.column(2)), batch.column(3).to_pylist())
+            yield pa.record_batch(
+                [batch.column(0), batch.column(1).cast(pa.int32()), pa.array(list(content), pa.list_(pa.float32())), pa.array(list(metadata), pa.list_(pa.float32()))],
+                names=["key", "label", "content", "metadata"],
+            )
+
+    return rows.mapInArrow(measure, f"key {rows.schema['key'].dataType.simpleString()}, label int, content array<float>, metadata array<float>")
+
+
+class Unlabelled:
+    """All documents without a sure label, as a pool from which each one is taken at most once.
+
+    Documents equal in text and language look the same to both views and count as one.
+    """
+
+    def __init__(self, documents: DataFrame, labelled: DataFrame):
+        text = F.coalesce("text", F.lit(""))
+        self.documents = documents.select("doc_id", F.xxhash64(text, "lang").alias("key"), text.alias("text"), "lang")
+        self.labelled = labelled.select("doc_id")
+        self.taken: set[int] = set()
+
+    def most_sure(self, models: list[LogisticModel]) -> list[tuple]:
+        """For each view, the EXCHANGED documents of each class of which it is most sure: content, metadata and labels."""
+        taken = np.array(sorted(self.taken), np.int64)
+
+        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                batch = batch.filter(pa.array(~np.isin(batch.column(1).to_numpy(), taken)))
+                if not len(batch):
+                    continue
+                views = _views(text_bytes(batch.column(2)), batch.column(3).to_pylist())
+                for view, (model, x) in enumerate(zip(models, views)):
+                    good = model.probability(x)
+                    for label, chance in enumerate((1 - good, good)):
+                        sure = np.flatnonzero(chance >= SURE)
+                        kept = batch.take(pa.array(sure))
+                        yield pa.record_batch(
+                            [kept.column(0), kept.column(1), pa.array(np.full(len(sure), view, np.int32)), pa.array(np.full(len(sure), label, np.int32)), pa.array(chance[sure].round(9))],
+                            names=["doc_id", "key", "view", "label", "chance"],
+                        )
+
+        id_type = self.documents.schema["doc_id"].dataType.simpleString()
+        judged = self.documents.mapInArrow(judge, f"doc_id {id_type}, key long, view int, label int, chance double")
+        place = F.row_number().over(Window.partitionBy("view", "label").orderBy(F.col("chance").desc(), "key"))
+        best = (
+            judged.join(self.labelled, "doc_id", "left_anti").groupBy("view", "label", "key").agg(F.max("chance").alias("chance"))
+            .withColumn("place", place).filter(F.col("place") <= EXCHANGED).select("view", "label", "key").collect()
+        )
+        keys = sorted({r.key for r in best})
+        self.taken.update(keys)
+        wanted = self.documents.sparkSession.createDataFrame([(k,) for k in keys], "key long")
+        found = self.documents.join(F.broadcast(wanted), "key").select("key", F.lit(1).alias("label"), "text", "lang")
+        seen = {r.key: r for r in _measured(found).groupBy("key").agg(F.first("content").alias("content"), F.first("metadata").alias("metadata")).collect()} if keys else {}
+        chosen = [sorted((r.key, r.label) for r in best if r.view == view) for view in range(len(models))]
+        sizes = [len(m.mean) for m in models]
+        return [
+            (*(np.array([seen[k][name] for k, _ in rows], np.float32).reshape(-1, n) for name, n in zip(("content", "metadata"), sizes)), np.array([y for _, y in rows], int))
+            for rows in chosen
+        ]
+
+
 def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on a bounded sample of documents (doc_id, text, lang) and labels (doc_id, quality).
+    """Fit on a bounded sample of labels (doc_id, quality) and on all unlabelled documents (doc_id, text, lang).
 
     Rows without id or label do not count, nor do documents labelled both
     ways. The sample follows a hash of the id. Without any label every
@@ -117,26 +179,13 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
         labels.filter("doc_id is not null and quality is not null").groupBy("doc_id")
         .agg(F.min("quality").alias("label"), F.max("quality").alias("most")).filter("label = most").drop("most")
     )
-    shuffled = [F.xxhash64("doc_id"), F.col("doc_id")]
-    known = sure.orderBy(*shuffled).limit(FIT_LABELLED)
-    free = documents.select("doc_id").join(sure, "doc_id", "left_anti").orderBy(*shuffled).limit(FIT_UNLABELLED)
-    sample = known.union(free.select("doc_id", F.lit(-1)))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            content, metadata = _views(text_bytes(batch.column(2)), batch.column(3).to_pylist())
-            yield pa.record_batch(
-                [batch.column(0), batch.column(1).cast(pa.int32()), pa.array(list(content), pa.list_(pa.float32())), pa.array(list(metadata), pa.list_(pa.float32()))],
-                names=["doc_id", "label", "content", "metadata"],
-            )
-
-    chosen = documents.select("doc_id", "text", "lang").join(F.broadcast(sample), "doc_id").select("doc_id", "label", "text", "lang")
-    id_type = chosen.schema["doc_id"].dataType.simpleString()
-    rows = chosen.mapInArrow(measure, f"doc_id {id_type}, label int, content array<float>, metadata array<float>").toPandas().sort_values("doc_id", kind="stable")
-    if not (rows["label"] >= 0).any():
+    known = sure.orderBy(F.xxhash64("doc_id"), F.col("doc_id")).limit(FIT_LABELLED)
+    chosen = documents.select("doc_id", "text", "lang").join(F.broadcast(known), "doc_id").select(F.col("doc_id").alias("key"), "label", "text", "lang")
+    rows = _measured(chosen).toPandas().sort_values("key", kind="stable")
+    if rows.empty:
         flat = [LogisticModel(np.zeros(n), np.ones(n), np.zeros(n), 5.0) for n in (BUCKETS, len(metadata_view(b"", None)), 2)]
         return QualityModel(*flat)
-    return co_train((np.vstack(rows["content"]), np.vstack(rows["metadata"])), rows["label"].to_numpy())
+    return co_train((np.vstack(rows["content"]), np.vstack(rows["metadata"])), rows["label"].to_numpy(), Unlabelled(documents, sure).most_sure)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

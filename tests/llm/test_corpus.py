@@ -214,6 +214,15 @@ def test_mix_reaches_targets(spark, documents, empty):
     assert mixing.mix(documents).count() == documents.count() and mixing.mix(empty).count() == 0
 
 
+def test_mix_takes_documents_by_their_size(spark):
+    sizes = {i: 400 if i == 0 else 40 if i % 2 else 10 for i in range(3000)}
+    table = spark.createDataFrame([(i, prose(i, n), "a") for i, n in sizes.items()], "doc_id long, text string, source string")
+    copies = {r.doc_id: r.copies for r in mixing.mix(table, weights=(1.0,), share=0.4, max_repeat=1.0, keep_text=False).collect()}
+    # On average 0.4 * (10 + 40) words of each pair: chances of 10 and 40 times 20 / (10 ** 2 + 40 ** 2).
+    for size, chance in ((10, 0.118), (40, 0.471), (400, 1)):
+        assert np.mean([copies[i] for i, n in sizes.items() if n == size]) == pytest.approx(chance, abs=0.05)
+
+
 def labelled(spark, sf_dir: str, column: str):
     docs, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

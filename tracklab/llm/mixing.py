@@ -4,10 +4,11 @@ Each source gets a share of the words of the mix by its weight, at most
 `max_repeat` times its own words; what a full source cannot take goes to the
 others by their weights. A source whose target is q times its size takes
 floor(q) whole copies of every document for certain. The fractional rest is a
-sample of fixed size in words: each document draws u and is ranked by its odds
-u / (1 - u) divided by the odds of inclusion, and the lowest ranks are taken
-until the next document would pass the target. Further passes fill what is
-left with the next documents that still fit.
+sample of fixed size in words: a document's chance of inclusion is in proportion
+to its words, at most 1, so that the expected words add up to the rest. Each
+document draws u and is ranked by its odds u / (1 - u) divided by the odds of
+inclusion, and the lowest ranks are taken until the next document would pass the
+target. Further passes fill what is left with the next documents that still fit.
 
 The draw is a hash of the document, so reruns agree. Sources are never
 gathered: their ranks are summed in slices first, and only the slice holding
@@ -60,9 +61,26 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float, m
     )
 
 
+def chance_per_word(sized: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Per source_key, the factor per_word at which chances of least(1, per_word * size) give room words on average."""
+    words, squares = F.col("n") * F.col("size"), F.col("n") * F.col("size").cast("double") * F.col("size")
+    by_size = Window.partitionBy("source_key").orderBy(F.col("size").desc())
+    larger = F.coalesce(F.sum(words).over(by_size.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    others = F.sum(squares).over(by_size.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # Documents larger than the first size whose chance is no more than 1 are certain.
+    return (
+        sized.filter("size > 0").groupBy("source_key", "size").agg(F.count("*").alias("n"))
+        .select("source_key", "size", larger.alias("larger"), others.alias("others"))
+        .join(small_side(rooms.select("source_key", "room")), "source_key")
+        .withColumn("per_word", (F.col("room") - F.col("larger")) / F.col("others"))
+        .filter(F.col("per_word") * F.col("size") <= 1)
+        .groupBy("source_key").agg(F.max_by("per_word", "size").alias("per_word"))
+    )
+
+
 def _rank() -> Column:
     """Pareto rank: odds of the draw over odds of inclusion, put on a scale from 0 to 1."""
-    chance = F.least(F.greatest(F.col("target") / F.col("source_size") - F.col("copies"), F.lit(1e-12)), F.lit(1 - 1e-12))
+    chance = F.least(F.greatest(F.col("per_word") * F.col("size"), F.lit(1e-12)), F.lit(1 - 1e-12))
     odds = (F.col("draw") / (1 - F.col("draw"))) / (chance / (1 - chance))
     return odds / (1 + odds)
 
@@ -103,7 +121,7 @@ def _fill(ranked: DataFrame, plan: DataFrame) -> DataFrame:
     step = F.struct(F.coalesce("end", "reached").alias("upto"), F.col("room").alias("largest"))
     return materialise(
         plan.join(found, key, "left").select(
-            "source_key", "source_size", "target", "copies",
+            "source_key", "source_size", "target", "copies", "per_word",
             F.concat("passes", F.array(step)).alias("passes"),
             F.greatest("reached", F.coalesce("end", "reached")).alias("reached"),
             (F.col("room") - F.coalesce("took", F.lit(0))).alias("room"),
@@ -135,7 +153,7 @@ def mix(
     only. A NULL source is a source of its own. Rows equal in doc_id, text and
     source share one draw and are taken together. An empty table gives none.
     """
-    own = documents.select([c for c in documents.columns if c not in ("size", "draw", "source_key", "source_size", "target", "copies", "passes")])
+    own = documents.select([c for c in documents.columns if c not in ("size", "draw", "source_key", "source_size", "target", "copies", "per_word", "passes")])
     sized = materialise(_sized(own, seed).select("doc_id", "source", "source_key", "size", "draw"))
     sources = sized.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, share, max_repeat)
@@ -148,16 +166,18 @@ def mix(
             F.greatest(F.col("target") - F.col("copies") * F.col("source_size"), F.lit(0.0)).alias("room"),
         )
     )
-    ranked = sized.join(small_side(plan.select("source_key", "source_size", "target", "copies")), "source_key").select("source_key", "size", _rank().alias("rank"))
+    chances = chance_per_word(sized, plan)
+    plan = materialise(plan.join(chances, "source_key", "left").withColumn("per_word", F.coalesce("per_word", F.lit(1.0))))
+    ranked = materialise(sized.join(small_side(plan.select("source_key", "per_word")), "source_key").select("source_key", "size", _rank().alias("rank")))
     for _ in range(PASSES):
         plan = _fill(ranked, plan)
     rows = _sized(own, seed) if keep_text else sized
     taken = F.exists("passes", lambda p: (F.col("rank") <= p["upto"]) & (F.col("size") <= p["largest"])) & (F.col("size") > 0)
     return (
-        rows.join(small_side(plan.select("source_key", "source_size", "target", "copies", "passes")), "source_key")
+        rows.join(small_side(plan.select("source_key", "source_size", "target", "copies", "per_word", "passes")), "source_key")
         .withColumn("rank", _rank())
         .withColumn("copies", F.col("copies") + F.when(taken, 1).otherwise(0))
-        .drop("source_key", "draw", "rank", "passes")
+        .drop("source_key", "draw", "per_word", "rank", "passes")
     )
 
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from tracklab import jobs
-from tracklab.operators import dedup, features, overlap, profile, weights
+from tracklab.operators import dedup, discovery, features, markets, overlap, profile, sound, weights
 from tracklab.plans import merge, reports
-from tracklab.sources import catalog, ingest, store
+from tracklab.sources import catalog, ingest, lists, store
 
 
 def sql_cases() -> dict:
     cases = {}
-    for mod in (dedup, weights, overlap, profile, features, reports, ingest, merge, store):
+    for mod in (dedup, discovery, weights, overlap, profile, features, markets, reports, ingest, lists, merge, sound, store):
         for k, v in vars(mod).items():
             if k.endswith("_SQL") and not k.startswith("_") and isinstance(v, str):
                 name = k[:-4].lower()

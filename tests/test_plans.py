@@ -48,15 +48,10 @@ def test_projection_is_pruned(spark, sf0001):
     assert "ReadSchema: struct<id:string,playlist_source:string>" in text
 
 
-def test_large_numbering_is_partitioned_by_range(spark, sf0001):
-    from tracklab.operators.dedup import MERGE_ORDER, survivors
-    from tracklab.plans.positions import with_position
+def test_numbering_never_gathers_all_rows(spark, sf0001):
+    from tracklab.operators.dedup import dedup_tracks
     from tracklab.sources.catalog import read_table
 
-    surv = survivors(read_table(spark, sf0001, "playlist_entries"))
-    numbered = with_position(surv, MERGE_ORDER, single_task_bytes=0, rows_per_range=100)
-    text = plan_text(numbered)
-    assert "SinglePartition" not in text
-    assert "hashpartitioning(_rid" in text
-    small = plan_text(with_position(surv, MERGE_ORDER))
-    assert "SinglePartition" in small
+    text = plan_text(dedup_tracks(read_table(spark, sf0001, "playlist_entries")))
+    # Only the table of ranges, one row for each, is gathered; the rows are read where they were sorted.
+    assert text.count("SinglePartition") <= 1 and "hashpartitioning" not in text.split("BroadcastExchange")[0]

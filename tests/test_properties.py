@@ -48,25 +48,23 @@ def _key(v):
     return (v is None, v if v is not None else "")
 
 
-def test_positions_single_task_path_matches_range_path(spark):
-    df, _ = random_entries(spark, 2, 300)
-    surv = dedup.survivors(df)
-    one = positions.with_position(surv, ["name", "artist", "id"], total="n")
-    many = positions.with_position(surv, ["name", "artist", "id"], total="n", single_task_bytes=0, rows_per_range=5)
-    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
-
-
-def test_positions_match_a_sort_across_many_ranges(spark):
+def test_positions_match_a_sort(spark):
     df, rows = random_entries(spark, 1, 500)
     surv = dedup.survivors(df)
-    ranged = positions.with_position(
-        surv, ["name", "artist", "id"], single_task_bytes=0, checkpoint_above_bytes=0, rows_per_range=7, samples_per_range=4
-    )
-    got = [r["id"] for r in ranged.orderBy("position").collect()]
-    ps = sorted(r["position"] for r in ranged.collect())
-    assert ps == list(range(1, len(got) + 1))
+    ranged = positions.with_position(surv, ["name", "artist", "id"], total="n").collect()
+    got = sorted(ranged, key=lambda r: r["position"])
+    assert [r["position"] for r in got] == list(range(1, len(got) + 1)) and {r["n"] for r in got} == {len(got)}
     expect = sorted(((r["name"], r["artist"], r["id"]) for r in surv.collect()), key=lambda t: (_key(t[0]), _key(t[1]), t[2]))
-    assert got == [t[2] for t in expect]
+    assert [r["id"] for r in got] == [t[2] for t in expect]
+    assert positions.with_position(surv.limit(0), ["id"], total="n").count() == 0
+
+
+def test_positions_within_groups_when_one_holds_most_rows(spark):
+    rows = [("hot" if i % 5 else None if i % 10 else "small", (i * 7919) % 3000) for i in range(3000)]
+    numbered = positions.with_position(spark.createDataFrame(rows, "g string, v int"), ["v"], within=["g"]).collect()
+    for group in ("hot", "small", None):
+        own = sorted(v for g, v in rows if g == group)
+        assert sorted((r["position"], r["v"]) for r in numbered if r["g"] == group) == list(enumerate(own, 1))
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

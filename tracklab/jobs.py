@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklab.operators import dedup, features, overlap, profile, weights
+from tracklab.operators import dedup, discovery, features, markets, overlap, profile, sound, weights
 from tracklab.operators.clusters import recording_clusters
 from tracklab.plans import merge
 from tracklab.plans.reports import dry_run_report, profile_report
-from tracklab.sources import export, ingest, store
+from tracklab.sources import export, ingest, lists, store
 from tracklab.sources.catalog import LIST_ENERGY_SQL, read_table, sql
 from tracklab.sources.fs import ensure_checkpoint_dir, scratch_dir
 from tracklab.streaming import summaries
@@ -343,13 +343,13 @@ def run_profile_report(spark, tables_dir):
 
 
 def run_merge_library(spark, tables_dir, dry_run: bool = False):
-    """The merged library; unless a dry run, written as one folder per part and read back."""
+    """The merged library; unless a dry run, written as one folder per part, with a report of the parts, and read back."""
     plan = merge.merge_library(_entries(spark, tables_dir))
     if dry_run:
         return plan
     out = scratch_dir(spark, "merged-parts")
-    merge.write_parts(plan, out)
-    return merge.read_parts(spark, out)
+    merge.write_parts(plan, f"{out}/parts").write.parquet(f"{out}/report")
+    return merge.read_parts(spark, f"{out}/parts")
 
 
 def run_assign_parts(spark, tables_dir):
@@ -531,3 +531,94 @@ def run_snapshot_progress(spark, tables_dir):
 
 def run_list_similarity(spark, tables_dir):
     return overlap.list_similarity(_entries(spark, tables_dir))
+
+
+# The normalised library
+
+
+def run_artist_table(spark, tables_dir):
+    return dedup.artist_table(_entries(spark, tables_dir))
+
+
+def run_album_table(spark, tables_dir):
+    return dedup.album_table(_entries(spark, tables_dir))
+
+
+def run_membership_table(spark, tables_dir):
+    return dedup.membership_table(_entries(spark, tables_dir))
+
+
+# Upkeep of the lists
+
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landed_pages")
+
+
+def run_assemble_lists(spark, tables_dir):
+    """Entries of the resumed lists; lists that are now whole are saved as complete snapshots."""
+    snapshots, pages = read_table(spark, tables_dir, "fetch_snapshots"), _pages(spark, tables_dir)
+    lists.whole_snapshots(snapshots, pages).write.parquet(scratch_dir(spark, "whole-snapshots"))
+    return lists.assemble_lists(snapshots, pages)
+
+
+def run_ingest_report(spark, tables_dir):
+    return lists.ingest_report(read_table(spark, tables_dir, "source_lines"), _pages(spark, tables_dir), read_table(spark, tables_dir, "playlists"))
+
+
+def run_list_contributors(spark, tables_dir):
+    return lists.list_contributors(_pages(spark, tables_dir), read_table(spark, tables_dir, "playlists"))
+
+
+def run_removal_plan(spark, tables_dir):
+    return lists.removal_plan(_pages(spark, tables_dir))
+
+
+def run_append_new_tracks(spark, tables_dir):
+    """New tracks of landed lists, written as one folder per part and read back."""
+    out = scratch_dir(spark, "appended-parts")
+    new = merge.append_new_tracks(_entries(spark, tables_dir), _pages(spark, tables_dir))
+    merge.write_parts(new, f"{out}/parts").write.parquet(f"{out}/report")
+    return merge.read_parts(spark, f"{out}/parts", merge.APPENDED_SCHEMA)
+
+
+def run_match_lost_items(spark, tables_dir):
+    return discovery.match_lost_items(_pages(spark, tables_dir), _entries(spark, tables_dir))
+
+
+# Discovery
+
+
+def run_weighted_shuffle(spark, tables_dir, seed: int = 1):
+    return merge.weighted_shuffle(_entries(spark, tables_dir), seed)
+
+
+def run_sound_groups(spark, tables_dir, k: int = 8):
+    return sound.sound_groups(_entries(spark, tables_dir), _features(spark, tables_dir), k)
+
+
+def run_complete_features(spark, tables_dir):
+    """The features with gaps filled from other ids of the same recording, as a new table version."""
+    root = scratch_dir(spark, "completed-features")
+    store.write_version(sound.complete_features(_entries(spark, tables_dir), _features(spark, tables_dir)), root, 0)
+    return store.read_version(spark, root)
+
+
+def run_genre_profile(spark, tables_dir):
+    return discovery.genre_profile(_entries(spark, tables_dir), read_table(spark, tables_dir, "artists"), _features(spark, tables_dir))
+
+
+def run_year_in_review(spark, tables_dir):
+    return discovery.year_in_review(_entries(spark, tables_dir), read_table(spark, tables_dir, "artists"))
+
+
+def run_suggest_tracks(spark, tables_dir):
+    return discovery.suggest_tracks(_entries(spark, tables_dir))
+
+
+def run_market_playability(spark, tables_dir):
+    return markets.market_playability(read_table(spark, tables_dir, "raw_items"))
+
+
+def run_replace_unplayable(spark, tables_dir):
+    return markets.replace_unplayable(read_table(spark, tables_dir, "raw_items"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklab.functions import asc_last, desc_last, percent
+from tracklab.operators.joins import materialise, small_side
 from tracklab.plans.positions import with_position
 
 # Which entry of an id survives: first by name, artist, newest added_at, then
@@ -328,12 +329,12 @@ def isrc_variants(entries: DataFrame, k: int = 20) -> DataFrame:
 def duplicate_rows(entries: DataFrame) -> DataFrame:
     """Every entry of an id that occurs at least twice, with the id's count.
 
-    Counted by an aggregate and joined back (not a window over the id), so a
-    heavily repeated id is combined map-side. Its entries still meet its count
-    in one task.
+    Counted by an aggregate, written and joined back: not a window over the id.
+    A small table of counts is broadcast; else the join splits a heavily
+    repeated id.
     """
     counts = entries.groupBy("id").agg(F.count(F.lit(1)).alias("duplicate_count")).filter(F.col("duplicate_count") >= 2)
-    return entries.join(counts, "id").select(
+    return entries.join(small_side(materialise(counts)), "id").select(
         "id", "name", F.col("artist").alias("primary_artist"), "playlist_source", "added_at", "duplicate_count"
     )
 
@@ -346,22 +347,31 @@ JOIN (SELECT id, count(*) AS duplicate_count FROM playlist_entries GROUP BY id H
 """
 
 
+def artist_table(entries: DataFrame) -> DataFrame:
+    """One row per artist id, with the name that its surviving entry gives."""
+    return survivors(entries.filter(F.col("artist_id").isNotNull()), "artist_id").select("artist_id", F.col("artist").alias("name"))
+
+
+def album_table(entries: DataFrame) -> DataFrame:
+    """One row per album id, all its values from one entry, the survivor among the album's."""
+    chosen = survivors(entries.filter(F.col("album_id").isNotNull()), "album_id")
+    return chosen.select("album_id", F.col("album").alias("name"), "release_date", "artist_id")
+
+
+def membership_table(entries: DataFrame) -> DataFrame:
+    """Which track was added to which list and when: one row per entry, so weights stay derivable."""
+    return entries.select(F.col("playlist_source").alias("playlist_id"), F.col("id").alias("track_id"), "added_at")
+
+
 def normalize_entities(entries: DataFrame) -> dict[str, DataFrame]:
     """Split flat entries into keyed artists, albums, tracks and memberships.
 
-    Tracks are the survivors (one per id) and carry their artist's id and
-    name; artists and albums keep the smallest non-NULL name seen for a key.
-    Memberships keep one row per entry, so weights stay derivable.
+    Tracks are the survivors (one per id) and carry their artist's id and name.
     """
     tracks = survivors(entries).select(
         "id", "name", "artist_id", "artist", "album_id", "release_date", "duration_ms", "popularity", "explicit", "isrc"
     )
-    artists = entries.filter(F.col("artist_id").isNotNull()).groupBy("artist_id").agg(F.min("artist").alias("name"))
-    albums = entries.filter(F.col("album_id").isNotNull()).groupBy("album_id").agg(
-        F.min("album").alias("name"), F.min("release_date").alias("release_date"), F.min("artist_id").alias("artist_id")
-    )
-    memberships = entries.select("playlist_source", F.col("id").alias("track_id"), "added_at", "fetched_at")
-    return {"artists": artists, "albums": albums, "tracks": tracks, "memberships": memberships}
+    return {"artists": artist_table(entries), "albums": album_table(entries), "tracks": tracks, "memberships": membership_table(entries)}
 
 
 def duplicates_from_entities(entities: dict[str, DataFrame]) -> DataFrame:
@@ -447,3 +457,19 @@ CSV_EXPORT_SQL = (
     + """SELECT id, name, artist, album, release_date, duration_ms, popularity, explicit FROM ranked WHERE rn = 1
 """
 )
+
+_ENTITY_ORDER_SQL = "ORDER BY " + ", ".join(f"{c} {'DESC' if d == 'desc' else 'ASC'} NULLS LAST" for c, d in SURVIVOR_KEYS)
+
+ARTIST_TABLE_SQL = f"""
+SELECT artist_id, artist AS name
+FROM (SELECT *, row_number() OVER (PARTITION BY artist_id {_ENTITY_ORDER_SQL}) AS rn FROM playlist_entries WHERE artist_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+ALBUM_TABLE_SQL = f"""
+SELECT album_id, album AS name, release_date, artist_id
+FROM (SELECT *, row_number() OVER (PARTITION BY album_id {_ENTITY_ORDER_SQL}) AS rn FROM playlist_entries WHERE album_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+MEMBERSHIP_TABLE_SQL = "SELECT playlist_source AS playlist_id, id AS track_id, added_at FROM playlist_entries"

@@ -20,6 +20,7 @@ from tracklab.functions import (
     round_half_up,
     trim_space,
 )
+from tracklab.operators.joins import materialise, small_side
 
 
 def library_stats(entries: DataFrame) -> DataFrame:
@@ -429,21 +430,25 @@ def latest_artists(artists: DataFrame) -> DataFrame:
     return artists.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def artist_genres(artists: DataFrame) -> DataFrame:
+    """(artist_id, genres): the distinct genres of each artist's latest record, trimmed and in lower case; artists without any are left out.
+
+    The table is written, one row per artist, so a join with it can be a
+    broadcast if it is small, and else split an artist with very many tracks.
+    """
+    names = F.filter(F.transform("genres", lambda g: F.lower(trim_space(g))), lambda g: g != "")
+    genres = latest_artists(artists).select("artist_id", F.array_distinct(names).alias("genres")).filter(F.size("genres") > 0)
+    return small_side(materialise(genres))
+
+
 def genre_distribution(entries: DataFrame, artists: DataFrame) -> DataFrame:
     """Distinct tracks and entries per normalised genre, through each entry's artist.
 
-    Entries are reduced to (artist_id, id) counts before the join, so the
-    join sees one row per track of an artist, those of one artist in one task.
+    Entries are reduced to (artist_id, id) counts before the join.
     """
-    genres = (
-        latest_artists(artists)
-        .select("artist_id", F.explode("genres").alias("g"))
-        .select("artist_id", F.lower(trim_space("g")).alias("genre"))
-        .filter(F.col("genre") != "")
-        .distinct()
-    )
     grain = entries.filter(F.col("artist_id").isNotNull()).groupBy("artist_id", "id").agg(F.count(F.lit(1)).alias("n"))
-    per_track = grain.join(genres, "artist_id").groupBy("genre", "id").agg(F.sum("n").alias("n"))
+    tagged = grain.join(artist_genres(artists), "artist_id").select(F.explode("genres").alias("genre"), "id", "n")
+    per_track = tagged.groupBy("genre", "id").agg(F.sum("n").alias("n"))
     return per_track.groupBy("genre").agg(F.count(F.lit(1)).alias("tracks"), F.sum("n").cast("long").alias("entries"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklab.functions import asc_last, round_half_up
+from tracklab.operators.joins import materialise, small_side
 
 WEIGHT_KEYS = ["id", "name", "artist", "album"]
 DUPLICATE_KEYS = ["id", "name", "artist"]
@@ -238,10 +239,10 @@ FROM s
 def era_weights(entries: DataFrame, threshold: float = 1.05) -> DataFrame:
     """Weights counted only over entries added before their list's duplication cutoff.
 
-    The cutoffs are one row per list; the adaptive planner broadcasts them
-    when their measured size allows.
+    The cutoffs are one row per list. They are written first: few of them are
+    broadcast, and else the join splits a very long list.
     """
-    cut = duplication_cutoff(entries, threshold).filter(F.col("cutoff_month").isNotNull())
+    cut = small_side(materialise(duplication_cutoff(entries, threshold).filter(F.col("cutoff_month").isNotNull())))
     before = entries.join(cut, "playlist_source").filter(
         F.col("added_at") < F.col("cutoff_month").cast("timestamp_ntz")
     )

@@ -18,7 +18,8 @@ from tracklab.functions import asc_last, default_names
 from tracklab.operators.dedup import DEDUP_COLUMNS, MERGE_ORDER, survivors
 from tracklab.plans.positions import with_position
 
-PLAN_COLUMNS = ["position", "part", "part_name", "part_position", "batch", "id", "name", "artist", "album"]
+PLAN_SCHEMA = "position long, part int, part_name string, part_position int, batch int, id string, name string, artist string, album string"
+PLAN_COLUMNS = [c.split(" ")[0] for c in PLAN_SCHEMA.split(", ")]
 
 
 def _base_name(base_name: str | None) -> Column:
@@ -53,18 +54,57 @@ def merge_library(
     return merge_plan(entries, limit, batch_size, base_name).select(*PLAN_COLUMNS)
 
 
-def write_parts(plan: DataFrame, out_dir: str) -> None:
+def write_parts(plan: DataFrame, out_dir: str) -> DataFrame:
     """Write each part as its own folder (``part=k``) of a new output folder, rows in position order.
 
     A part holds at most ``limit`` rows, so one task per part is bounded.
+    Returns the report of what was written: part, name if the plan has one,
+    tracks and folder.
     """
     plan.repartition("part").sortWithinPartitions("part", "position").write.partitionBy("part").parquet(out_dir)
+    name = [c for c in ("part_name",) if c in plan.columns]
+    written = plan.sparkSession.read.schema(plan.select("part", *name).schema).parquet(out_dir)
+    counts = written.groupBy("part", *name).agg(F.count(F.lit(1)).alias("tracks"))
+    return counts.withColumn("folder", F.concat(F.lit(f"{out_dir}/part="), F.col("part").cast("string")))
 
 
-def read_parts(spark, out_dir: str) -> DataFrame:
-    """Read written parts back with the plan's column order."""
-    df = spark.read.parquet(out_dir)
-    return df.select(*[F.col(c).cast("int").alias(c) if c == "part" else F.col(c) for c in PLAN_COLUMNS])
+def read_parts(spark, out_dir: str, schema: str = PLAN_SCHEMA) -> DataFrame:
+    """Read written parts back; no rows if none were written."""
+    return spark.read.schema(schema).parquet(out_dir).select(*(c.split(" ")[0] for c in schema.split(", ")))
+
+
+APPENDED_SCHEMA = "position long, part int, part_position int, id string, name string, artist string"
+
+
+def append_new_tracks(entries: DataFrame, pages: DataFrame, limit: int = 10000) -> DataFrame:
+    """Tracks of landed pages that the merged library lacks, placed after its last track; its last part is filled up first.
+
+    A new track takes name and first artist from its item that sorts first.
+    Nothing already merged moves.
+    """
+    merged = entries.select("id").distinct()
+    track = F.explode("items.track").alias("t")
+    first = F.struct(*(c for n in ("name", "artist") for c in (F.col(n).isNull().alias(f"no_{n}"), F.col(n))))
+    landed = pages.select(track).select("t.id", "t.name", F.get("t.artists", F.lit(0))["name"].alias("artist")).filter("id != ''")
+    fresh = landed.groupBy("id").agg(F.min(first).alias("f")).join(merged, "id", "left_anti").select("id", "f.name", "f.artist")
+    numbered = with_position(fresh, MERGE_ORDER).withColumn("position", F.col("position") + F.lit(merged.count()))
+    zero = F.col("position") - 1
+    return numbered.select(
+        "position", (F.floor(zero / limit) + 1).cast("int").alias("part"), (zero % limit).cast("int").alias("part_position"), "id", "name", "artist"
+    )
+
+
+def weighted_shuffle(entries: DataFrame, seed: int = 1) -> DataFrame:
+    """The library in random order, in which a track comes next with a chance in proportion to its entries.
+
+    Each id draws a waiting time that is exponential with its weight as the
+    rate, from a hash of id and seed; the order of these times is the
+    shuffle. The same seed and rows give the same order.
+    """
+    weighted = entries.groupBy("id").agg(F.count(F.lit(1)).alias("weight"))
+    even = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    waiting = weighted.withColumn("_wait", -F.log(even) / F.col("weight"))
+    return with_position(waiting, ["_wait", "id"]).select("position", "id", "weight")
 
 
 def assign_parts(entries: DataFrame, limit: int = 10000, base_name: str | None = None) -> DataFrame:
@@ -289,3 +329,12 @@ FROM planned p LEFT JOIN prog ON p.part = prog.part
 WHERE coalesce(prog.complete, false) = false AND p.part_position >= coalesce(prog.tracks_added, 0)
 """
 )
+
+APPEND_NEW_TRACKS_SQL = """
+WITH t AS (SELECT item.track.id AS id, item.track.name AS name, item.track.artists[1].name AS artist FROM (SELECT unnest(items) AS item FROM landed_pages)),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY name NULLS LAST, artist NULLS LAST) AS rn FROM t
+      WHERE id <> '' AND id NOT IN (SELECT id FROM playlist_entries)),
+p AS (SELECT (SELECT count(DISTINCT id) FROM playlist_entries) + row_number() OVER (ORDER BY name NULLS LAST, artist NULLS LAST, id) AS position, id, name, artist
+      FROM r WHERE rn = 1)
+SELECT position, CAST((position - 1) // 10000 + 1 AS INTEGER) AS part, CAST((position - 1) % 10000 AS INTEGER) AS part_position, id, name, artist FROM p
+"""

@@ -1,130 +1,52 @@
-"""Gap-free global positions over a total order, computed in parallel.
-
-A plain ``row_number()`` over an unpartitioned window moves every row into
-one task. Instead the rows are cut into key ranges whose boundaries come from
-a small sample, each range is counted, and a row's position is the number of
-rows in all earlier ranges plus its rank inside its own range. The boundaries
-only decide how evenly the work spreads; the positions are exact whatever
-they are, because ranges are assigned by comparing keys, not by partition ids.
-
-Large inputs are checkpointed first (to the session's ``spark.checkpoint.dir``),
-so the counting passes and the numbering pass read one frozen result instead
-of recomputing the upstream shuffle. Small inputs, by Catalyst's size
-estimate, are numbered by a single window in one task.
+"""Gap-free positions over a total order, overall or within groups, computed in parallel.
+
+A plain ``row_number()`` moves all rows of its window into one task. Instead
+Spark deals the rows into key ranges and sorts each range, so that the ranges
+follow each other; how many rows the earlier ranges hold is then added to a
+row's place in its own. The sorted rows are written to the session's
+``spark.checkpoint.dir`` once, which freezes the ranges for the passes that
+count them and that number them. It is the same at every size, also for one
+group that holds most rows.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklab.sources import fs
 
-
-def _range_key(order: list[str]) -> Column:
-    fields = []
-    for i, c in enumerate(order):
-        fields.append(F.col(c).isNull().alias(f"n{i}"))
-        fields.append(F.col(c).alias(f"v{i}"))
-    return F.struct(*fields)
-
-
-def _literal_key(values, types) -> Column:
-    return F.struct(*[F.lit(v).cast(t).alias(f"{'n' if i % 2 == 0 else 'v'}{i // 2}") for i, (v, t) in enumerate(zip(values, types))])
-
-
-def _range_index(key: Column, bounds: list[Column]) -> Column:
-    """Index i such that bounds[i-1] <= key < bounds[i], as a balanced CASE tree."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key >= bounds[mid - 1], build(mid, hi)).otherwise(build(lo, mid - 1))
-
-    return build(0, len(bounds))
+#: Bits that hold a row's place in its range, in what monotonically_increasing_id() returns.
+PLACE_BITS = 33
 
 
-def with_position(df: DataFrame, order: list[str], position: str = "position", total: str | None = None, **options) -> DataFrame:
-    """Add a 1-based, gap-free ``position`` following ``order`` (ascending, NULLs last).
-
-    ``order`` must be a total order (its last column unique) for the
-    positions to be deterministic. With ``total`` a column of that name holds
-    the number of rows.
-    """
-    return number_rows(df, order, position, total, **options)
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame's result (an upper-bound style guess)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 1 << 62
-
-
-def number_rows(
-    df: DataFrame,
-    order: list[str],
-    position: str = "position",
-    total: str | None = None,
-    single_task_bytes: int = 32 << 20,
-    rows_per_range: int = 2_000_000,
-    max_ranges: int = 1024,
-    samples_per_range: int = 32,
-    checkpoint_above_bytes: int = 256 << 20,
+def with_position(
+    df: DataFrame, order: Sequence[str], position: str = "position", total: str | None = None, within: Sequence[str] = ()
 ) -> DataFrame:
-    """The numbering itself; see the module docstring.
+    """Add a 1-based, gap-free ``position`` following ``order`` (ascending, NULLs last).
 
-    Inputs whose estimated size is at most ``single_task_bytes`` are
-    numbered by one window in a single task: that is one pass and no extra
-    job, and the estimate bounds the task's work. Larger inputs take the
-    range path; those above ``checkpoint_above_bytes`` are checkpointed first,
-    so its counting passes do not recompute the upstream shuffle.
+    With ``within``, every group of equal values in these columns is numbered
+    for itself (NULLs form a group). ``order`` must be a total order inside
+    them for the positions to be deterministic. With ``total`` a column of
+    that name holds the number of all rows.
     """
-    spark = df.sparkSession
-    sort = [F.col(c).asc_nulls_last() for c in order]
-    size = estimated_bytes(df)
-    if size <= single_task_bytes:
-        out = df.withColumn(position, F.row_number().over(Window.orderBy(*sort)).cast("long"))
-        if total:
-            out = out.withColumn(total, F.count(F.lit(1)).over(Window.partitionBy()).cast("long"))
-        return out
-    if size > checkpoint_above_bytes:
-        fs.ensure_checkpoint_dir(spark)
-        df = df.checkpoint(eager=True)
-    n = df.count()
-    ranges = max(1, min(max_ranges, math.ceil(n / rows_per_range)))
-    key = _range_key(order)
-    if ranges == 1:
-        rid = F.lit(0)
-        offsets = [0]
-    else:
-        key_types = []
-        for c in order:
-            key_types += ["boolean", df.schema[c].dataType.simpleString()]
-        fraction = min(1.0, samples_per_range * ranges / max(n, 1))
-        # Sorted by Spark itself, so the boundaries follow exactly the order the CASE tree compares in.
-        sample = [tuple(r[0]) for r in df.select(key.alias("k")).sample(False, fraction, seed=7).orderBy("k").collect()]
-        picks = []
-        for i in range(1, ranges):
-            if sample:
-                p = sample[(i * len(sample)) // ranges]
-                if not picks or picks[-1] != p:
-                    picks.append(p)
-        bounds = [_literal_key(list(p), key_types) for p in picks]
-        rid = _range_index(key, bounds)
-        counts = dict(df.groupBy(rid.alias("rid")).count().collect())
-        offsets, running = [], 0
-        for i in range(len(bounds) + 1):
-            offsets.append(running)
-            running += counts.get(i, 0)
-    framed = df.withColumn("_rid", rid)
-    w = Window.partitionBy("_rid").orderBy(*sort)
-    offset = F.get(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_rid"))
-    out = framed.withColumn(position, offset + F.row_number().over(w).cast("long")).drop("_rid")
-    if total:
-        out = out.withColumn(total, F.lit(n).cast("long"))
-    return out
+    fs.ensure_checkpoint_dir(df.sparkSession)
+    keys = [F.col(c).asc_nulls_last() for c in (*within, *order)]
+    sorted_ = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed = sorted_.withColumn("_place", F.monotonically_increasing_id()).checkpoint(eager=True)
+    placed = placed.withColumn("_range", F.shiftright("_place", PLACE_BITS))
+    # One row per range, and per group in it: never more than ranges and groups together.
+    counts = placed.groupBy("_range", *within).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select(
+        F.col("_range").alias("_r"), *(F.col(c).alias(f"_w{i}") for i, c in enumerate(within)),
+        (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
+    )
+    same = F.col("_range") == F.col("_r")
+    for i, c in enumerate(within):
+        same = same & F.col(c).eqNullSafe(F.col(f"_w{i}"))
+    numbered = placed.join(counts if within else F.broadcast(counts), same)
+    out = numbered.select(*df.columns, (F.col("_place") + F.col("_shift")).alias(position))
+    return out.withColumn(total, F.lit(placed.count()).cast("long")) if total else out

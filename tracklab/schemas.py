@@ -164,6 +164,9 @@ ARTISTS = StructType(
     ]
 )
 
+# One row per list as its owner named it.
+PLAYLISTS = StructType([StructField(n, StringType()) for n in ("playlist_id", "name", "owner_id", "owner_name")])
+
 WRITE_PROGRESS = StructType(
     [
         StructField("target_name", StringType()),
@@ -185,5 +188,6 @@ TABLES = {
     "raw_items": RAW_ITEMS,
     "source_lines": SOURCE_LINES,
     "artists": ARTISTS,
+    "playlists": PLAYLISTS,
     "write_progress": WRITE_PROGRESS,
 }

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklab.functions import trim_space
+from tracklab.operators.joins import materialise, small_side
 from tracklab.schemas import FEATURE_MEASURES, PAGE
 
 ENTRY_COLUMNS = [
@@ -66,16 +67,26 @@ def list_id_from_href(c: Column) -> Column:
     return F.regexp_extract(c, r"/playlists/([^/?#]+)", 1)
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One page per (list id, offset): the earliest landed copy (ties by file name)."""
+def distinct_pages(pages: DataFrame, latest: bool = False) -> DataFrame:
+    """One page per (list id, offset): the earliest landed copy, or the latest (ties by file name).
+
+    Which pages landed again is found from the key columns alone. Only those
+    are shuffled with their items; all others stay where they are read.
+    """
     with_id = pages.withColumn("playlist_source", list_id_from_href(F.col("href")))
-    w = Window.partitionBy("playlist_source", "offset").orderBy(F.col("landed_at").asc_nulls_last(), F.col("file_name").asc_nulls_last())
-    return with_id.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    key = ["playlist_source", "offset"]
+    repeated = materialise(with_id.groupBy(*key).count().filter("count > 1").select(*key))
+    if repeated.isEmpty():
+        return with_id
+    repeated = small_side(repeated)
+    order = [F.col(c).desc_nulls_last() if latest else F.col(c).asc_nulls_last() for c in ("landed_at", "file_name")]
+    again = with_id.join(repeated, key, "left_semi").withColumn("_rn", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    return with_id.join(repeated, key, "left_anti").unionByName(again.filter("_rn = 1").drop("_rn"))
 
 
-def page_items(pages: DataFrame) -> DataFrame:
+def page_items(pages: DataFrame, latest: bool = False) -> DataFrame:
     """Items of the distinct pages with their list id and position (offset + index)."""
-    d = distinct_pages(pages)
+    d = distinct_pages(pages, latest)
     return d.select(
         "playlist_source", "offset", F.posexplode("items").alias("_i", "item")
     ).select("playlist_source", (F.col("offset") + F.col("_i")).cast("int").alias("position"), "item")
@@ -230,83 +241,83 @@ def features_from_snapshot(snapshot: DataFrame) -> DataFrame:
 # Raw JSON items
 
 
-def _variant(raw: Column) -> Column:
+def json_value(raw: Column) -> Column:
     """The JSON value that raw consists of; NULL if anything else stands beside it.
 
-    The reader stops after the first value, so the text must also parse as the
-    only element of a list and as the only member of an object.
+    The reader stops after the first value. Text that is one value is also the
+    only element of a list and the only member of an object: a comma would
+    make two elements, and a bracket that closes the one leaves the other open.
     """
     text = trim_space(raw)
-    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    return F.when(alone, F.try_parse_json(text))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(listed.isNotNull(), F.try_variant_get(member, "$.v", "variant"))
 
 
 def _vget(v: Column, path: str, t: str) -> Column:
     return F.try_variant_get(v, path, t)
 
 
-def extract_raw(raw_items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed entry columns from raw item JSON, and a quarantine of rows that are not entries.
+QUARANTINE_COLUMNS = ["raw_id", "playlist_source", "reason", "raw_json", "fetched_at"]
+
+
+def parsed_items(raw_items: DataFrame) -> DataFrame:
+    """Every raw item with its outcome: ``entry`` with typed entry columns, or ``quarantine`` with the reason and the text.
 
     Parsing is Spark's own JSON-to-variant reader; fields are pulled by path
     with typed, failure-tolerant extraction, so unknown fields are ignored
     and a wrongly typed field reads as NULL.
     """
-    v = _variant(F.col("raw_json"))
-    parsed = raw_items.select(F.col("id").alias("raw_id"), "playlist_source", "fetched_at", "raw_json", v.alias("v"))
-    tid = F.col("v")
-    id_type = F.schema_of_variant(_vget(tid, "$.track.id", "variant"))
-    track_id = _vget(tid, "$.track.id", "string")
-    ok = F.coalesce((id_type == F.lit("STRING")) & (track_id != F.lit("")), F.lit(False))
-    is_object = _vget(tid, "$", "map<string,variant>").isNotNull()
-    good = parsed.filter(ok).select(
+    parsed = raw_items.select(F.col("id").alias("raw_id"), "playlist_source", "fetched_at", "raw_json", json_value(F.col("raw_json")).alias("v"))
+    v = F.col("v")
+    typed = parsed.select(
         "raw_id",
         "playlist_source",
-        track_id.alias("id"),
-        _vget(tid, "$.track.name", "string").alias("name"),
-        _vget(tid, "$.track.artists[0].name", "string").alias("artist"),
-        _vget(tid, "$.track.artists[0].id", "string").alias("artist_id"),
-        _vget(tid, "$.track.album.name", "string").alias("album"),
-        _vget(tid, "$.track.album.id", "string").alias("album_id"),
-        _vget(tid, "$.track.album.release_date", "string").alias("release_date"),
-        _vget(tid, "$.track.duration_ms", "int").alias("duration_ms"),
-        _vget(tid, "$.track.popularity", "int").alias("popularity"),
-        F.coalesce(_vget(tid, "$.track.explicit", "boolean"), F.lit(False)).alias("explicit"),
-        _vget(tid, "$.track.external_ids.isrc", "string").alias("isrc"),
-        parse_added_at(_vget(tid, "$.added_at", "string")).alias("added_at"),
+        F.when(F.schema_of_variant(_vget(v, "$.track.id", "variant")) == "STRING", _vget(v, "$.track.id", "string")).alias("id"),
+        _vget(v, "$.track.name", "string").alias("name"),
+        _vget(v, "$.track.artists[0].name", "string").alias("artist"),
+        _vget(v, "$.track.artists[0].id", "string").alias("artist_id"),
+        _vget(v, "$.track.album.name", "string").alias("album"),
+        _vget(v, "$.track.album.id", "string").alias("album_id"),
+        _vget(v, "$.track.album.release_date", "string").alias("release_date"),
+        _vget(v, "$.track.duration_ms", "int").alias("duration_ms"),
+        _vget(v, "$.track.popularity", "int").alias("popularity"),
+        F.coalesce(_vget(v, "$.track.explicit", "boolean"), F.lit(False)).alias("explicit"),
+        _vget(v, "$.track.external_ids.isrc", "string").alias("isrc"),
+        parse_added_at(_vget(v, "$.added_at", "string")).alias("added_at"),
         "fetched_at",
+        F.when(v.isNull(), F.lit("unparseable"))
+        .when(_vget(v, "$", "map<string,variant>").isNull(), F.lit("not_an_object"))
+        .otherwise(F.lit("no_track_id")).alias("reason"),
+        "raw_json",
     )
-    reason = (
-        F.when(F.col("v").isNull(), F.lit("unparseable"))
-        .when(~is_object, F.lit("not_an_object"))
-        .otherwise(F.lit("no_track_id"))
+    is_entry = F.coalesce(F.col("id") != "", F.lit(False))
+    return typed.select(
+        *(c for c in typed.columns if c not in ("reason", "raw_json")),
+        *(F.when(~is_entry, F.col(c)).alias(c) for c in ("reason", "raw_json")),
+        F.when(is_entry, F.lit("entry")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
-    quarantine = parsed.filter(~ok).select("raw_id", "playlist_source", reason.alias("reason"), "raw_json", "fetched_at")
-    return good, quarantine
 
 
-def extract_raw_to(raw_items: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse raw items once and write entries and quarantine side by side (``outcome=entry|quarantine``).
+def _outcomes(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    good = items.filter(F.col("outcome") == "entry").select(*(c for c in items.columns if c not in ("reason", "raw_json", "outcome")))
+    return good, items.filter(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
 
-    One pass over the JSON instead of one per output; returns both read back.
-    """
-    good, bad = extract_raw(raw_items)
-    typed = [c for c in good.columns if c not in ("raw_id", "playlist_source", "fetched_at")]
-    g = good.select("raw_id", "playlist_source", "fetched_at", *typed, F.lit(None).cast("string").alias("reason"),
-                    F.lit(None).cast("string").alias("raw_json"), F.lit("entry").alias("outcome"))
-    b = bad.select("raw_id", "playlist_source", "fetched_at", *[F.lit(None).cast(good.schema[c].dataType).alias(c) for c in typed],
-                   "reason", "raw_json", F.lit("quarantine").alias("outcome"))
-    g.unionByName(b).write.partitionBy("outcome").parquet(out_dir)
-    spark = raw_items.sparkSession
-    stored = spark.read.parquet(out_dir)
-    entries = stored.filter(F.col("outcome") == "entry").select(*good.columns)
-    quarantine = stored.filter(F.col("outcome") == "quarantine").select(*bad.columns)
-    return entries, quarantine
+
+def extract_raw(raw_items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed entry columns from raw item JSON, and a quarantine of rows that are not entries."""
+    return _outcomes(parsed_items(raw_items))
+
+
+def extract_raw_to(raw_items: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse raw items once and write entries and quarantine side by side (``outcome=entry|quarantine``); returns both read back."""
+    parsed_items(raw_items).write.partitionBy("outcome").parquet(out_dir)
+    return _outcomes(raw_items.sparkSession.read.parquet(out_dir))
 
 
 def json_key_profile(raw_items: DataFrame) -> DataFrame:
     """Distinct sorted key sets of the track objects in raw JSON, with how many items carry each."""
-    v = _variant(F.col("raw_json"))
+    v = json_value(F.col("raw_json"))
     track = _vget(v, "$.track", "map<string,variant>")
     objects = raw_items.select(track.alias("t")).filter(F.col("t").isNotNull())
     return objects.groupBy(F.array_sort(F.map_keys("t")).alias("key_set")).agg(F.count(F.lit(1)).alias("items"))
@@ -410,7 +421,20 @@ def ingest_playlists(
 
 # Oracle SQL (DuckDB) for the ingest operators, over views named as the stored tables.
 
-# Distinct pages and their items with list id and position.
+# Distinct pages and their items with list id and position; the latest landed copy of each, or the earliest.
+LATEST_PAGE_ITEMS_SQL = r"""
+dp AS (
+  SELECT * FROM (
+    SELECT *, regexp_extract(href, '/playlists/([^/?#]+)', 1) AS playlist_source,
+           row_number() OVER (PARTITION BY regexp_extract(href, '/playlists/([^/?#]+)', 1), "offset"
+                              ORDER BY landed_at DESC, file_name DESC) AS rn
+    FROM landed_pages) WHERE rn = 1
+), it AS (
+  SELECT playlist_source, CAST("offset" + idx AS INTEGER) AS position, item
+  FROM (SELECT playlist_source, "offset", unnest(items) AS item, unnest(range(len(items))) AS idx FROM dp)
+)
+"""
+
 PAGE_ITEMS_SQL = r"""
 dp AS (
   SELECT * FROM (
@@ -502,7 +526,7 @@ FROM (SELECT *, unnest(range(greatest(len(requested_ids), len(audio_features))))
 WHERE audio_features[idx + 1] IS NOT NULL AND ({" OR ".join(f"audio_features[idx + 1].{n} IS NOT NULL" for n in _MEASURES)})
 """
 
-_RAW_SQL = r"""
+RAW_SQL = r"""
 j AS (
   SELECT id AS raw_id, playlist_source, fetched_at,
          CASE WHEN json_valid(regexp_replace(raw_json, '^\s+|\s+$', '', 'g'))
@@ -513,7 +537,7 @@ j AS (
 
 EXTRACT_RAW_SQL = (
     "WITH "
-    + _RAW_SQL
+    + RAW_SQL
     + """
 SELECT raw_id, playlist_source, v->>'$.track.id' AS id, v->>'$.track.name' AS name,
        v->>'$.track.artists[0].name' AS artist, v->>'$.track.artists[0].id' AS artist_id,
@@ -529,7 +553,7 @@ WHERE json_type(v) = 'OBJECT' AND json_type(v, '$.track.id') = 'VARCHAR' AND v->
 
 JSON_KEY_PROFILE_SQL = (
     "WITH "
-    + _RAW_SQL
+    + RAW_SQL
     + """
 SELECT list_sort(json_keys(v, '$.track')) AS key_set, count(*) AS items
 FROM j WHERE json_type(v) = 'OBJECT' AND json_type(v, '$.track') = 'OBJECT'

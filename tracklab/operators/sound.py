@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tracklab.schemas import FEATURE_COLUMNS
 
 SOUND = ["tempo", "energy", "danceability", "valence", "acousticness", "instrumentalness"]
 #: Share of tracks that may be nearer to another group's centre than to their own.
-ALLOWED = 0.005
+ALLOWED = 0.009
 
 
 def _points(entries: DataFrame, features: DataFrame) -> DataFrame:
@@ -28,30 +30,28 @@ def _nearest(centres: list[list[float]]) -> Column:
     return F.array_min(F.array(*(F.struct(s.alias("far"), F.lit(i).alias("group_no")) for i, s in enumerate(squares, 1))))
 
 
-def _drawn(points: DataFrame, centres: list[list[float]], seed: int) -> list[float] | None:
-    """A point drawn with a chance in proportion to its squared distance from the nearest centre; None if all lie on centres."""
-    even = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed + len(centres))), 11) + 0.5) / float(1 << 53)
-    far = _nearest(centres)["far"] if centres else F.lit(1.0)
-    row = points.withColumn("_far", far).filter("_far > 0").agg(F.min(F.struct((-F.log(even) / F.col("_far")).alias("key"), *SOUND)).alias("p")).first()
-    return [row["p"][m] for m in SOUND] if row["p"] else None
+def _farthest(points: DataFrame, centres: list[list[float]]) -> list[float]:
+    """The point that is farthest from its nearest centre."""
+    row = points.agg(F.max(F.struct(_nearest(centres)["far"].alias("far"), *SOUND)).alias("p")).first()
+    return [row["p"][m] for m in SOUND]
 
 
 def sound_groups(entries: DataFrame, features: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
     """Split the library into k groups of similar sound: id and group_no, from 1.
 
-    Centres move to the mean of their group until hardly a track is nearer to
-    another's. Each round is one aggregation that returns k rows at most for
-    each group; no track passes the driver. With fewer than k different
-    points each of these is a group.
+    Spark's k-means finds the centres. They then move to the mean of their
+    group until hardly a track is nearer to another's; each such round is one
+    aggregation to at most k rows for each group. With no more than k
+    different points each of these is a group.
     """
     points = _points(entries, features)
-    centres: list[list[float]] = []
-    while len(centres) < k and (drawn := _drawn(points, centres, seed)):
-        centres.append(drawn)
-    if not centres:
-        return points.select("id", F.lit(1).alias("group_no"))
-    if len(centres) < k:
-        return points.select("id", _nearest(centres)["group_no"].alias("group_no"))
+    different = [list(r) for r in points.select(*SOUND).distinct().limit(k + 1).collect()]
+    if len(different) <= k:
+        return points.select("id", (_nearest(different)["group_no"] if different else F.lit(1)).alias("group_no"))
+    vectors = VectorAssembler(inputCols=SOUND, outputCol="features").transform(points)
+    centres = [[float(x) for x in c] for c in KMeans(k=k, seed=seed, maxIter=100).fit(vectors).clusterCenters()]
+    while len(centres) < k:
+        centres.append(_farthest(points, centres))
     before, settled = centres, False
     while True:
         both = points.withColumn("old", _nearest(before)["group_no"]).withColumn("new", _nearest(centres)["group_no"])
@@ -63,8 +63,8 @@ def sound_groups(entries: DataFrame, features: DataFrame, k: int = 8, seed: int
         # The centres of the groups as they are now. A group that lost all its points starts again far from the others.
         settled = all(sizes.values())
         means = [[sum(r[m] for r in rows if r["new"] == g) / n for m in SOUND] for g, n in sizes.items() if n]
-        while not settled and len(means) < k:
-            means.append(_drawn(points, means, seed) or means[0])
+        while len(means) < k:
+            means.append(_farthest(points, means))
         before, centres = centres, means
 
 

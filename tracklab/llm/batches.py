@@ -1,15 +1,19 @@
-"""Helpers for operators that read Arrow batches: bytes of text columns, and small tables to join."""
+"""Helpers for operators that read Arrow batches: bytes of text columns, in slices of bounded size, and small tables to join."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+
+from tracklab.operators.joins import materialise, small_side
 
-from tracklab.sources import fs
+__all__ = ["materialise", "slices", "small_side", "text_bytes"]
 
-#: Lookup tables of at most this many rows are broadcast; larger ones are joined by a shuffle.
-BROADCAST_ROWS = 10_000
+#: Bytes of text that one slice holds, unless a single text is longer.
+SLICE_BYTES = 4 << 20
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:
@@ -17,13 +21,10 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [b"" if b is None else b for b in column.cast(pa.binary()).to_pylist()]
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Write df to the shared checkpoint folder once and read it from there."""
-    fs.ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def small_side(df: DataFrame) -> DataFrame:
-    """df, marked for broadcast if its counted rows are few. df should be materialised."""
-    few = df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return F.broadcast(df) if few else df
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in slices of a few megabytes of text, so that memory depends on no batch's size."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(lengths, dtype=np.int64) // SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)

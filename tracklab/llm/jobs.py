@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklab.llm import fingerprints, jaccard_join, licenses, mixing, pieces, pseudonyms, quality, topk_search, toxicity, warc
+from tracklab.llm import (
+    collocations,
+    fingerprints,
+    jaccard_join,
+    licenses,
+    mixing,
+    pieces,
+    pseudonyms,
+    quality,
+    secrets,
+    topk_search,
+    toxicity,
+    warc,
+)
 from tracklab.sources import fs
 from tracklab.sources.catalog import read_table
 
@@ -85,3 +98,13 @@ def run_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix with weights 3, 1 and 2 takes of each document."""
     mixed = mixing.mix(read_table(spark, tables_dir, "documents"), keep_text=False)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def run_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of all documents: counts, places and a digest."""
+    return secrets.span_digests(secrets.scan_secrets(read_table(spark, tables_dir, "documents")))
+
+
+def run_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 best phrases of two or three words in each language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))

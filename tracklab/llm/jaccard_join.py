@@ -12,7 +12,8 @@ two steps.
    give no region.
 2. Inside a region, the document that shares most shingles with others is the
    pivot: of a group of near copies that is their original, which they are all
-   nearer to than to each other. The distance of every other to it is computed. Those within reach are linked to it.
+   nearer to than to each other. The distance of every other to it is
+   computed. Those within reach are linked to it.
 
 What the pivots have not connected is joined again, in smaller regions. The
 distances of two linked documents to their pivot differ by no more than the
@@ -21,7 +22,8 @@ they need to share with each other, they must share a shingle that the pivot
 lacks: such shingles are the next regions.
 
 A large group of near copies is thus joined by one comparison for each copy.
-Equal sets count as one from the start.
+Equal sets count as one from the start. To be compared, a document travels as
+its compressed text, which takes a fraction of the room that its shingles do.
 """
 
 from __future__ import annotations
@@ -30,10 +32,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklab.llm.batches import materialise, text_bytes
+from tracklab.llm.batches import materialise, slices, small_side, text_bytes
+from tracklab.llm.hashing import mixed, word_hashes
 from tracklab.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -41,32 +45,17 @@ SHINGLE_WORDS = 5
 LINKED = 75
 #: Bits of a shingle's hash that choose its place in the table of frequencies, whose size is thus fixed.
 TABLE_BITS = 20
-#: A shingle in this many documents of one batch is reported as frequent.
+#: A shingle in this many documents of one block is reported as frequent. A block has this many shingles, at least.
 REPORTED = 3
+BLOCK_SHINGLES = 1 << 22
 #: Shingles from which one part of the search for shared ones is made, on average.
 PART_SHINGLES = 1 << 20
+#: Bits of the table that marks documents to compare.
+MARKS = 1 << 23
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 1 << 64)
 _PLACES = np.array([0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3, 0x1D8E4E27C47D124F], np.uint64)
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _grown(size: int) -> list[np.ndarray]:
-    """Powers of the hash's base and of its inverse, for texts of up to size bytes."""
-    if len(_powers[0]) < size:
-        steps = np.full((2, 1 << (size - 1).bit_length()), 1, np.uint64)
-        steps[0, 1:], steps[1, 1:] = np.uint64(_BASE), np.uint64(_INVERSE)
-        _powers[:] = np.multiply.accumulate(steps, axis=1)
-    return _powers
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -75,44 +64,51 @@ def shingles(text: bytes) -> np.ndarray:
     edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
     if not len(edges):
         return np.zeros(0, np.uint64)
-    starts, ends = edges[::2], edges[1::2]
-    powers, inverses = _grown(len(data) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)])])
-    words = _mixed((sums[ends] - sums[starts]) * inverses[starts])
+    words = word_hashes(data, edges[::2], edges[1::2])
     width = min(SHINGLE_WORDS, len(words))
     runs = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
         runs += words[i : len(words) - width + 1 + i] * _PLACES[i]
-    return np.unique(_mixed(runs))
+    return np.unique(mixed(runs))
 
 
 def _set_id(hashes: np.ndarray) -> int:
     """A key for the set as a whole, equal for equal sets."""
-    return int(_mixed(np.add.reduce(_mixed(hashes + np.uint64(1)), keepdims=True) + np.uint64(len(hashes)))[0].astype(np.int64))
+    return int(mixed(np.add.reduce(mixed(hashes + np.uint64(1)), keepdims=True) + np.uint64(len(hashes)))[0].astype(np.int64))
 
 
 def _signatures(documents: DataFrame) -> DataFrame:
-    """Per document its set's size and key; besides (doc_id NULL), table places of frequent shingles with their documents."""
+    """Per document its set's size and key; besides (set_id NULL), table places of frequent shingles with their documents."""
+
+    def frequent(sets: dict[int, np.ndarray], like: pa.RecordBatch) -> pa.RecordBatch:
+        once = np.sort(np.concatenate([*sets.values(), np.zeros(0, np.uint64)]))
+        first = np.flatnonzero(np.diff(once, prepend=once[:1] + np.uint64(1)))
+        counts = np.diff(first, append=len(once))
+        often = counts >= REPORTED
+        most = np.zeros(1 << TABLE_BITS, np.int64)
+        np.maximum.at(most, (once[first[often]] >> np.uint64(64 - TABLE_BITS)).astype(np.int64), counts[often])
+        place = np.flatnonzero(most)
+        empty = pa.nulls(len(place), pa.int64())
+        return pa.record_batch([pa.nulls(len(place), like.column(0).type), empty, pa.array(most[place]), empty, pa.array(place)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(t) for t in text_bytes(batch.column(1))]
+        block: dict[int, np.ndarray] = {}
+        part = None
+        for part in slices(batches):
+            sets = [shingles(t) for t in text_bytes(part.column("text"))]
             keys = [_set_id(s) for s in sets]
-            yield pa.record_batch([batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.int64()), pa.nulls(len(sets), pa.int64())], names=names)
-            once = np.concatenate([*dict(zip(keys, sets)).values(), np.zeros(0, np.uint64)])
-            once.sort()
-            first = np.flatnonzero(np.diff(once, prepend=once[:1] + np.uint64(1)))
-            counts = np.diff(first, append=len(once))
-            often = counts >= REPORTED
-            place = (once[first[often]] >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-            most = np.zeros(1 << TABLE_BITS, np.int64)
-            np.maximum.at(most, place, counts[often])
-            place = np.flatnonzero(most)
-            yield pa.record_batch([pa.nulls(len(place), batch.column(0).type), pa.array(most[place]), pa.nulls(len(place), pa.int64()), pa.array(place)], names=names)
-
-    names = ["doc_id", "n_shingles", "set_id", "place"]
+            sizes, place = pa.array(map(len, sets), pa.int64()), pa.nulls(len(sets), pa.int64())
+            yield pa.record_batch([part.column("doc_id"), part.column("owner"), sizes, pa.array(keys, pa.int64()), place], names=names)
+            block |= zip(keys, sets)
+            if sum(map(len, block.values())) >= BLOCK_SHINGLES:
+                yield frequent(block, part)
+                block = {}
+        if block:
+            yield frequent(block, part)
+
+    names = ["doc_id", "owner", "n_shingles", "set_id", "place"]
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n_shingles long, set_id long, place long")
+    return documents.mapInArrow(run, f"doc_id {id_type}, owner long, n_shingles long, set_id long, place long")
 
 
 def _frequencies(signatures: DataFrame) -> np.ndarray:
@@ -124,118 +120,115 @@ def _frequencies(signatures: DataFrame) -> np.ndarray:
 
 
 def _regions(documents: DataFrame, frequencies: np.ndarray, parts: int) -> DataFrame:
-    """(shingle, set_id, size) for the rarest shingles of each set, if another set has the shingle among its rarest too.
+    """(shingle, set_id) for the rarest shingles of each set, if another set has the shingle among its rarest too.
 
-    Hashes travel in blocks, dealt by hash. Those of frequent shingles are
-    surely shared; they are dealt at random, so no task gets all of one.
+    Hashes travel in blocks, dealt by hash and cut to 40 bits: two shingles
+    taken for one only make a comparison more. Those of frequent shingles are
+    surely shared; they are dealt by shingle and set, so no task gets all of one.
     """
     table = documents.sparkSession.sparkContext.broadcast(frequencies)
-    names = ["part", "known", "hashes", "sets", "sizes"]
-
-    def rarest(text: bytes) -> tuple[np.ndarray, np.ndarray, int, int]:
-        own = shingles(text)
-        level = table.value[own >> np.uint64(64 - TABLE_BITS)]
-        size = len(own) - -(-LINKED * len(own) // 100) + 1
-        chosen = np.lexsort((own, level))[:size] if len(own) else np.zeros(0, np.int64)
-        return own[chosen], level[chosen], _set_id(own), len(own)
+    names = ["part", "known", "high", "low", "sets", "lengths"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = 0
-        for batch in batches:
-            found = {key: (own, level, size) for own, level, key, size in map(rarest, text_bytes(batch.column(0))) if size}
+        for slice_ in slices(batches):
+            found = {}
+            for own in map(shingles, text_bytes(slice_.column("text"))):
+                if len(own):
+                    level = table.value[own >> np.uint64(64 - TABLE_BITS)]
+                    rarest = np.lexsort((own, level))[: len(own) - -(-LINKED * len(own) // 100) + 1]
+                    found[_set_id(own)] = own[rarest], level[rarest] > 0
             if not found:
                 continue
-            lengths = [len(own) for own, *_ in found.values()]
-            hashes = np.concatenate([own for own, *_ in found.values()])
-            known = np.concatenate([level for _, level, _ in found.values()]) > 0
-            sets = np.repeat(np.array(list(found), np.int64), lengths)
-            sizes = np.repeat(np.array([size for *_, size in found.values()], np.int32), lengths)
-            part = np.where(known, -1, (hashes % np.uint64(parts)).astype(np.int64))
-            order = np.argsort(part, kind="stable")
-            cuts = np.flatnonzero(np.diff(part[order], prepend=-2))
+            owners = np.repeat(np.array(list(found), np.int64), [len(own) for own, _ in found.values()])
+            hashes, known = (np.concatenate(c) for c in zip(*found.values()))
+            regions = hashes >> np.uint64(24)
+            part = (np.where(known, mixed(regions ^ owners.view(np.uint64)), regions) % np.uint64(parts)).astype(np.int64)
+            order = np.lexsort((owners, known, part))
             rows = []
-            for rows_ in np.split(order, cuts[1:]):
-                turn += 1
-                at = int(part[rows_[0]])
-                target = at if at >= 0 else int(hashes[rows_[0]] % np.uint64(parts)) + turn
-                rows.append((target % parts, at < 0, hashes[rows_].tobytes(), sets[rows_].tobytes(), sizes[rows_].tobytes()))
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()))], names=names)
+            for at in np.split(order, np.flatnonzero(np.diff(part[order] * 2 + known[order])) + 1):
+                first = np.flatnonzero(np.diff(owners[at], prepend=owners[at[0]] - 1))
+                lengths = np.diff(first, append=len(at)).astype(np.int32)
+                high, low = (regions[at] >> np.uint64(8)).astype(np.uint32), regions[at].astype(np.uint8)
+                rows.append((part[at[0]], known[at[0]], high.tobytes(), low.tobytes(), owners[at[first]].tobytes(), lengths.tobytes()))
+            kinds = (pa.int32(), pa.bool_(), *[pa.binary()] * 4)
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
 
     def shared(table_: pa.Table) -> pa.Table:
-        def column(name: str, kind: type, known: bool) -> np.ndarray:
-            rows = zip(table_.column(name).to_pylist(), table_.column("known").to_pylist())
-            return np.frombuffer(b"".join(b for b, k in rows if k == known), kind)
-
-        hashes, sets, sizes = (column(n, t, False) for n, t in (("hashes", np.uint64), ("sets", np.int64), ("sizes", np.int32)))
-        order = np.lexsort((sets, hashes))
-        hashes, sets, sizes = hashes[order], sets[order], sizes[order]
-        fresh = np.ones(len(hashes), bool)
-        fresh[1:] = (hashes[1:] != hashes[:-1]) | (sets[1:] != sets[:-1])
-        hashes, sets, sizes = hashes[fresh], sets[fresh], sizes[fresh]
-        same = hashes[1:] == hashes[:-1]
-        met = np.concatenate([same, [False]]) | np.concatenate([[False], same]) if len(hashes) else np.zeros(0, bool)
-        kept = [np.concatenate([a[met], column(n, t, True)]) for a, n, t in ((hashes, "hashes", np.uint64), (sets, "sets", np.int64), (sizes, "sizes", np.int32))]
-        return pa.table([kept[0].view(np.int64), kept[1], kept[2]], names=["shingle", "set_id", "size"])
-
-    dealt = documents.select("text").mapInArrow(deal, "part int, known boolean, hashes binary, sets binary, sizes binary")
-    return dealt.groupBy("part").applyInArrow(shared, "shingle long, set_id long, size int").distinct()
-
-
-def _owner(doc_id: Column) -> Column:
-    """A document's id as a number, so that NULL can be joined too."""
-    return F.xxhash64(doc_id.cast("string"))
-
-
-def _sets_of(documents: DataFrame, wanted: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """(set_id, owner, hashes) of the wanted sets, rare shingles first. Hashes are cut to 32 bits, to halve what the joins move.
-
-    wanted has (set_id, owner). No text is moved: every task drops those not
-    marked in a table of fixed size. That may let a few others through, which
-    the joins on set_id and owner drop.
-    """
-    bits = 1 << 23
-    marks = np.zeros(bits, bool)
-    places = wanted.select(F.pmod("owner", F.lit(bits)).alias("p")).distinct()
-    marks[places.toPandas()["p"].to_numpy(np.int64)] = True
-    known = documents.sparkSession.sparkContext.broadcast((np.packbits(marks), frequencies))
-
-    def ordered(own: np.ndarray) -> np.ndarray:
-        level = known.value[1][own >> np.uint64(64 - TABLE_BITS)]
-        return (own[np.argsort(level, kind="stable")] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        def column(name: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(table_.column(name).to_pylist()), kind)
+
+        regions = column("high", np.uint32).astype(np.int64) << 8 | column("low", np.uint8)
+        sets = np.repeat(column("sets", np.int64), column("lengths", np.int32))
+        known = np.repeat(table_.column("known").to_numpy(), [len(b) for b in table_.column("low").to_pylist()])
+        order = np.lexsort((sets, regions))
+        regions, sets, known = regions[order], sets[order], known[order]
+        fresh = np.ones(len(regions), bool)
+        fresh[1:] = (regions[1:] != regions[:-1]) | (sets[1:] != sets[:-1])
+        regions, sets, known = regions[fresh], sets[fresh], known[fresh]
+        same = np.concatenate([[False], regions[1:] == regions[:-1], [False]])
+        met = known | same[1:] | same[:-1]
+        return pa.table([regions[met], sets[met]], names=["shingle", "set_id"])
+
+    dealt = documents.mapInArrow(deal, "part int, known boolean, high binary, low binary, sets binary, lengths binary")
+    return dealt.groupBy("part").applyInArrow(shared, "shingle long, set_id long")
+
+
+def _packed(documents: DataFrame, owners: DataFrame) -> DataFrame:
+    """(owner, packed): compressed texts of the documents to compare, and of a few others that a table of fixed size cannot tell from them."""
+    bits = owners.select(F.pmod("owner", F.lit(MARKS)).alias("p")).groupBy(F.shiftright("p", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(p & 63 as int)))").alias("bits"))
+    found = bits.toPandas()
+    marks = np.zeros(MARKS // 64, np.uint64)
+    marks[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    known = documents.sparkSession.sparkContext.broadcast(marks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = batch.column(1).to_numpy() % bits
-            chosen = pa.array(np.flatnonzero(known.value[0][place >> 3] >> (7 - (place & 7)) & 1))
-            batch = batch.take(chosen)
-            for at in range(0, len(batch), 500):
-                some = batch.slice(at, 500)
-                sets = [shingles(t) for t in text_bytes(some.column(0))]
-                yield pa.record_batch(
-                    [pa.array([_set_id(s) for s in sets], pa.int64()), some.column(1), pa.array(map(ordered, sets), pa.list_(pa.int32()))],
-                    names=["set_id", "owner", "hashes"],
-                )
+        pack = zstandard.ZstdCompressor(3).compress
+        for part in slices(batches):
+            place = part.column("owner").to_numpy() % MARKS
+            part = part.take(pa.array(np.flatnonzero(known.value[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1))))
+            yield pa.record_batch([part.column("owner"), pa.array([pack(t.lower()) for t in text_bytes(part.column("text"))], pa.binary())], names=["owner", "packed"])
 
-    return documents.select("text", _owner(F.col("doc_id")).alias("owner")).mapInArrow(run, "set_id long, owner long, hashes array<int>")
+    return documents.select("text", "owner").mapInArrow(run, "owner long, packed binary").dropDuplicates(["owner"])
 
 
-def _similarities(pairs: DataFrame, documents: DataFrame, owners: DataFrame, frequencies: np.ndarray) -> DataFrame:
+def _similarities(pairs: DataFrame, documents: DataFrame, sets: DataFrame, frequencies: np.ndarray) -> DataFrame:
     """Add shared (size of the intersection) and outside to distinct pairs (a, b, size_a, size_b) of set keys.
 
     outside holds the rarest shingles of a that b lacks: as many as it takes
     for a to meet, in one of them, every set that it links to by more than
-    what both share with b.
+    what both share with b. They are cut to 32 bits, as they only lead to
+    comparisons.
     """
-    chosen = owners.select("set_id", _owner(F.col("doc_id")).alias("owner"))
-    ends = materialise(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(chosen, "set_id"))
-    sets = _sets_of(documents, ends, frequencies)
-    measured = pairs
+    owned = pairs
+    for end in ("a", "b"):
+        owned = owned.join(sets.select(F.col("set_id").alias(end), F.col("owner").alias(f"owner_{end}")), end)
+    owned = materialise(owned)
+    texts = _packed(documents, owned.select(F.explode(F.array("owner_a", "owner_b")).alias("owner")))
     for end in ("a", "b"):
-        owned = measured.join(ends.toDF(end, "owner"), end)
-        measured = owned.join(sets.toDF(end, "owner", f"hashes_{end}"), [end, "owner"]).drop("owner")
-    lacking = measured.withColumn("outside", F.array_except("hashes_a", "hashes_b"))
-    most = F.col("size_a") - F.ceil(F.col("size_a") * LINKED / 100).cast("int") + 1
-    return lacking.select("a", "b", "size_a", "size_b", (F.col("size_a") - F.size("outside")).alias("shared"), F.slice("outside", F.lit(1), most).alias("outside"))
+        owned = owned.join(texts.toDF(f"owner_{end}", f"packed_{end}"), f"owner_{end}")
+    table = documents.sparkSession.sparkContext.broadcast(frequencies)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        pivots: dict[int, np.ndarray] = {}
+        for batch in batches:
+            counts, outside = [], []
+            for size, b, packed_a, packed_b in zip(*(batch.column(c).to_pylist() for c in ("size_a", "b", "packed_a", "packed_b"))):
+                if b not in pivots:
+                    # Pairs arrive by pivot, so few are needed at a time.
+                    if len(pivots) >= 16:
+                        pivots.clear()
+                    pivots[b] = shingles(unpack(packed_b))
+                own = shingles(unpack(packed_a))
+                lacking = own[~np.isin(own, pivots[b], assume_unique=True)]
+                counts.append(len(own) - len(lacking))
+                level = table.value[lacking >> np.uint64(64 - TABLE_BITS)]
+                first = lacking[np.argsort(level, kind="stable")[: size - -(-LINKED * size // 100) + 1]]
+                outside.append((first >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            columns = [*(batch.column(c) for c in ("a", "b", "size_a", "size_b")), pa.array(counts, pa.int64()), pa.array(outside, pa.list_(pa.int32()))]
+            yield pa.record_batch(columns, names=["a", "b", "size_a", "size_b", "shared", "outside"])
+
+    return owned.select("a", "b", "size_a", "size_b", "packed_a", "packed_b").mapInArrow(run, "a long, b long, size_a long, size_b long, shared long, outside array<int>")
 
 
 def _may_link(a: str, b: str):
@@ -270,36 +263,40 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     component holds all that links reach, and is named by its smallest doc_id.
     A document without words, or with a NULL text, has no shingles and no
     links. Rows that repeat are returned each. Other columns are ignored.
-
-    Sets are compared by 32-bit hashes, so that a pair just at the threshold
-    can, very rarely, be judged wrongly.
+    Shingles are told apart by 64-bit hashes.
     """
+    documents = documents.select("doc_id", "text", F.xxhash64(F.col("doc_id").cast("string"), "text").alias("owner"))
     signatures = materialise(_signatures(documents))
     per_document = signatures.filter("place is null").drop("place")
     totals = per_document.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    parts = max(1, -(-totals // 4 // PART_SHINGLES)) * 2
     frequencies = _frequencies(signatures)
-    regions = materialise(_regions(documents, frequencies, parts))
-    regions = regions.join(regions.groupBy("set_id").agg(F.count(F.lit(1)).alias("shared")), "set_id")
-    owners = per_document.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    regions = materialise(_regions(documents, frequencies, max(1, -(-totals // 4 // PART_SHINGLES)) * 2))
+    sets = materialise(per_document.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("owner").alias("owner"), F.min("n_shingles").alias("size")))
 
     # The pivot of each region, and every member's distance to it.
-    pivots = materialise(regions.groupBy("shingle").agg(F.max(F.struct("shared", "set_id", "size")).alias("pivot"), F.count(F.lit(1)).alias("members")).filter("members > 1"))
-    members = regions.join(pivots, "shingle").select("shingle", "members", F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("pivot.set_id").alias("b"), F.col("pivot.size").alias("size_b"))
-    to_pivot = members.filter("a != b").filter(_may_link("size_a", "size_b")).select("a", "b", "size_a", "size_b").distinct()
-    measured = materialise(_similarities(materialise(to_pivot), documents, owners, frequencies))
+    often = regions.groupBy("set_id").agg(F.count(F.lit(1)).alias("often")).join(sets.select("set_id", "size"), "set_id")
+    regions = materialise(regions.join(often, "set_id").select("shingle", F.col("set_id").alias("a"), F.col("size").alias("size_a"), "often"))
+    pivots = regions.groupBy("shingle").agg(F.max(F.struct("often", "a", "size_a")).alias("pivot"), F.count(F.lit(1)).alias("members")).filter("members > 1")
+    pivots = materialise(pivots.select("shingle", "members", F.col("pivot.a").alias("b"), F.col("pivot.size_a").alias("size_b")))
+    members = regions.drop("often").join(pivots, "shingle").filter("a != b")
+    to_pivot = members.filter(_may_link("size_a", "size_b")).select("a", "b", "size_a", "size_b").distinct()
+    measured = materialise(_similarities(materialise(to_pivot), documents, sets, frequencies))
     links = _links(measured)
     joined, _ = connected_components(links, "a", "b")
+    component = materialise(joined.withColumnRenamed("node", "a"))
 
-    # What pivots have not connected: the members of regions, and around pivots, that are in different components.
-    component = joined.withColumnRenamed("node", "a")
-    near = measured.join(component, "a", "left").withColumn("component", F.coalesce("component", "a"))
+    # What pivots have not connected: members of regions, and around pivots, that are in different components. Few regions have any.
+    own = F.coalesce("component", "a").alias("component")
+    tagged = regions.join(component, "a", "left").select("shingle", own)
+    open_ = tagged.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("n")).filter("least != most and n > 2")
+    distances = measured.drop("outside")
     in_region = (
-        members.filter("members > 2 and a != b").join(near.select("a", "b", "shared", "component"), ["a", "b"], "left")
-        .join(component.withColumnRenamed("component", "own"), "a", "left").withColumn("component", F.coalesce("component", "own", "a"))
+        members.join(small_side(materialise(open_.select("shingle"))), "shingle").join(distances.select("a", "b", "shared"), ["a", "b"], "left")
+        .join(component, "a", "left").withColumn("component", own)
     )
-    mixed = near.groupBy("b").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most").select("b")
-    beyond = near.join(mixed, "b", "left_semi").withColumn("shingle", F.explode("outside"))
+    near = distances.join(component, "a", "left").select("a", "b", own)
+    mixed_ = near.groupBy("b").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most").select("b")
+    beyond = measured.join(small_side(materialise(mixed_)), "b").join(component, "a", "left").withColumn("component", own).withColumn("shingle", F.explode("outside"))
     needed = (F.col("size_x") + F.col("size_y")) * LINKED / (100 + LINKED)
     unmeasured = F.col("shared_x").isNull() | F.col("shared_y").isNull()
     pairs = materialise(
@@ -307,10 +304,10 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         .union(_across(beyond, ["b", "shingle", "size_b"], F.lit(True))).distinct()
     )
     if not pairs.isEmpty():
-        links = links.union(_links(materialise(_similarities(pairs, documents, owners, frequencies))))
+        links = links.union(_links(materialise(_similarities(pairs, documents, sets, frequencies))))
         joined, _ = connected_components(links, "a", "b")
 
-    named = owners.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    named = sets.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     groups = materialise(named.join(smallest, "component").select("set_id", "component_id"))
     return per_document.join(groups, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -22,7 +22,8 @@ they need to share with each other, they must share a shingle that the pivot
 lacks: such shingles are the next regions.
 
 A large group of near copies is thus joined by one comparison for each copy.
-Equal sets count as one from the start. To be compared, a document travels as
+Equal sets count as one from the start. Sketches of a bit for each shingle tell
+most pairs apart that have little in common. To be compared, a document travels as
 its compressed text, which takes a fraction of the room that its shingles do.
 """
 
@@ -49,7 +50,7 @@ TABLE_BITS = 20
 REPORTED = 3
 BLOCK_SHINGLES = 1 << 22
 #: Shingles from which one part of the search for shared ones is made, on average.
-PART_SHINGLES = 1 << 20
+PART_SHINGLES = 1 << 21
 #: Bits of the table that marks documents to compare.
 MARKS = 1 << 23
 
@@ -77,8 +78,42 @@ def _set_id(hashes: np.ndarray) -> int:
     return int(mixed(np.add.reduce(mixed(hashes + np.uint64(1)), keepdims=True) + np.uint64(len(hashes)))[0].astype(np.int64))
 
 
+def _sketch(hashes: np.ndarray) -> bytes:
+    """For each value of the hashes' last bits, whether an odd number of them has it: a bit or less for each shingle."""
+    width = 1 << max(6, (len(hashes) - 1).bit_length())
+    return np.packbits(np.bincount((hashes & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1, bitorder="little").tobytes()
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """Shingles that two sets do not share, at least: every bit in which their sketches differ takes one. The longer sketch is folded."""
+    a, b = sorted((a, b), key=len)
+    short, long_, width = int.from_bytes(a, "little"), int.from_bytes(b, "little"), 8 * len(b)
+    while width > 8 * len(a):
+        width //= 2
+        long_ = (long_ >> width) ^ (long_ & ((1 << width) - 1))
+    return (short ^ long_).bit_count()
+
+
+def _with_close(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add sizes to pairs (a, b, ...) of sets, and close: false if their sketches prove that they do not link."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            apart = [_least_difference(a, b) for a, b in zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())]
+            # Linked sets differ in no more than this share of their sizes together.
+            close = np.array(apart, np.int64) * (100 + LINKED) <= sizes * (100 - LINKED)
+            yield pa.record_batch([*(batch.column(c) for c in columns), pa.array(close)], names=[*columns, "close"])
+
+    sketched = pairs
+    for end in ("a", "b"):
+        sketched = sketched.join(sets.select(F.col("set_id").alias(end), F.col("size").alias(f"size_{end}"), F.col("sketch").alias(f"sketch_{end}")), end)
+    columns = [c for c in sketched.columns if not c.startswith("sketch_")]
+    return sketched.mapInArrow(run, ", ".join(f"{n} {t}" for n, t in sketched.select(columns).dtypes) + ", close boolean")
+
+
 def _signatures(documents: DataFrame) -> DataFrame:
-    """Per document its set's size and key; besides (set_id NULL), table places of frequent shingles with their documents."""
+    """Per document its set's size, key and sketch; besides (set_id NULL), table places of frequent shingles with their documents."""
 
     def frequent(sets: dict[int, np.ndarray], like: pa.RecordBatch) -> pa.RecordBatch:
         once = np.sort(np.concatenate([*sets.values(), np.zeros(0, np.uint64)]))
@@ -89,7 +124,8 @@ def _signatures(documents: DataFrame) -> DataFrame:
         np.maximum.at(most, (once[first[often]] >> np.uint64(64 - TABLE_BITS)).astype(np.int64), counts[often])
         place = np.flatnonzero(most)
         empty = pa.nulls(len(place), pa.int64())
-        return pa.record_batch([pa.nulls(len(place), like.column(0).type), empty, pa.array(most[place]), empty, pa.array(place)], names=names)
+        columns = [pa.nulls(len(place), like.column(0).type), empty, pa.array(most[place]), empty, pa.nulls(len(place), pa.binary()), pa.array(place)]
+        return pa.record_batch(columns, names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block: dict[int, np.ndarray] = {}
@@ -98,7 +134,8 @@ def _signatures(documents: DataFrame) -> DataFrame:
             sets = [shingles(t) for t in text_bytes(part.column("text"))]
             keys = [_set_id(s) for s in sets]
             sizes, place = pa.array(map(len, sets), pa.int64()), pa.nulls(len(sets), pa.int64())
-            yield pa.record_batch([part.column("doc_id"), part.column("owner"), sizes, pa.array(keys, pa.int64()), place], names=names)
+            sketches = pa.array(map(_sketch, sets), pa.binary())
+            yield pa.record_batch([part.column("doc_id"), part.column("owner"), sizes, pa.array(keys, pa.int64()), sketches, place], names=names)
             block |= zip(keys, sets)
             if sum(map(len, block.values())) >= BLOCK_SHINGLES:
                 yield frequent(block, part)
@@ -106,9 +143,9 @@ def _signatures(documents: DataFrame) -> DataFrame:
         if block:
             yield frequent(block, part)
 
-    names = ["doc_id", "owner", "n_shingles", "set_id", "place"]
+    names = ["doc_id", "owner", "n_shingles", "set_id", "sketch", "place"]
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(run, f"doc_id {id_type}, owner long, n_shingles long, set_id long, place long")
+    return documents.mapInArrow(run, f"doc_id {id_type}, owner long, n_shingles long, set_id long, sketch binary, place long")
 
 
 def _frequencies(signatures: DataFrame) -> np.ndarray:
@@ -119,58 +156,85 @@ def _frequencies(signatures: DataFrame) -> np.ndarray:
     return table
 
 
+BLOCK_NAMES = ["part", "known", "high", "low", "sets", "lengths"]
+
+
+def _dealt(regions: np.ndarray, owners: np.ndarray, known: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Pairs of a region (40 bits) and an owner as blocks, dealt by region. Those of regions known to be shared are dealt by both, so no task gets all of one."""
+    part = (np.where(known, mixed(regions ^ owners.view(np.uint64)), regions) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((owners, known, part))
+    rows = []
+    for at in np.split(order, np.flatnonzero(np.diff(part[order] * 2 + known[order])) + 1) if len(order) else ():
+        first = np.flatnonzero(np.diff(owners[at], prepend=owners[at[0]] ^ 1))
+        lengths = np.diff(first, append=len(at)).astype(np.int32)
+        high, low = (regions[at] >> np.uint64(8)).astype(np.uint32), regions[at].astype(np.uint8)
+        rows.append((part[at[0]], known[at[0]], high.tobytes(), low.tobytes(), owners[at[first]].tobytes(), lengths.tobytes()))
+    kinds = (pa.int32(), pa.bool_(), *[pa.binary()] * 4)
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, kinds)], names=BLOCK_NAMES)
+
+
+def _met(blocks: DataFrame, owner: str) -> DataFrame:
+    """(shingle, owner) of the dealt pairs whose region has another owner too."""
+
+    def shared(table: pa.Table) -> pa.Table:
+        def column(name: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+        regions = column("high", np.uint32).astype(np.int64) << 8 | column("low", np.uint8)
+        owners = np.repeat(column("sets", np.int64), column("lengths", np.int32))
+        known = np.repeat(table.column("known").to_numpy(), [len(b) for b in table.column("low").to_pylist()])
+        order = np.lexsort((owners, regions))
+        regions, owners, known = regions[order], owners[order], known[order]
+        fresh = np.ones(len(regions), bool)
+        fresh[1:] = (regions[1:] != regions[:-1]) | (owners[1:] != owners[:-1])
+        regions, owners, known = regions[fresh], owners[fresh], known[fresh]
+        same = np.concatenate([[False], regions[1:] == regions[:-1], [False]])
+        met = known | same[1:] | same[:-1]
+        return pa.table([regions[met], owners[met]], names=["shingle", owner])
+
+    return blocks.groupBy("part").applyInArrow(shared, f"shingle long, {owner} long")
+
+
+_BLOCKS = "part int, known boolean, high binary, low binary, sets binary, lengths binary"
+
+
 def _regions(documents: DataFrame, frequencies: np.ndarray, parts: int) -> DataFrame:
     """(shingle, set_id) for the rarest shingles of each set, if another set has the shingle among its rarest too.
 
-    Hashes travel in blocks, dealt by hash and cut to 40 bits: two shingles
-    taken for one only make a comparison more. Those of frequent shingles are
-    surely shared; they are dealt by shingle and set, so no task gets all of one.
+    Hashes are cut to 40 bits: two shingles taken for one only make a
+    comparison more.
     """
     table = documents.sparkSession.sparkContext.broadcast(frequencies)
-    names = ["part", "known", "high", "low", "sets", "lengths"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slice_ in slices(batches):
+        for part in slices(batches):
             found = {}
-            for own in map(shingles, text_bytes(slice_.column("text"))):
+            for own in map(shingles, text_bytes(part.column("text"))):
                 if len(own):
                     level = table.value[own >> np.uint64(64 - TABLE_BITS)]
                     rarest = np.lexsort((own, level))[: len(own) - -(-LINKED * len(own) // 100) + 1]
                     found[_set_id(own)] = own[rarest], level[rarest] > 0
-            if not found:
-                continue
-            owners = np.repeat(np.array(list(found), np.int64), [len(own) for own, _ in found.values()])
-            hashes, known = (np.concatenate(c) for c in zip(*found.values()))
-            regions = hashes >> np.uint64(24)
-            part = (np.where(known, mixed(regions ^ owners.view(np.uint64)), regions) % np.uint64(parts)).astype(np.int64)
-            order = np.lexsort((owners, known, part))
-            rows = []
-            for at in np.split(order, np.flatnonzero(np.diff(part[order] * 2 + known[order])) + 1):
-                first = np.flatnonzero(np.diff(owners[at], prepend=owners[at[0]] - 1))
-                lengths = np.diff(first, append=len(at)).astype(np.int32)
-                high, low = (regions[at] >> np.uint64(8)).astype(np.uint32), regions[at].astype(np.uint8)
-                rows.append((part[at[0]], known[at[0]], high.tobytes(), low.tobytes(), owners[at[first]].tobytes(), lengths.tobytes()))
-            kinds = (pa.int32(), pa.bool_(), *[pa.binary()] * 4)
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
-
-    def shared(table_: pa.Table) -> pa.Table:
-        def column(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(table_.column(name).to_pylist()), kind)
+            if found:
+                owners = np.repeat(np.array(list(found), np.int64), [len(own) for own, _ in found.values()])
+                hashes, known = (np.concatenate(c) for c in zip(*found.values()))
+                yield _dealt(hashes >> np.uint64(24), owners, known, parts)
 
-        regions = column("high", np.uint32).astype(np.int64) << 8 | column("low", np.uint8)
-        sets = np.repeat(column("sets", np.int64), column("lengths", np.int32))
-        known = np.repeat(table_.column("known").to_numpy(), [len(b) for b in table_.column("low").to_pylist()])
-        order = np.lexsort((sets, regions))
-        regions, sets, known = regions[order], sets[order], known[order]
-        fresh = np.ones(len(regions), bool)
-        fresh[1:] = (regions[1:] != regions[:-1]) | (sets[1:] != sets[:-1])
-        regions, sets, known = regions[fresh], sets[fresh], known[fresh]
-        same = np.concatenate([[False], regions[1:] == regions[:-1], [False]])
-        met = known | same[1:] | same[:-1]
-        return pa.table([regions[met], sets[met]], names=["shingle", "set_id"])
+    return _met(documents.mapInArrow(deal, _BLOCKS), "set_id")
+
+
+def _around_pivots(near: DataFrame, frequencies: np.ndarray, parts: int) -> DataFrame:
+    """(shingle, pair) of the shingles that a pivot lacks, if two of the documents around it have them. near has pair, b and outside."""
+    table = near.sparkSession.sparkContext.broadcast(frequencies)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = [len(o) for o in batch.column("outside")]
+            outside = batch.column("outside").flatten().to_numpy().view(np.uint32).astype(np.uint64)
+            pairs, pivots = (np.repeat(batch.column(c).to_numpy(), lengths) for c in ("pair", "b"))
+            known = table.value[outside >> np.uint64(32 - TABLE_BITS)] > 0
+            yield _dealt(mixed(pivots.view(np.uint64) ^ mixed(outside)) >> np.uint64(24), pairs, known, parts)
 
-    dealt = documents.mapInArrow(deal, "part int, known boolean, high binary, low binary, sets binary, lengths binary")
-    return dealt.groupBy("part").applyInArrow(shared, "shingle long, set_id long")
+    return _met(near.select("pair", "b", "outside").mapInArrow(deal, _BLOCKS), "pair")
 
 
 def _packed(documents: DataFrame, owners: DataFrame) -> DataFrame:
@@ -270,8 +334,9 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     per_document = signatures.filter("place is null").drop("place")
     totals = per_document.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     frequencies = _frequencies(signatures)
-    regions = materialise(_regions(documents, frequencies, max(1, -(-totals // 4 // PART_SHINGLES)) * 2))
-    sets = materialise(per_document.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("owner").alias("owner"), F.min("n_shingles").alias("size")))
+    parts = max(1, -(-totals // 4 // PART_SHINGLES))
+    regions = materialise(_regions(documents, frequencies, parts))
+    sets = materialise(per_document.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("owner").alias("owner"), F.min("n_shingles").alias("size"), F.min("sketch").alias("sketch")))
 
     # The pivot of each region, and every member's distance to it.
     often = regions.groupBy("set_id").agg(F.count(F.lit(1)).alias("often")).join(sets.select("set_id", "size"), "set_id")
@@ -279,8 +344,10 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     pivots = regions.groupBy("shingle").agg(F.max(F.struct("often", "a", "size_a")).alias("pivot"), F.count(F.lit(1)).alias("members")).filter("members > 1")
     pivots = materialise(pivots.select("shingle", "members", F.col("pivot.a").alias("b"), F.col("pivot.size_a").alias("size_b")))
     members = regions.drop("often").join(pivots, "shingle").filter("a != b")
-    to_pivot = members.filter(_may_link("size_a", "size_b")).select("a", "b", "size_a", "size_b").distinct()
-    measured = materialise(_similarities(materialise(to_pivot), documents, sets, frequencies))
+    to_pivot = members.filter(_may_link("size_a", "size_b")).groupBy("a", "b").agg(F.max("members").alias("most"))
+    # Of two documents that meet alone it is enough to know that they are apart.
+    to_pivot = _with_close(to_pivot, sets).filter("close or most > 2").drop("close", "most")
+    measured = materialise(_similarities(to_pivot, documents, sets, frequencies))
     links = _links(measured)
     joined, _ = connected_components(links, "a", "b")
     component = materialise(joined.withColumnRenamed("node", "a"))
@@ -296,13 +363,15 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     )
     near = distances.join(component, "a", "left").select("a", "b", own)
     mixed_ = near.groupBy("b").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most").select("b")
-    beyond = measured.join(small_side(materialise(mixed_)), "b").join(component, "a", "left").withColumn("component", own).withColumn("shingle", F.explode("outside"))
+    around = measured.withColumn("pair", F.xxhash64("a", "b")).join(small_side(materialise(mixed_)), "b")
+    beyond = _around_pivots(around, frequencies, parts).join(materialise(around.drop("outside").join(component, "a", "left").withColumn("component", own)), "pair")
     needed = (F.col("size_x") + F.col("size_y")) * LINKED / (100 + LINKED)
     unmeasured = F.col("shared_x").isNull() | F.col("shared_y").isNull()
-    pairs = materialise(
+    pairs = (
         _across(in_region, ["shingle", "b", "size_b"], unmeasured | (needed <= F.least("shared_x", "shared_y")))
-        .union(_across(beyond, ["b", "shingle", "size_b"], F.lit(True))).distinct()
+        .union(_across(beyond, ["b", "shingle", "size_b"], F.lit(True))).select("a", "b").distinct()
     )
+    pairs = materialise(_with_close(pairs, sets).filter("close").drop("close"))
     if not pairs.isEmpty():
         links = links.union(_links(materialise(_similarities(pairs, documents, sets, frequencies))))
         joined, _ = connected_components(links, "a", "b")

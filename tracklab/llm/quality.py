@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tracklab.llm.batches import text_bytes
+from tracklab.llm.batches import slices, text_bytes
 from tracklab.llm.linear import LogisticModel, fit_logistic
 
 #: Labelled documents used to fit. Scoring has no such bound, nor has the search for unlabelled ones to learn from.
@@ -29,6 +29,7 @@ BUCKETS = 256
 ROUNDS = 3
 #: Documents a view labels for the other in each round, by each class, and how sure it must be.
 EXCHANGED, SURE = 300, 0.95
+SLICES = 64
 LANGUAGES = ("de", "en", "es", "fr")
 #: Documents whose chance of being good is lower are rejected.
 THRESHOLD = 0.5
@@ -106,7 +107,7 @@ def _measured(rows: DataFrame) -> DataFrame:
     """Both views of rows (key, label, text, lang), as key, label, content, metadata."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             content, metadata = _views(text_bytes(batch.column(2)), batch.column(3).to_pylist())
             yield pa.record_batch(
                 [batch.column(0), batch.column(1).cast(pa.int32()), pa.array(list(content), pa.list_(pa.float32())), pa.array(list(metadata), pa.list_(pa.float32()))],
@@ -133,7 +134,7 @@ class Unlabelled:
         taken = np.array(sorted(self.taken), np.int64)
 
         def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slices(batches):
                 batch = batch.filter(pa.array(~np.isin(batch.column(1).to_numpy(), taken)))
                 if not len(batch):
                     continue
@@ -150,11 +151,13 @@ class Unlabelled:
 
         id_type = self.documents.schema["doc_id"].dataType.simpleString()
         judged = self.documents.mapInArrow(judge, f"doc_id {id_type}, key long, view int, label int, chance double")
-        place = F.row_number().over(Window.partitionBy("view", "label").orderBy(F.col("chance").desc(), "key"))
-        best = (
-            judged.join(self.labelled, "doc_id", "left_anti").groupBy("view", "label", "key").agg(F.max("chance").alias("chance"))
-            .withColumn("place", place).filter(F.col("place") <= EXCHANGED).select("view", "label", "key").collect()
-        )
+        best = judged.join(self.labelled, "doc_id", "left_anti").groupBy("view", "label", "key").agg(F.max("chance").alias("chance"))
+        # Ranked in slices of the keys first, so that no task gets all documents of a class.
+        best = best.withColumn("slice", F.pmod("key", F.lit(SLICES)))
+        for part in (["view", "label", "slice"], ["view", "label"]):
+            place = F.row_number().over(Window.partitionBy(*part).orderBy(F.col("chance").desc(), "key"))
+            best = best.withColumn("place", place).filter(F.col("place") <= EXCHANGED)
+        best = best.select("view", "label", "key").collect()
         keys = sorted({r.key for r in best})
         self.taken.update(keys)
         wanted = self.documents.sparkSession.createDataFrame([(k,) for k in keys], "key long")
@@ -198,7 +201,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     text, lang = rows.columns.index("text"), rows.columns.index("lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             scores = model.probability(*_views(text_bytes(batch.column(text)), batch.column(lang).to_pylist())) if len(batch) else np.zeros(0)
             yield pa.record_batch([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, "quality_score"])
 

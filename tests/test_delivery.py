@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from handmade import hand_entries
@@ -61,6 +63,32 @@ def test_resume_sends_only_the_rest(spark, tmp_out):
     assert done == {1: 0, 2: 0}
 
 
+def test_run_stopped_midway_resends_nothing_logged(spark, tmp_out, monkeypatch):
+    e = hand_entries(spark)
+    nothing = _progress(spark, [])
+    pending = merge.resumable_export(e, nothing, "M", limit=4, batch_size=1)
+    steps = []
+
+    def stop_at_third(*columns):
+        steps.append(columns)
+        if len(steps) == 3:
+            raise KeyboardInterrupt
+        return read(*columns)
+
+    read = spark.read.schema
+    reader = type(spark.read)
+    monkeypatch.setattr(reader, "schema", lambda self, schema: stop_at_third(schema))
+    with pytest.raises(KeyboardInterrupt):
+        merge.deliver(pending, f"{tmp_out}/target", f"{tmp_out}/progress")
+    monkeypatch.undo()
+    log = spark.read.parquet(f"{tmp_out}/progress")
+    assert sorted((r["part"], r["tracks_added"], r["complete"]) for r in log.collect()) == [(1, 1, False), (1, 2, False), (2, 1, False), (2, 2, True)]
+    rest = merge.resumable_export(e, log.select(*WRITE_PROGRESS.fieldNames()), "M", limit=4, batch_size=1)
+    assert sorted((r["part"], r["part_position"]) for r in rest.collect()) == [(1, 2), (1, 3)]
+    merge.deliver(rest, f"{tmp_out}/target", f"{tmp_out}/progress")
+    assert merge.delivered_rows(spark, f"{tmp_out}/target", f"{tmp_out}/progress").count() == 6
+
+
 def test_stopped_run_is_ignored(spark, tmp_out):
     e = hand_entries(spark)
     prog = _progress(spark, [("M", 1, 0, dt.datetime(2021, 1, 1), False, None)])

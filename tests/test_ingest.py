@@ -181,3 +181,17 @@ def test_pending_pages_in_chunks(spark):
                      "items": [], "limit": 100, "offset": off, "total": 1050, "landed_at": dt.datetime(2020, 1, 1)})
     got = sorted(r["offset"] for r in ingest.pending_pages(spark.createDataFrame(rows, PAGE), pages_per_chunk=3).collect())
     assert got == [100, 200, 300, 400, 600, 700, 800, 900, 1000]
+
+
+def test_landed_files_keep_unknown_fields(spark, tmp_out):
+    import json
+
+    # Made-up pages; the second file landed again, the third is cut off.
+    item = {"track": {"id": "t1", "available_markets": ["DE"], "disc_number": 2}, "video": None}
+    page = json.dumps({"href": "https://api/playlists/L1/tracks?offset=100", "offset": 100, "items": [item, {"track": None}]})
+    for name, text in (("a", page), ("b", page), ("c", page[:50])):
+        with open(f"{tmp_out}/{name}.json", "w") as f:
+            f.write(text)
+    landed = ingest.land_raw_files(spark, f"{tmp_out}/*.json").collect()
+    assert sorted((r["playlist_source"], r["position"]) for r in landed) == [("L1", 100), ("L1", 101)]
+    assert json.loads(min(landed, key=lambda r: r["position"])["raw_json"]) == item

@@ -430,18 +430,23 @@ def run_land_raw(spark, tables_dir):
 
 
 def run_ingest_playlists(spark, tables_dir):
-    """Full refresh of an entries table from the source list and landed pages."""
-    out = scratch_dir(spark, "entries")
+    """Full refresh of an entries table from the source list and landed pages.
+
+    The dropped items and the report per source are written beside the table.
+    """
+    out = scratch_dir(spark, "library")
     res = ingest.ingest_playlists(
-        read_table(spark, tables_dir, "source_lines"), read_table(spark, tables_dir, "landed_pages"), table=out
+        read_table(spark, tables_dir, "source_lines"), read_table(spark, tables_dir, "landed_pages"), table=f"{out}/entries"
     )
+    for name in ("rejected", "report"):
+        res[name].write.parquet(f"{out}/{name}")
     return res["entries"]
 
 
 def run_csv_export(spark, tables_dir):
     """Deduplicated tracks written as CSV with a header and read back."""
     out = scratch_dir(spark, "tracks-csv")
-    export.write_csv(dedup.dedup_tracks(_entries(spark, tables_dir)), out)
+    export.write_csv(dedup.survivors(_entries(spark, tables_dir)), out)
     return export.read_csv(spark, out)
 
 

@@ -407,7 +407,10 @@ def duration_by_decade(entries: DataFrame) -> DataFrame:
         .cast("long")
         .alias("outliers")
     )
-    return w.join(outl, "decade").select("decade", "q1", "median", "q3", "whisker_lo", "whisker_hi", "outliers")
+    decades = entries.filter(y.isNotNull()).select(decade(y).alias("decade")).distinct()
+    return decades.join(w.join(outl, "decade"), "decade", "left").select(
+        "decade", "q1", "median", "q3", "whisker_lo", "whisker_hi", F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers")
+    )
 
 
 DURATION_BY_DECADE_SQL = f"""
@@ -418,9 +421,10 @@ q AS (SELECT decade, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS medi
 w AS (SELECT q.decade, q1, median, q3, min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_lo,
              max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_hi
       FROM v JOIN q ON v.decade = q.decade GROUP BY q.decade, q1, median, q3)
-SELECT w.decade, q1, median, q3, whisker_lo, whisker_hi,
+SELECT d.decade, q1, median, q3, whisker_lo, whisker_hi,
        count(*) FILTER (WHERE v < whisker_lo OR v > whisker_hi) AS outliers
-FROM w JOIN v ON v.decade = w.decade GROUP BY w.decade, q1, median, q3, whisker_lo, whisker_hi
+FROM (SELECT DISTINCT CAST(floor(({_YEAR_SQL}) / 10) * 10 AS INTEGER) AS decade FROM playlist_entries WHERE ({_YEAR_SQL}) IS NOT NULL) d
+LEFT JOIN w ON w.decade = d.decade LEFT JOIN v ON v.decade = w.decade GROUP BY d.decade, q1, median, q3, whisker_lo, whisker_hi
 """
 
 

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tracklab.functions import asc_last, default_names
 from tracklab.operators.dedup import DEDUP_COLUMNS, MERGE_ORDER, survivors
+from tracklab.operators.joins import materialise, small_side
 from tracklab.plans.positions import with_position
+from tracklab.sources.fs import scratch_dir
 
 PLAN_SCHEMA = "position long, part int, part_name string, part_position int, batch int, id string, name string, artist string, album string"
 PLAN_COLUMNS = [c.split(" ")[0] for c in PLAN_SCHEMA.split(", ")]
@@ -193,38 +195,36 @@ def resumable_export(
     )
 
 
-def deliver(pending: DataFrame, target_dir: str, progress_dir: str, updated_at=None, run_id: str | None = None) -> str:
-    """Write pending batches to the target and log one progress row per batch; returns the run id.
+def deliver(pending: DataFrame, target_dir: str, progress_dir: str, updated_at: dt.datetime | None = None, run_id: str | None = None) -> str:
+    """Send pending rows batch by batch, logging progress after each; returns the run id.
 
-    Each run writes a folder of its own (``run=<id>/part=k/batch=b``) and
-    appends its progress rows, which carry the run id and batch, after the
-    data has committed. Nothing is overwritten: a run that stopped before
-    logging leaves data no progress row points to, and ``delivered_rows``
-    ignores it. The last batch of a part marks the part complete. A rerun
-    computes ``pending`` from the updated log and so sends only the rest.
+    All parts send their first batch side by side, then their second, and so
+    on, so there are as many steps as a part has batches, however many parts
+    there are. Once a step's rows are written, a progress row for each part
+    follows, with the run id and batch. The last batch of a part marks it
+    complete. Each run writes a folder of its own (``run=<id>/part=k/batch=b``):
+    rows whose progress was never logged are ignored by ``delivered_rows``. A
+    run stopped midway has logged all steps but the last, and a rerun computes
+    ``pending`` from the log and so sends only the rest.
+
+    ``updated_at`` sets the clock at the start, by default to the present.
     """
-    run = run_id or uuid.uuid4().hex
-    stamp = updated_at or dt.datetime.now().replace(microsecond=0)
+    spark = pending.sparkSession
+    run, started = run_id or uuid.uuid4().hex, dt.datetime.now()
+    ends = small_side(materialise(pending.groupBy("part").agg(F.max("batch").alias("last_batch"))))
+    staged = scratch_dir(spark, "staged-batches")
     rows = pending.select("target_name", "part", "batch", "part_position", "id")
-    (
-        rows.repartition("part", "batch")
-        .sortWithinPartitions("part", "batch", "part_position")
-        .write.partitionBy("part", "batch")
-        .parquet(f"{target_dir}/run={run}")
-    )
-    ends = pending.groupBy("target_name", "part", "batch").agg(F.max("part_position").alias("last"))
-    part_ends = pending.groupBy("part").agg(F.max("batch").alias("last_batch"))
-    log = ends.join(part_ends, "part").select(
-        "target_name",
-        F.col("part").cast("int").alias("part"),
-        (F.col("last") + 1).cast("int").alias("tracks_added"),
-        (F.lit(stamp).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("batch").cast("decimal(18,6)"))).alias("updated_at"),
-        (F.col("batch") == F.col("last_batch")).alias("complete"),
-        F.lit(None).cast("string").alias("error"),
-        F.lit(run).alias("run_id"),
-        F.col("batch").cast("int").alias("batch"),
-    )
-    log.write.mode("append").parquet(progress_dir)
+    rows.repartition("batch").write.partitionBy("batch").parquet(staged)
+    batches = sorted(r["batch"] for r in rows.select("batch").distinct().collect())
+    for batch in batches:
+        step = spark.read.schema(rows.drop("batch").schema).parquet(f"{staged}/batch={batch}").withColumn("batch", F.lit(batch).cast("int"))
+        step.sortWithinPartitions("part", "part_position").write.mode("append").partitionBy("part", "batch").parquet(f"{target_dir}/run={run}")
+        stamp = (updated_at or started) + (dt.datetime.now() - started)
+        sent = step.groupBy("target_name", "part", "batch").agg((F.max("part_position") + 1).cast("int").alias("tracks_added"))
+        sent.join(ends, "part").select(
+            "target_name", F.col("part").cast("int").alias("part"), "tracks_added", F.lit(stamp).cast("timestamp_ntz").alias("updated_at"),
+            (F.col("batch") == F.col("last_batch")).alias("complete"), F.lit(None).cast("string").alias("error"), F.lit(run).alias("run_id"), "batch",
+        ).coalesce(1).write.mode("append").parquet(progress_dir)
     return run
 
 

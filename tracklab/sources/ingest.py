@@ -184,6 +184,20 @@ def land_raw(pages: DataFrame) -> DataFrame:
     return page_items(pages).select("playlist_source", "position", F.to_json(F.col("item")).alias("raw_json"))
 
 
+def land_raw_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every item of landed page files (one JSON page each) as its full JSON text, fields unknown to the page schema included.
+
+    Files that do not parse give no items; ``read_page_files`` names them.
+    """
+    page = spark.read.text(path, wholetext=True).select(F.try_parse_json("value").alias("v"), F.col("_metadata.file_path").alias("file_name"),
+                                                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"))
+    pages = page.select(
+        _vget(F.col("v"), "$.href", "string").alias("href"), _vget(F.col("v"), "$.offset", "int").alias("offset"),
+        _vget(F.col("v"), "$.items", "array<variant>").alias("items"), "file_name", "landed_at",
+    ).filter("items is not null")
+    return page_items(pages).select("playlist_source", "position", F.to_json("item").alias("raw_json"))
+
+
 def append_raw(raw: DataFrame, table: str, fetched_at: dt.datetime | None = None) -> None:
     """Append landed raw items to the raw items table, stamped with one fetch time."""
     stamp = fetched_at or dt.datetime.now().replace(microsecond=0)

@@ -97,9 +97,17 @@ def test_bounds_keep_the_best():
     vectors = (rng.integers(-3, 4, (2000, 4)) ** 3).astype(np.float32)
     queries = rng.integers(-9, 9, (3, 4)).astype(np.float32)
     open_ = topk_search.could_qualify(queries, vectors, np.sort(vectors, axis=0), 10)
-    assert open_.sum() < 2000
-    for scores in queries @ vectors.T:
-        assert open_[scores > np.sort(scores)[-10]].all()
+    assert open_.mean() < 0.2
+    for kept, scores in zip(open_, queries @ vectors.T):
+        assert kept[scores > np.sort(scores)[-10]].all()
+
+
+def test_bounds_decide_for_embeddings(spark, sf001):
+    rows = topk_search.quantized(spark.read.parquet(f"{sf001.replace('sf0.01', 'sf0.1')}/embeddings.parquet")).collect()
+    vectors = np.array([r.vector for r in rows], np.float32)
+    queries = vectors[[r.vec_id % 20 == 0 for r in rows]]
+    open_ = topk_search.could_qualify(queries, vectors, np.sort(vectors, axis=0), 21)
+    assert open_.mean() < 0.1
 
 
 def test_pieces_match_the_sentencepiece_library(documents, empty):
@@ -151,6 +159,35 @@ def test_pseudonyms_keep_format_and_link_values(spark, documents):
     assert pseudonyms.pseudonymize(documents, "key").schema == documents.schema
 
 
+def test_pseudonyms_of_further_formats(spark):
+    """Values made up for the test; those that fail their check are ordinary text."""
+    values = ["\u0436\u0443\u043a@mail.example", "m\u00fcller@mail.example", "826-555-4081", "123 45 6789", "3/7/1980", "7.3.1980", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "2001:db8::8a2e:370:7334"]
+    plain = ["12:30:45", "std::vector", "DE88 3704 0044 0532 0130 00", "000 45 6789", "31/31/1980", "123 45 6789 11", "1826-555-4081"]
+    table = spark.createDataFrame([(i, f"see {v} there") for i, v in enumerate([*values, *plain, "m\u00e4ller@mail.example", *values])], "doc_id long, text string")
+    hidden = [r.text.removeprefix("see ").removesuffix(" there") for r in pseudonyms.pseudonymize(table, "key").orderBy("doc_id").collect()]
+    n = len(values)
+    assert all(h != v for h, v in zip(hidden, values)) and hidden[n : n + len(plain)] == plain and hidden[-n:] == hidden[:n]
+    assert hidden[0].endswith("@mail.example") and re.fullmatch("[a-z]{3}", hidden[0].split("@")[0]) and hidden[1] != hidden[n + len(plain)]
+    assert [re.sub("[0-9]", "9", h) for h in hidden[2:4]] == ["999-999-9999", "999 99 9999"] and re.fullmatch(r"\d\d?/\d\d?/\d{4}", hidden[4])
+    for h, v in zip(hidden[6:8], values[6:8]):
+        signs = h.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in signs[4:] + signs[:4])) % 97 == 1 and re.sub("[0-9]", "9", h[:2] + h[4:7]) [:2] == v[:2]
+
+
+def test_stages_keep_columns_named_like_their_own(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    names = ["quality_score", "document_key", "rank", "copy", "size", "draw", "target", "others", "copies", "owner", "set_id"]
+    docs = docs.select("*", *(F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in names)).cache()
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.drop_near_copies, corpus_pipeline.hide_personal_values, corpus_pipeline.mix_sources):
+        kept = stage(spark, docs, sf0001)
+        assert set(kept.columns) == set(docs.columns) and kept.count() > 0
+        assert all(r[n] == f"{n}{r.doc_id}" for r in kept.collect() for n in names)
+        assert stage(spark, docs.limit(0), sf0001).count() == 0
+        odd = docs.filter("doc_id < 5").withColumn("text", F.when(F.col("doc_id") < 3, F.col("text"))).withColumn("source", F.lit(None).cast("string"))
+        assert set(stage(spark, odd.union(odd), sf0001).columns) == set(docs.columns)
+    assert corpus_pipeline.encode(spark, docs, sf0001).count() == docs.count()
+
+
 def test_pseudonyms_do_not_depend_on_numbers_beside_them(spark):
     """Card and phone numbers made up for the test, alone and with other numbers before and after."""
     cards = ["4417744280351547", "4417 7442 8035 1547", "4417-7442-8035-1547", "3782 822463 10005", "378282246310005"]

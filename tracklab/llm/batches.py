@@ -7,10 +7,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from tracklab.operators.joins import materialise, small_side
 
-__all__ = ["materialise", "slices", "small_side", "text_bytes"]
+__all__ = ["materialise", "slices", "small_side", "text_bytes", "unused"]
 
 #: Bytes of text that one slice holds, unless a single text is longer.
 SLICE_BYTES = 4 << 20
@@ -28,3 +29,11 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
         part = np.cumsum(lengths, dtype=np.int64) // SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
         yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """A column name that df does not have."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklab.llm.batches import materialise, small_side
+from tracklab.llm.batches import materialise, small_side, unused
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -129,6 +129,10 @@ def _fill(ranked: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
+#: Columns that the mix adds.
+ADDED = ("size", "source_size", "target", "copies")
+
+
 def _sized(documents: DataFrame, seed: int) -> DataFrame:
     """Add size, draw (0 to 1, by a hash of the document) and a source key that is never NULL."""
     bits = F.xxhash64(F.lit(seed), "doc_id", "text").bitwiseAND(F.lit((1 << 52) - 1))
@@ -153,7 +157,9 @@ def mix(
     only. A NULL source is a source of its own. Rows equal in doc_id, text and
     source share one draw and are taken together. An empty table gives none.
     """
-    own = documents.select([c for c in documents.columns if c not in ("size", "draw", "source_key", "source_size", "target", "copies", "per_word", "passes")])
+    # Other columns travel in one, so none can clash with those used here.
+    others = [c for c in documents.columns if c not in ("doc_id", "text", "source", *ADDED)]
+    own = documents.select("doc_id", "text", "source", *([F.struct(*(F.col(f"`{c}`") for c in others)).alias("others")] if others else []))
     sized = materialise(_sized(own, seed).select("doc_id", "source", "source_key", "size", "draw"))
     sources = sized.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, share, max_repeat)
@@ -173,14 +179,15 @@ def mix(
         plan = _fill(ranked, plan)
     rows = _sized(own, seed) if keep_text else sized
     taken = F.exists("passes", lambda p: (F.col("rank") <= p["upto"]) & (F.col("size") <= p["largest"])) & (F.col("size") > 0)
-    return (
+    mixed = (
         rows.join(small_side(plan.select("source_key", "source_size", "target", "copies", "per_word", "passes")), "source_key")
         .withColumn("rank", _rank())
         .withColumn("copies", F.col("copies") + F.when(taken, 1).otherwise(0))
-        .drop("source_key", "draw", "per_word", "rank", "passes")
     )
+    return mixed.select("doc_id", *(["text"] if keep_text else []), "source", *(["others.*"] if keep_text and others else []), *ADDED)
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
     """One row per taken copy."""
-    return mixed.filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copy")
+    copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias(unused(mixed, "copy"))
+    return mixed.filter("copies > 0").select("*", copy).select([F.col(f"`{c}`") for c in mixed.columns])

@@ -29,16 +29,18 @@ CARD_LAYOUT = rf"\d{{13,19}}(?!\d)|{GROUPED_CARD}"
 LOOSE_CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
 #: Patterns of the kinds of values, tried in this order at each place.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,64}(?![0-9A-Za-z])",
-    "date": r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\d/-]|\.\d)",
+    "date": r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?![\d/-]|\.\d)",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
+    "ipv6": r"(?<![0-9A-Za-z:])(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{0,4}(?![0-9A-Za-z:])",
+    "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
+    "ssn": r"(?<![\d-])(?:\d{3}-\d\d-\d{4}(?![\d-])|(?<!\d )\d{3} \d\d \d{4}(?![\d-]| \d))",
 }
 #: A phone number ends where the plan of its country or an unbroken number does, and only else where the digits do.
 PATTERNS["phone"] = (
     rf"\+(?:(?:{PHONE_PLANS}|\d{{11,15}})(?!\d)|\d(?:(?:{BETWEEN}(?!{GROUPED_CARD}|{PATTERNS['date']}))\d){{7,14}}(?!\d))"
-    r"|\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+    r"|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
 )
 #: All numbers in a row, up to a value of another kind: which of them are a card shows only by the check digit.
 PATTERNS["card"] = rf"(?<!\d)(?<!\d[.])\d(?:(?:[ -](?!{'|'.join(PATTERNS.values())}))?+\d){{12,}}+"
@@ -46,7 +48,10 @@ PATTERNS["card"] = rf"(?<!\d)(?<!\d[.])\d(?:(?:[ -](?!{'|'.join(PATTERNS.values(
 ANY_VALUE = f"(?<![0-9A-Za-z])(?:{'|'.join(PATTERNS.values())})"
 #: Days from 1901-01-01 to 2099-12-31 are 108 times 673.
 FIRST_DAY, DATE_SIDES = "1901-01-01", (108, 673)
-DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "MM/dd/yyyy"}
+DATE_FORMATS = {
+    r"^\d{4}-": "yyyy-MM-dd", r"^\d\d\.\d\d\.": "dd.MM.yyyy", r"^\d\d/\d\d/": "MM/dd/yyyy",
+    r"^(?!\d\d\.\d\d\.)\d\d?\.": "d.M.yyyy", r"^(?!\d\d/\d\d/)\d\d?/": "M/d/yyyy",
+}
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -54,8 +59,8 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _keystream(key: str, kind: str, turn: Column, other: Column) -> Column:
-    return F.sha2(F.concat_ws(":", F.lit(key), F.lit(kind), turn.cast("string"), other.cast("string")), 512)
+def _keystream(key: str, kind: str | Column, turn: Column, other: Column) -> Column:
+    return F.sha2(F.concat_ws(":", F.lit(key), F.lit(kind) if isinstance(kind, str) else kind, turn.cast("string"), other.cast("string")), 512)
 
 
 def _number(hex_digits: Column) -> Column:
@@ -75,7 +80,7 @@ def permute_number(value: Column, sides: tuple[int, int], key: str, kind: str) -
     return F.aggregate(F.array(*map(F.lit, range(ROUNDS))), start, turn, lambda s: s["l"] * b + s["r"])
 
 
-def permute_signs(value: Column, key: str, kind: str, letters: int = 26) -> Column:
+def permute_signs(value: Column, key: str, kind: str | Column, letters: int = 26) -> Column:
     """Permute digits among digits and lower-case letters among the first `letters`; other signs stay."""
 
     def shifted(half: Column, stream: Column) -> Column:
@@ -114,12 +119,12 @@ def check_digit(payload: Column) -> Column:
 
 
 def _fill(shape: Column, signs: Column) -> Column:
-    """Put signs, in turn, where shape has ASCII letters and digits, in the case of shape."""
+    """Put signs, in turn, where shape has letters and digits, in the case of shape."""
 
     def step(state: Column, c: Column, known: Column) -> Column:
         new = F.substr(known, state["at"], F.lit(1))
-        put = F.when(c.rlike("^[A-Z]$"), F.upper(new)).otherwise(new)
-        taken = c.rlike("^[0-9A-Za-z]$")
+        put = F.when(c.rlike(r"^\p{Lu}$"), F.upper(new)).otherwise(new)
+        taken = c.rlike(r"^[\p{L}\p{M}\p{N}]$")
         return F.struct(F.concat(state["out"], F.when(taken, put).otherwise(c)).alias("out"), (state["at"] + taken.cast("int")).alias("at"))
 
     start = F.struct(F.lit("").alias("out"), F.lit(1).alias("at"))
@@ -131,8 +136,12 @@ def _plain(value: Column) -> Column:
 
 
 def _email(v: Column, key: str) -> Column:
+    """Letters beyond a to z are told apart by what the name's keystream is made of, and replaced by letters from a to z."""
     name = F.substring_index(v, "@", 1)
-    return F.concat(_fill(name, permute_signs(_plain(name), key, "email")), F.lit("@"), F.substring_index(v, "@", -1))
+    signs = F.regexp_replace(F.lower(name), r"[^\p{L}\p{M}\p{N}]", "")
+    plain = F.array_join(F.transform(F.split(signs, ""), lambda c: F.when(c.rlike("^[^0-9a-z]$"), F.char(97 + F.ascii(c) % 26)).otherwise(c)), "")
+    kind = F.concat(F.lit("email"), F.regexp_replace(signs, "[0-9a-z]+", ""))
+    return F.concat(_fill(name, permute_signs(plain, key, kind)), F.lit("@"), F.substring_index(v, "@", -1))
 
 
 def _secret(v: Column, key: str) -> Column:
@@ -166,9 +175,37 @@ def _ssn(v: Column, key: str) -> Column:
     first = lambda n: F.floor(n / (99 * 9999))
     new = _with(
         permute_number(value, (898, 99 * 9999), key, "ssn"),
-        lambda n: F.format_string("%03d-%02d-%04d", first(n) + 1 + (first(n) >= 665).cast("long"), F.floor(n / 9999) % 99 + 1, n % 9999 + 1),
+        lambda n: F.format_string("%03d%02d%04d", first(n) + 1 + (first(n) >= 665).cast("long"), F.floor(n / 9999) % 99 + 1, n % 9999 + 1),
+    )
+    return F.when(valid, _fill(v, new))
+
+
+def _ipv6(v: Column, key: str) -> Column:
+    """Eight groups, or at least three around a gap: a time of day has neither."""
+    groups = F.size(F.filter(F.split(v, ":"), lambda g: g != ""))
+    valid = (groups == 8) | (v.contains("::") & (groups >= 3) & (groups < 8))
+    return F.when(valid, _fill(v, permute_signs(F.lower(_plain(v)), key, "ipv6", 6)))
+
+
+def _remainder(signs: Column) -> Column:
+    """A number whose letters stand for 10 to 35, divided by 97."""
+
+    def step(state: Column, c: Column) -> Column:
+        digit = F.when(c == "", F.lit(None)).when(c.rlike("^[0-9]$"), F.ascii(c) - 48).otherwise(F.ascii(c) - 87)
+        return F.coalesce((state * F.when(digit > 9, 100).otherwise(10) + digit) % 97, state)
+
+    return F.aggregate(F.split(signs, ""), F.lit(0), step)
+
+
+def _iban(v: Column, key: str) -> Column:
+    """The country stays, the account is permuted, and the check digits follow."""
+    plain = _plain(v)
+    country, account = F.substring(plain, 1, 2), F.substr(plain, F.lit(5), F.length(plain))
+    new = _with(
+        permute_signs(account, key, "iban"),
+        lambda a: F.concat(country, F.lpad((98 - _remainder(F.concat(a, country, F.lit("00")))).cast("string"), 2, "0"), a),
     )
-    return F.when(valid, new)
+    return F.when(_remainder(F.concat(account, F.substring(plain, 1, 4))) == 1, _fill(v, new))
 
 
 def _phone(v: Column, key: str) -> Column:
@@ -212,7 +249,7 @@ def _cards(row: Column, key: str) -> Column:
     return _with(marked, lambda text: _replace(text, f"<[^>]*>|{LOOSE_CARD}", others))
 
 
-KINDS = {"email": _email, "secret": _secret, "date": _date, "ip": _ip, "ssn": _ssn, "phone": _phone, "card": _cards}
+KINDS = {"email": _email, "secret": _secret, "date": _date, "ip": _ip, "ipv6": _ipv6, "iban": _iban, "ssn": _ssn, "phone": _phone, "card": _cards}
 
 
 def pseudonym(value: Column, key: str) -> Column:

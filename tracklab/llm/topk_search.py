@@ -3,12 +3,13 @@
 Every component has a list of the candidates sorted by its value. A query
 reads all lists from its better end, to the same depth. What it has read of a
 candidate, and the values at the reading positions for the rest, bound the
-candidate's score from both sides. Reading stops once few candidates can still
-reach the k-th best lower bound; their scores are then resolved in full.
+candidate's score from both sides. Reading goes on in steps until few
+candidates can still reach the k-th best lower bound; only their scores are
+then resolved in full.
 
 The lists are those of a block of candidates, and a task reads them for a
-block of queries at once, so the bounds of a depth are a few matrix products.
-In many dimensions the bounds close late, and most lists are read far down.
+block of queries at once, so the bounds of a step are a few matrix products.
+In many dimensions the bounds close late: most of each list is read.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 16384
 #: Queries a task scores at once.
 AT_ONCE = 256
-#: Shares of the lists read before the bounds are looked at, and the share of candidates that is resolved at once.
-DEPTHS, FEW = (0.25, 0.6), 0.25
+#: Part of the lists left unread after the first step and the factor by which each step shrinks it, and the share of candidates resolved at once.
+UNREAD, STEP, FEW = 0.4, 0.5, 0.02
 
 
 def _number_type(queries: np.ndarray, vectors: np.ndarray) -> type:
@@ -33,22 +34,16 @@ def _number_type(queries: np.ndarray, vectors: np.ndarray) -> type:
 
 
 def could_qualify(queries: np.ndarray, vectors: np.ndarray, lists: np.ndarray, k: int) -> np.ndarray:
-    """Which candidates can still be among the k best of any query, after reading the sorted lists in turn."""
-    open_ = np.ones(len(vectors), bool)
+    """For each query, which candidates can still be among its k best after reading the sorted lists in turn."""
+    open_ = np.ones((len(queries), len(vectors)), bool)
     gains, losses = np.maximum(queries, 0), np.minimum(queries, 0)
-    for depth in DEPTHS:
-        read = max(1, int(depth * len(lists)))
-        if read < k or read >= len(lists):
-            break
-        top, bottom = lists[-read], lists[read - 1]
-        some = vectors[open_]
-        upper = gains @ np.maximum(some, top).T + losses @ np.minimum(some, bottom).T
-        lower = gains @ np.where(some >= top, some, lists[0]).T + losses @ np.where(some <= bottom, some, lists[-1]).T
-        reached = np.partition(lower, -k, axis=1)[:, -k, None] if lower.shape[1] >= k else -np.inf
-        still = (upper >= reached).any(axis=0)
-        open_[np.flatnonzero(open_)[~still]] = False
-        if still.mean() > 0.9 or open_.mean() <= FEW:
-            break
+    unread = int(UNREAD * len(lists))
+    while k <= len(lists) - unread and unread and open_.mean() > FEW:
+        top, bottom = lists[unread], lists[-unread - 1]
+        upper = gains @ np.maximum(vectors, top).T + losses @ np.minimum(vectors, bottom).T
+        lower = gains @ np.where(vectors >= top, vectors, lists[0]).T + losses @ np.where(vectors <= bottom, vectors, lists[-1]).T
+        open_ &= upper >= np.partition(lower, -k, axis=1)[:, -k, None]
+        unread = int(STEP * unread)
     return open_
 
 
@@ -60,16 +55,12 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
     lists = np.sort(vectors, axis=0)
     found = []
     for at in range(0, len(queries), AT_ONCE):
-        some = queries[at : at + AT_ONCE]
-        kept = np.flatnonzero(could_qualify(some, vectors, lists, k + 1))
-        scores = (some @ vectors[kept].T).astype(np.int64)
-        # One number for score and place makes the order total.
-        keys = scores * len(ids) + (len(ids) - 1 - kept)
-        keys[query_ids[at : at + AT_ONCE, None] == ids[kept]] = np.iinfo(np.int64).min
-        best = np.argpartition(keys, -k, axis=1)[:, -k:] if keys.shape[1] > k else np.broadcast_to(np.arange(keys.shape[1]), keys.shape)
-        rows = np.repeat(np.arange(at, at + len(some)), best.shape[1])
-        own = np.take_along_axis(keys, best, 1).ravel() != np.iinfo(np.int64).min
-        found.append((rows[own], ids[kept][best.ravel()][own], np.take_along_axis(scores, best, 1).ravel()[own]))
+        # One more, as the query itself may be among them.
+        for row, open_ in enumerate(could_qualify(queries[at : at + AT_ONCE], vectors, lists, k + 1), at):
+            kept = np.flatnonzero(open_ & (ids != query_ids[row]))
+            scores = (vectors[kept] @ queries[row]).astype(np.int64)
+            best = np.lexsort((kept, -scores))[:k]
+            found.append((np.full(len(best), row), ids[kept[best]], scores[best]))
     return tuple(np.concatenate(c) for c in zip(*found))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklab.llm import jaccard_join, jobs, mixing, pieces, pseudonyms, quality
+from tracklab.llm.batches import unused
 from tracklab.sources import fs
 from tracklab.sources.catalog import read_table
 
@@ -18,7 +19,9 @@ from tracklab.sources.catalog import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality.fit_quality(docs, read_table(spark, tables_dir, "labels"))
-    return quality.score_quality(docs, model).filter(F.col("quality_score") >= quality.THRESHOLD).select(docs.columns)
+    own = unused(docs, "own_quality_score")
+    scored = quality.score_quality(docs.withColumnRenamed("quality_score", own), model)
+    return scored.filter(F.col("quality_score") >= quality.THRESHOLD).drop("quality_score").withColumnRenamed(own, "quality_score")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,14 +30,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     A document is an id with a text: other texts under the same id are documents of their own, and of rows that repeat both, one stays.
     """
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    groups = jaccard_join.similar_groups(docs.select(key.alias("doc_id"), "text")).withColumnRenamed("doc_id", "document_key").checkpoint()
-    surplus = groups.filter("document_key != component_id").select("document_key").distinct()
-    kept = docs.withColumn("document_key", key).join(surplus, "document_key", "left_anti")
-    repeated = groups.groupBy("document_key").count().filter("count > 1").select("document_key").checkpoint()
+    name = unused(docs, "document_key")
+    groups = jaccard_join.similar_groups(docs.select(key.alias("doc_id"), "text")).withColumnRenamed("doc_id", name).checkpoint()
+    surplus = groups.filter(F.col(name) != F.col("component_id")).select(name).distinct()
+    kept = docs.withColumn(name, key).join(surplus, name, "left_anti")
+    repeated = groups.groupBy(name).count().filter("count > 1").select(name).checkpoint()
     if repeated.isEmpty():
         return kept.select(docs.columns)
-    once = kept.join(repeated, "document_key", "left_semi").dropDuplicates(["document_key"])
-    return kept.join(repeated, "document_key", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    once = kept.join(repeated, name, "left_semi").dropDuplicates([name])
+    return kept.join(repeated, name, "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
 def hide_personal_values(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,7 +49,8 @@ def hide_personal_values(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources does."""
-    return mixing.repeat_documents(mixing.mix(docs)).select(docs.columns)
+    whole = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
+    return mixing.repeat_documents(mixing.mix(whole)).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

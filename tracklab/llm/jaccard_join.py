@@ -48,9 +48,9 @@ LINKED = 75
 TABLE_BITS = 20
 #: A shingle in this many documents of one block is reported as frequent. A block has this many shingles, at least.
 REPORTED = 3
-BLOCK_SHINGLES = 1 << 22
+BLOCK_SHINGLES = 1 << 20
 #: Shingles from which one part of the search for shared ones is made, on average.
-PART_SHINGLES = 1 << 21
+PART_SHINGLES = 1 << 20
 #: Bits of the table that marks documents to compare.
 MARKS = 1 << 23
 

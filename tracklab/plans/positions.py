@@ -30,7 +30,7 @@ def with_position(
     With ``within``, every group of equal values in these columns is numbered
     for itself (NULLs form a group). ``order`` must be a total order inside
     them for the positions to be deterministic. With ``total`` a column of
-    that name holds the number of all rows.
+    that name holds the number of all rows. Columns of these names are replaced.
     """
     fs.ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(c).asc_nulls_last() for c in (*within, *order)]
@@ -48,5 +48,5 @@ def with_position(
     for i, c in enumerate(within):
         same = same & F.col(c).eqNullSafe(F.col(f"_w{i}"))
     numbered = placed.join(counts if within else F.broadcast(counts), same)
-    out = numbered.select(*df.columns, (F.col("_place") + F.col("_shift")).alias(position))
+    out = numbered.select(*(c for c in df.columns if c != position), (F.col("_place") + F.col("_shift")).alias(position))
     return out.withColumn(total, F.lit(placed.count()).cast("long")) if total else out

@@ -29,6 +29,9 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
         part = np.cumsum(lengths, dtype=np.int64) // SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
         yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+        # What Arrow keeps for later use adds up over the workers of an executor.
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def unused(df: DataFrame, name: str) -> str:

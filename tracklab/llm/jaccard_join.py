@@ -275,7 +275,7 @@ def _similarities(pairs: DataFrame, documents: DataFrame, sets: DataFrame, frequ
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         pivots: dict[int, np.ndarray] = {}
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
             counts, outside = [], []
             for size, b, packed_a, packed_b in zip(*(batch.column(c).to_pylist() for c in ("size_a", "b", "packed_a", "packed_b"))):
                 if b not in pivots:

@@ -7,14 +7,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tracklab.operators.joins import materialise, small_side
 
-__all__ = ["materialise", "slices", "small_side", "text_bytes", "unused"]
+__all__ = ["limit_batches", "materialise", "slices", "small_side", "text_bytes", "unused"]
 
 #: Bytes of text that one slice holds, unless a single text is longer.
 SLICE_BYTES = 4 << 20
+#: Bytes of rows that Spark hands to a Python worker at once, unless the session was started with a limit of its own.
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Bound what travels between Spark and a Python worker at once. With long texts, a batch of the default size fills much of what an executor has beside its heap."""
+    if not spark.sparkContext.getConf().contains(BATCH_SETTING):
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:

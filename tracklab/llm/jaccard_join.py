@@ -37,7 +37,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklab.llm.batches import materialise, slices, small_side, text_bytes
+from tracklab.llm.batches import limit_batches, materialise, slices, small_side, text_bytes
 from tracklab.llm.hashing import mixed, word_hashes
 from tracklab.operators.components import connected_components
 
@@ -156,11 +156,14 @@ def _frequencies(signatures: DataFrame) -> np.ndarray:
     return table
 
 
-BLOCK_NAMES = ["part", "known", "high", "low", "sets", "lengths"]
+BLOCK_NAMES = ["part", "known", "high", "low", "sets", "lengths", "components"]
 
 
-def _dealt(regions: np.ndarray, owners: np.ndarray, known: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Pairs of a region (40 bits) and an owner as blocks, dealt by region. Those of regions known to be shared are dealt by both, so no task gets all of one."""
+def _dealt(regions: np.ndarray, owners: np.ndarray, known: np.ndarray, parts: int, components: np.ndarray | None = None) -> pa.RecordBatch:
+    """Pairs of a region (40 bits) and an owner as blocks, dealt by region. Those of regions known to be shared are dealt by both, so no task gets all of one.
+
+    components has that of each owner; without it, every owner is one of its own.
+    """
     part = (np.where(known, mixed(regions ^ owners.view(np.uint64)), regions) % np.uint64(parts)).astype(np.int64)
     order = np.lexsort((owners, known, part))
     rows = []
@@ -168,34 +171,36 @@ def _dealt(regions: np.ndarray, owners: np.ndarray, known: np.ndarray, parts: in
         first = np.flatnonzero(np.diff(owners[at], prepend=owners[at[0]] ^ 1))
         lengths = np.diff(first, append=len(at)).astype(np.int32)
         high, low = (regions[at] >> np.uint64(8)).astype(np.uint32), regions[at].astype(np.uint8)
-        rows.append((part[at[0]], known[at[0]], high.tobytes(), low.tobytes(), owners[at[first]].tobytes(), lengths.tobytes()))
-    kinds = (pa.int32(), pa.bool_(), *[pa.binary()] * 4)
-    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, kinds)], names=BLOCK_NAMES)
+        rows.append((part[at[0]], known[at[0]], high.tobytes(), low.tobytes(), owners[at[first]].tobytes(), lengths.tobytes(), b"" if components is None else components[at[first]].tobytes()))
+    kinds = (pa.int32(), pa.bool_(), *[pa.binary()] * 5)
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 7, kinds)], names=BLOCK_NAMES)
 
 
 def _met(blocks: DataFrame, owner: str) -> DataFrame:
-    """(shingle, owner) of the dealt pairs whose region has another owner too."""
+    """(shingle, owner, component) of the dealt pairs whose region has another component too, or is known to be shared."""
 
     def shared(table: pa.Table) -> pa.Table:
         def column(name: str, kind: type) -> np.ndarray:
             return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
         regions = column("high", np.uint32).astype(np.int64) << 8 | column("low", np.uint8)
-        owners = np.repeat(column("sets", np.int64), column("lengths", np.int32))
+        sets, lengths = column("sets", np.int64), column("lengths", np.int32)
+        owners, components = np.repeat(sets, lengths), np.repeat(column("components", np.int64) if any(table.column("components").to_pylist()) else sets, lengths)
         known = np.repeat(table.column("known").to_numpy(), [len(b) for b in table.column("low").to_pylist()])
         order = np.lexsort((owners, regions))
-        regions, owners, known = regions[order], owners[order], known[order]
+        regions, owners, known, components = regions[order], owners[order], known[order], components[order]
         fresh = np.ones(len(regions), bool)
         fresh[1:] = (regions[1:] != regions[:-1]) | (owners[1:] != owners[:-1])
-        regions, owners, known = regions[fresh], owners[fresh], known[fresh]
-        same = np.concatenate([[False], regions[1:] == regions[:-1], [False]])
-        met = known | same[1:] | same[:-1]
-        return pa.table([regions[met], owners[met]], names=["shingle", owner])
+        regions, owners, known, components = regions[fresh], owners[fresh], known[fresh], components[fresh]
+        first = np.flatnonzero(np.diff(regions, prepend=-1))
+        several = np.minimum.reduceat(components, first) != np.maximum.reduceat(components, first)
+        met = known | np.repeat(several, np.diff(first, append=len(regions)))
+        return pa.table([regions[met], owners[met], components[met]], names=["shingle", owner, "component"])
 
-    return blocks.groupBy("part").applyInArrow(shared, f"shingle long, {owner} long")
+    return blocks.groupBy("part").applyInArrow(shared, f"shingle long, {owner} long, component long")
 
 
-_BLOCKS = "part int, known boolean, high binary, low binary, sets binary, lengths binary"
+_BLOCKS = "part int, known boolean, high binary, low binary, sets binary, lengths binary, components binary"
 
 
 def _regions(documents: DataFrame, frequencies: np.ndarray, parts: int) -> DataFrame:
@@ -219,22 +224,25 @@ def _regions(documents: DataFrame, frequencies: np.ndarray, parts: int) -> DataF
                 hashes, known = (np.concatenate(c) for c in zip(*found.values()))
                 yield _dealt(hashes >> np.uint64(24), owners, known, parts)
 
-    return _met(documents.mapInArrow(deal, _BLOCKS), "set_id")
+    return _met(documents.mapInArrow(deal, _BLOCKS), "set_id").drop("component")
 
 
 def _around_pivots(near: DataFrame, frequencies: np.ndarray, parts: int) -> DataFrame:
-    """(shingle, pair) of the shingles that a pivot lacks, if two of the documents around it have them. near has pair, b and outside."""
+    """(shingle, pair) of the shingles that a pivot lacks, if documents of two components around it have them. near has pair, b, outside and component."""
     table = near.sparkSession.sparkContext.broadcast(frequencies)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = [len(o) for o in batch.column("outside")]
             outside = batch.column("outside").flatten().to_numpy().view(np.uint32).astype(np.uint64)
-            pairs, pivots = (np.repeat(batch.column(c).to_numpy(), lengths) for c in ("pair", "b"))
+            pairs, pivots, components = (np.repeat(batch.column(c).to_numpy(), lengths) for c in ("pair", "b", "component"))
             known = table.value[outside >> np.uint64(32 - TABLE_BITS)] > 0
-            yield _dealt(mixed(pivots.view(np.uint64) ^ mixed(outside)) >> np.uint64(24), pairs, known, parts)
+            yield _dealt(mixed(pivots.view(np.uint64) ^ mixed(outside)) >> np.uint64(24), pairs, known, parts, components)
 
-    return _met(near.select("pair", "b", "outside").mapInArrow(deal, _BLOCKS), "pair")
+    met = materialise(_met(near.select("pair", "b", "outside", "component").mapInArrow(deal, _BLOCKS), "pair"))
+    # Regions known to be shared were dealt to several tasks, so only now it shows which lie within one component.
+    split = met.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most")
+    return met.drop("component").join(small_side(materialise(split.select("shingle"))), "shingle")
 
 
 def _packed(documents: DataFrame, owners: DataFrame) -> DataFrame:
@@ -329,6 +337,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     links. Rows that repeat are returned each. Other columns are ignored.
     Shingles are told apart by 64-bit hashes.
     """
+    limit_batches(documents.sparkSession)
     documents = documents.select("doc_id", "text", F.xxhash64(F.col("doc_id").cast("string"), "text").alias("owner"))
     signatures = materialise(_signatures(documents))
     per_document = signatures.filter("place is null").drop("place")
@@ -364,7 +373,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     near = distances.join(component, "a", "left").select("a", "b", own)
     mixed_ = near.groupBy("b").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most").select("b")
     around = measured.withColumn("pair", F.xxhash64("a", "b")).join(small_side(materialise(mixed_)), "b")
-    beyond = _around_pivots(around, frequencies, parts).join(materialise(around.drop("outside").join(component, "a", "left").withColumn("component", own)), "pair")
+    around = materialise(around.join(component, "a", "left").withColumn("component", own))
+    beyond = _around_pivots(around, frequencies, parts).join(around.drop("outside"), "pair")
     needed = (F.col("size_x") + F.col("size_y")) * LINKED / (100 + LINKED)
     unmeasured = F.col("shared_x").isNull() | F.col("shared_y").isNull()
     pairs = (

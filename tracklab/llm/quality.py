@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tracklab.llm.batches import slices, text_bytes
+from tracklab.llm.batches import limit_batches, slices, text_bytes
 from tracklab.llm.linear import LogisticModel, fit_logistic
 
 #: Labelled documents used to fit. Scoring has no such bound, nor has the search for unlabelled ones to learn from.
@@ -178,6 +178,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     ways. The sample follows a hash of the id. Without any label every
     document counts as good.
     """
+    limit_batches(documents.sparkSession)
     sure = (
         labels.filter("doc_id is not null and quality is not null").groupBy("doc_id")
         .agg(F.min("quality").alias("label"), F.max("quality").alias("most")).filter("label = most").drop("most")
@@ -197,6 +198,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     Every whole text is read; NULL counts as empty. Columns of documents pass
     through, but for one named quality_score, which is replaced.
     """
+    limit_batches(documents.sparkSession)
     rows = documents.drop("quality_score")
     text, lang = rows.columns.index("text"), rows.columns.index("lang")
 

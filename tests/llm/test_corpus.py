@@ -7,11 +7,13 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tracklab.llm import fingerprints, jaccard_join, licenses, mixing, pieces, pseudonyms, quality, topk_search, toxicity, warc
+from tracklab.llm.batches import BATCH_BYTES, limit_batches
 from tracklab.llm.jobs import piece_model
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, score double"
@@ -68,6 +70,13 @@ def test_similar_groups_match_all_pairs(spark, documents, empty):
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+def test_long_texts_reach_workers_in_bounded_batches(spark):
+    limit_batches(spark)
+    rows = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    sizes = rows.mapInArrow(lambda batches: (pa.record_batch([pa.array([b.nbytes])], names=["n"]) for b in batches), "n long").collect()
+    assert len(sizes) > 5 and max(r.n for r in sizes) < 2 * BATCH_BYTES
+
+
 def test_one_of_each_group_of_copies_stays_whatever_the_ids(spark):
     a, b, c, d, e = (prose(50 + i, 80) for i in range(5))
     rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (4, d + " end"), (5, None), (None, a), (None, e), (None, e), (None, e + " end"), (6, b), (6, b)]

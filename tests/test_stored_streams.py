@@ -7,7 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from handmade import hand_entries
 from tracklab import jobs
+from tracklab.operators import weights
 from tracklab.schemas import FEATURE_BATCH, PAGE
 from tracklab.sources import store
 
@@ -50,3 +52,11 @@ def test_folding_of_stored_batches(spark, sf0001, tmp_out, as_folder):
     expect = store.public_columns(store.upsert_features(jobs._features(spark, tmp_out), batches))
     assert got.count() > 5
     assert _rows(got, expect.columns) == _rows(expect, expect.columns)
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_timeline_of_stored_entries(spark, tmp_out, as_folder):
+    entries = hand_entries(spark)
+    _store(entries, tmp_out, "playlist_entries", as_folder)
+    got, expect = jobs.run_streaming_duplication_timeline(spark, tmp_out), weights.duplication_timeline(entries)
+    assert _rows(got, expect.columns) == _rows(expect, expect.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from handmade import hand_entries
 from tracklab import jobs
-from tracklab.operators import weights
+from tracklab.operators import dedup, weights
 from tracklab.schemas import FEATURE_BATCH, PAGE
 from tracklab.sources import store
 
@@ -60,3 +60,11 @@ def test_timeline_of_stored_entries(spark, tmp_out, as_folder):
     _store(entries, tmp_out, "playlist_entries", as_folder)
     got, expect = jobs.run_streaming_duplication_timeline(spark, tmp_out), weights.duplication_timeline(entries)
     assert _rows(got, expect.columns) == _rows(expect, expect.columns)
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_summary_of_stored_entries(spark, tmp_out, as_folder):
+    entries = hand_entries(spark)
+    _store(entries, tmp_out, "playlist_entries", as_folder)
+    got, expect = jobs.run_streaming_source_summary(spark, tmp_out), dedup.source_summary(entries)
+    assert _rows(got, expect.columns) == _rows(expect, expect.columns)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from tracklab import jobs
-from tracklab.operators import sound
+from tracklab.operators import overlap, sound
 from tracklab.plans import merge
 from tracklab.sources import ingest, lists
 from tracklab.sources.catalog import read_table
@@ -92,3 +94,14 @@ def test_parts_are_reported(spark, sf0001, tmp_out):
 def test_jobs_of_empty_results_keep_their_columns(spark, sf0001, monkeypatch):
     monkeypatch.setattr(jobs, "_entries", lambda s, d: read_table(s, d, "playlist_entries").limit(0))
     assert jobs.run_merge_library(spark, sf0001).count() == 0
+
+
+def test_pairs_of_lists_are_counted_where_they_are_expanded(spark):
+    rows = [(i, f"list_{s}") for i, lists in (("a", (1, 2, 3)), ("b", (1, 2, 3)), ("c", (2, 3)), ("d", (4,))) for s in lists]
+    pairs = overlap._shared_pairs(spark.createDataFrame(rows, "id string, playlist_source string"))
+    got = {(r["source_a"][-1], r["source_b"][-1]): r["shared"] for r in pairs.collect()}
+    assert got == {("1", "2"): 2, ("2", "1"): 2, ("1", "3"): 2, ("3", "1"): 2, ("2", "3"): 3, ("3", "2"): 3}
+    # Only sets of lists are shuffled, not the pairs made of them.
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_group" in plan
+    assert not re.search(r"hashpartitioning\([^)]*source_a", plan)

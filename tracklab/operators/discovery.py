@@ -12,6 +12,10 @@ from tracklab.sources.ingest import LATEST_PAGE_ITEMS_SQL, page_items
 
 #: Add times that stand for an unknown one.
 UNKNOWN_TIME = "1970-01-01 00:00:00"
+#: Up to so many pairs of a list and a neighbour are sent to every task; more are joined by a shuffle.
+NEIGHBOUR_ROWS = 1_000_000
+#: Scores of a track for a list that one task adds up, at most about so many, so that they fit its memory.
+SCORES_PER_TASK = 4_000_000
 GENRE_MEASURES = ["tempo", "energy", "danceability", "valence", "acousticness"]
 
 
@@ -23,13 +27,22 @@ def suggest_tracks(entries: DataFrame, neighbours: int = 20, k: int = 50) -> Dat
     to the smaller list id and the smaller track id.
     """
     pairs = list_similarity(entries).select("source_a", "source_b", F.expr("1000000 * shared div union_ids").alias("closeness"))
-    both = pairs.unionByName(pairs.select(F.col("source_b").alias("source_a"), F.col("source_a").alias("source_b"), "closeness"))
-    nearest = Window.partitionBy("source_a").orderBy(F.col("closeness").desc(), "source_b")
-    near = both.filter("closeness > 0").withColumn("_rn", F.row_number().over(nearest)).filter(F.col("_rn") <= neighbours)
-    held = materialise(entries.groupBy("playlist_source", "id").agg(F.count(F.lit(1)).alias("n")))
-    near = small_side(materialise(near.select(F.col("source_a").alias("for_list"), F.col("source_b").alias("playlist_source"), "closeness")))
-    scores = held.join(near, "playlist_source").groupBy("for_list", "id").agg(F.sum(F.col("closeness") * F.col("n")).alias("score"))
-    lacking = scores.withColumnRenamed("for_list", "playlist_source").join(held, ["playlist_source", "id"], "left_anti")
+    both = pairs.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("_back")).select(
+        F.when(F.col("_back"), F.col("source_b")).otherwise(F.col("source_a")).alias("for_list"),
+        F.when(F.col("_back"), F.col("source_a")).otherwise(F.col("source_b")).alias("playlist_source"), "closeness",
+    )
+    nearest = Window.partitionBy("for_list").orderBy(F.col("closeness").desc(), "playlist_source")
+    near = materialise(both.filter("closeness > 0").withColumn("_rn", F.row_number().over(nearest)).filter(F.col("_rn") <= neighbours).drop("_rn"))
+    # A list beside its neighbours, without closeness, marks the tracks that it has.
+    own = near.select("for_list", F.col("for_list").alias("playlist_source"), F.lit(None).cast("long").alias("closeness")).distinct()
+    near = small_side(materialise(near.unionByName(own)), NEIGHBOUR_ROWS)
+    held = entries.groupBy("playlist_source", "id").agg(F.count(F.lit(1)).alias("n"))
+    # All lists holding a track meet in one task, where its scores are summed up; only each task's best go on.
+    tasks = 1 + entries.count() * neighbours // SCORES_PER_TASK
+    scores = held.repartition(tasks, "id").join(near, "playlist_source").groupBy("id", "for_list").agg(
+        F.sum(F.col("closeness") * F.col("n")).alias("score"), F.bool_or(F.col("closeness").isNull()).alias("_has")
+    )
+    lacking = scores.filter(~F.col("_has")).select(F.col("for_list").alias("playlist_source"), "id", "score")
     best = Window.partitionBy("playlist_source").orderBy(F.col("score").desc(), "id")
     return lacking.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("playlist_source", "rank", "id", "score")
 

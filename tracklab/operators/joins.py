@@ -17,11 +17,11 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """df, marked for broadcast if its counted rows are few. df should be materialised.
+def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """df, marked for broadcast if its counted rows are few (at most ``rows``). df should be materialised.
 
     Beyond that the join shuffles, and as df is materialised, the adaptive
     planner can split the other side's hot keys.
     """
-    few = df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    few = df.limit(rows + 1).count() <= rows
     return F.broadcast(df) if few else df

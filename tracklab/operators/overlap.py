@@ -8,12 +8,15 @@ map-side before any shuffle, so a track repeated many times costs one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklab.functions import overlap_label, percent
 from tracklab.operators.dedup import DEFAULT_PAIR_SQL, _resolve_pair
 
+#: Groups that lists are dealt into when pairs of them are counted. More groups need less memory each and more copies of the sets.
+LIST_GROUPS = 32
+
 
 def _id_flags(entries: DataFrame, a: str | None, b: str | None) -> DataFrame:
     """Per id of the two lists: whether it occurs in a and in b."""
@@ -206,23 +209,31 @@ FROM playlist_entries GROUP BY id, name, artist HAVING count(DISTINCT playlist_s
 """
 
 
+def _group(source: Column) -> Column:
+    return F.pmod(F.hash(source), F.lit(LIST_GROUPS))
+
+
 def _shared_pairs(entries: DataFrame) -> DataFrame:
     """(source_a, source_b, shared) for ordered pairs of different lists sharing ids.
 
-    Ids are first grouped by their exact set of lists, and only then is
-    each distinct set expanded into its pairs of lists, weighted by how many
-    ids carry it. The expansion is bounded by the number of distinct list
-    sets, not by the number of ids, so a track found in many lists is paid
-    for once per set, not once per id.
+    Ids are first grouped by their exact set of lists, so a set is paid for
+    once, not once per id. A set then goes to every group of lists that it
+    touches and is expanded there into the pairs that begin in that group.
+    All sets that hold a pair thus meet where they are expanded, and what is
+    shuffled are sets, never pairs, of which there may be as many as the
+    square of the lists.
     """
     per_id = entries.groupBy("id").agg(F.array_sort(F.collect_set("playlist_source")).alias("lists"))
-    sets = per_id.groupBy("lists").agg(F.count(F.lit(1)).alias("ids"))
+    sets = per_id.filter(F.size("lists") > 1).groupBy("lists").agg(F.count(F.lit(1)).alias("ids"))
+    dealt = sets.select("lists", "ids", F.explode(F.array_distinct(F.transform("lists", _group))).alias("_group"))
     return (
-        sets.select(F.explode("lists").alias("source_a"), "lists", "ids")
-        .select("source_a", F.explode("lists").alias("source_b"), "ids")
+        dealt.repartition(2 * LIST_GROUPS, "_group")
+        .select("_group", F.explode(F.filter("lists", lambda source: _group(source) == F.col("_group"))).alias("source_a"), "lists", "ids")
+        .select("_group", "source_a", F.explode("lists").alias("source_b"), "ids")
         .filter(F.col("source_a") != F.col("source_b"))
-        .groupBy("source_a", "source_b")
+        .groupBy("_group", "source_a", "source_b")
         .agg(F.sum("ids").cast("long").alias("shared"))
+        .drop("_group")
     )
 
 

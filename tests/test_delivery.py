@@ -117,3 +117,13 @@ def test_dedup_sample_is_the_plan_prefix(spark, sf001):
     sample = [tuple(r) for r in merge.dedup_sample(e, 20).orderBy("position").collect()]
     plan = merge.merge_library(e, base_name="M").filter(F.col("position") <= 20).orderBy("position")
     assert sample == [tuple(r) for r in plan.select("position", "id", "name", "artist").collect()]
+
+
+def test_parts_of_a_step_are_written_by_several_tasks(spark, tmp_out):
+    pending = spark.range(40).selectExpr("'M' AS target_name", "cast(id AS int) + 1 AS part", "0 AS part_position", "0 AS batch", "cast(id AS string) AS id")
+    merge.deliver(pending, f"{tmp_out}/target", f"{tmp_out}/progress")
+    delivered = merge.delivered_rows(spark, f"{tmp_out}/target", f"{tmp_out}/progress")
+    assert sorted(r["part"] for r in delivered.collect()) == list(range(1, 41))
+    # File names begin with "part-" and the number of the task that wrote them.
+    files = spark.read.parquet(f"{tmp_out}/target").select(F.col("_metadata.file_name").substr(1, 10).alias("task"))
+    assert files.distinct().count() > 1

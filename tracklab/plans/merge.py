@@ -216,9 +216,11 @@ def deliver(pending: DataFrame, target_dir: str, progress_dir: str, updated_at:
     rows = pending.select("target_name", "part", "batch", "part_position", "id")
     rows.repartition("batch").write.partitionBy("batch").parquet(staged)
     batches = sorted(r["batch"] for r in rows.select("batch").distinct().collect())
+    # Each part gets a file of its own in each step; all cores write them side by side.
+    tasks = spark.sparkContext.defaultParallelism
     for batch in batches:
         step = spark.read.schema(rows.drop("batch").schema).parquet(f"{staged}/batch={batch}").withColumn("batch", F.lit(batch).cast("int"))
-        step.sortWithinPartitions("part", "part_position").write.mode("append").partitionBy("part", "batch").parquet(f"{target_dir}/run={run}")
+        step.repartition(tasks, "part").sortWithinPartitions("part", "part_position").write.mode("append").partitionBy("part", "batch").parquet(f"{target_dir}/run={run}")
         stamp = (updated_at or started) + (dt.datetime.now() - started)
         sent = step.groupBy("target_name", "part", "batch").agg((F.max("part_position") + 1).cast("int").alias("tracks_added"))
         sent.join(ends, "part").select(

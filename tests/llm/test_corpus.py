@@ -70,6 +70,14 @@ def test_similar_groups_match_all_pairs(spark, documents, empty):
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+def test_shingles_of_the_same_documents_give_one_region(spark):
+    rows = [(2 * i + copy, prose(60 + i, 400) + " end" * copy, 2 * i + copy) for i in range(5) for copy in range(2)]
+    signatures = jaccard_join._signatures(spark.createDataFrame(rows, "doc_id long, text string, owner long")).cache()
+    regions = jaccard_join._regions(spark.createDataFrame(rows, "doc_id long, text string, owner long"), jaccard_join._frequencies(signatures), 3).collect()
+    assert len(regions) == len(rows) and {r.set_id for r in regions} == {r.set_id for r in signatures.filter("place is null").collect()}
+    assert min(r.n for r in regions) > 90
+
+
 def test_long_texts_reach_workers_in_bounded_batches(spark):
     limit_batches(spark)
     rows = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))

@@ -9,11 +9,12 @@ two steps.
 1. Around single shingles: a document belongs to the region of each of its
    rarest shingles, as many as it takes for two linked documents to meet in at
    least one (a quarter of the set and one more). Shingles in one document only
-   give no region.
+   give no region, and those in the very same documents give one together.
 2. Inside a region, the document that shares most shingles with others is the
    pivot: of a group of near copies that is their original, which they are all
    nearer to than to each other. The distance of every other to it is
-   computed. Those within reach are linked to it.
+   computed, unless sketches show it out of reach and the region is small.
+   Those within reach are linked to it.
 
 What the pivots have not connected is joined again, in smaller regions. The
 distances of two linked documents to their pivot differ by no more than the
@@ -51,6 +52,8 @@ REPORTED = 3
 BLOCK_SHINGLES = 1 << 20
 #: Shingles from which one part of the search for shared ones is made, on average.
 PART_SHINGLES = 1 << 20
+#: In regions of so many documents at most, those out of the pivot's reach are paired with each other at once, without their distance to it.
+FEW_MEMBERS = 8
 #: Bits of the table that marks documents to compare.
 MARKS = 1 << 23
 
@@ -176,8 +179,13 @@ def _dealt(regions: np.ndarray, owners: np.ndarray, known: np.ndarray, parts: in
     return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 7, kinds)], names=BLOCK_NAMES)
 
 
-def _met(blocks: DataFrame, owner: str) -> DataFrame:
-    """(shingle, owner, component) of the dealt pairs whose region has another component too, or is known to be shared."""
+def _met(blocks: DataFrame) -> DataFrame:
+    """(shingle, owners, components, n) of the dealt regions that have several components, or are known to be shared.
+
+    Near copies share many shingles, so many regions have the same owners: n of
+    them are returned as one. components is empty if none were dealt. A region
+    known to be shared comes in several rows.
+    """
 
     def shared(table: pa.Table) -> pa.Table:
         def column(name: str, kind: type) -> np.ndarray:
@@ -185,7 +193,8 @@ def _met(blocks: DataFrame, owner: str) -> DataFrame:
 
         regions = column("high", np.uint32).astype(np.int64) << 8 | column("low", np.uint8)
         sets, lengths = column("sets", np.int64), column("lengths", np.int32)
-        owners, components = np.repeat(sets, lengths), np.repeat(column("components", np.int64) if any(table.column("components").to_pylist()) else sets, lengths)
+        apart = not any(table.column("components").to_pylist())
+        owners, components = np.repeat(sets, lengths), np.repeat(sets if apart else column("components", np.int64), lengths)
         known = np.repeat(table.column("known").to_numpy(), [len(b) for b in table.column("low").to_pylist()])
         order = np.lexsort((owners, regions))
         regions, owners, known, components = regions[order], owners[order], known[order], components[order]
@@ -195,16 +204,25 @@ def _met(blocks: DataFrame, owner: str) -> DataFrame:
         first = np.flatnonzero(np.diff(regions, prepend=-1))
         several = np.minimum.reduceat(components, first) != np.maximum.reduceat(components, first)
         met = known | np.repeat(several, np.diff(first, append=len(regions)))
-        return pa.table([regions[met], owners[met], components[met]], names=["shingle", owner, "component"])
+        regions, owners, known, components = regions[met], owners[met], known[met], components[met]
+        first = np.flatnonzero(np.diff(regions, prepend=-1))
+        lengths = np.diff(first, append=len(regions))
+        together = np.add.reduceat(mixed(owners.view(np.uint64)), first) if len(first) else np.zeros(0, np.uint64)
+        names, at, n = np.unique(np.where(known[first], regions[first], mixed(together).view(np.int64)), return_index=True, return_counts=True)
+        ends = np.concatenate([[0], np.cumsum(lengths[at])])
+        rows = np.arange(ends[-1]) + np.repeat(first[at] - ends[:-1], lengths[at])
+        lists = [pa.ListArray.from_arrays(pa.array(e, pa.int32()), pa.array(c)) for e, c in ((ends, owners[rows]), (ends * (not apart), components[rows[: 0 if apart else None]]))]
+        return pa.table([pa.array(names), *lists, pa.array(n)], names=["shingle", "owners", "components", "n"])
 
-    return blocks.groupBy("part").applyInArrow(shared, f"shingle long, {owner} long, component long")
+    found = blocks.groupBy("part").applyInArrow(shared, "shingle long, owners array<long>, components array<long>, n long")
+    return found.groupBy("shingle", "owners", "components").agg(F.sum("n").alias("n"))
 
 
 _BLOCKS = "part int, known boolean, high binary, low binary, sets binary, lengths binary, components binary"
 
 
 def _regions(documents: DataFrame, frequencies: np.ndarray, parts: int) -> DataFrame:
-    """(shingle, set_id) for the rarest shingles of each set, if another set has the shingle among its rarest too.
+    """(shingle, set_id, n) for the rarest shingles of each set, if another set has the shingle among its rarest too; n shingles in the same sets are one row.
 
     Hashes are cut to 40 bits: two shingles taken for one only make a
     comparison more.
@@ -224,7 +242,7 @@ def _regions(documents: DataFrame, frequencies: np.ndarray, parts: int) -> DataF
                 hashes, known = (np.concatenate(c) for c in zip(*found.values()))
                 yield _dealt(hashes >> np.uint64(24), owners, known, parts)
 
-    return _met(documents.mapInArrow(deal, _BLOCKS), "set_id").drop("component")
+    return _met(documents.mapInArrow(deal, _BLOCKS)).select("shingle", F.explode("owners").alias("set_id"), "n")
 
 
 def _around_pivots(near: DataFrame, frequencies: np.ndarray, parts: int) -> DataFrame:
@@ -239,7 +257,8 @@ def _around_pivots(near: DataFrame, frequencies: np.ndarray, parts: int) -> Data
             known = table.value[outside >> np.uint64(32 - TABLE_BITS)] > 0
             yield _dealt(mixed(pivots.view(np.uint64) ^ mixed(outside)) >> np.uint64(24), pairs, known, parts, components)
 
-    met = materialise(_met(near.select("pair", "b", "outside", "component").mapInArrow(deal, _BLOCKS), "pair"))
+    met = _met(near.select("pair", "b", "outside", "component").mapInArrow(deal, _BLOCKS)).select("shingle", F.explode(F.arrays_zip("owners", "components")).alias("met"))
+    met = materialise(met.select("shingle", F.col("met.owners").alias("pair"), F.col("met.components").alias("component")))
     # Regions known to be shared were dealt to several tasks, so only now it shows which lie within one component.
     split = met.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most")
     return met.drop("component").join(small_side(materialise(split.select("shingle"))), "shingle")
@@ -348,14 +367,14 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     sets = materialise(per_document.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("owner").alias("owner"), F.min("n_shingles").alias("size"), F.min("sketch").alias("sketch")))
 
     # The pivot of each region, and every member's distance to it.
-    often = regions.groupBy("set_id").agg(F.count(F.lit(1)).alias("often")).join(sets.select("set_id", "size"), "set_id")
+    often = regions.groupBy("set_id").agg(F.sum("n").alias("often")).join(sets.select("set_id", "size"), "set_id")
     regions = materialise(regions.join(often, "set_id").select("shingle", F.col("set_id").alias("a"), F.col("size").alias("size_a"), "often"))
     pivots = regions.groupBy("shingle").agg(F.max(F.struct("often", "a", "size_a")).alias("pivot"), F.count(F.lit(1)).alias("members")).filter("members > 1")
     pivots = materialise(pivots.select("shingle", "members", F.col("pivot.a").alias("b"), F.col("pivot.size_a").alias("size_b")))
     members = regions.drop("often").join(pivots, "shingle").filter("a != b")
     to_pivot = members.filter(_may_link("size_a", "size_b")).groupBy("a", "b").agg(F.max("members").alias("most"))
-    # Of two documents that meet alone it is enough to know that they are apart.
-    to_pivot = _with_close(to_pivot, sets).filter("close or most > 2").drop("close", "most")
+    # In small regions it is enough to know that a document and the pivot are apart.
+    to_pivot = _with_close(to_pivot, sets).filter(F.col("close") | (F.col("most") > FEW_MEMBERS)).drop("close", "most")
     measured = materialise(_similarities(to_pivot, documents, sets, frequencies))
     links = _links(measured)
     joined, _ = connected_components(links, "a", "b")

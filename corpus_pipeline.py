@@ -15,6 +15,9 @@ from tracklab.llm.batches import unused
 from tracklab.sources import fs
 from tracklab.sources.catalog import read_table
 
+#: Bits of the table that marks documents with copies.
+MARKS = 1 << 23
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -32,13 +35,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     name = unused(docs, "document_key")
     groups = jaccard_join.similar_groups(docs.select(key.alias("doc_id"), "text")).withColumnRenamed("doc_id", name).checkpoint()
-    surplus = groups.filter(F.col(name) != F.col("component_id")).select(name).distinct()
-    kept = docs.withColumn(name, key).join(surplus, name, "left_anti")
-    repeated = groups.groupBy(name).count().filter("count > 1").select(name).checkpoint()
-    if repeated.isEmpty():
-        return kept.select(docs.columns)
-    once = kept.join(repeated, name, "left_semi").dropDuplicates([name])
-    return kept.join(repeated, name, "left_anti").select(docs.columns).union(once.select(docs.columns))
+    surplus = groups.filter(F.col(name) != F.col("component_id")).select(name).distinct().checkpoint()
+    repeated = groups.groupBy(name).count().filter("count > 1").select(name)
+    # Most documents are neither, as a small table of marks shows, and stay where they are.
+    bit, at, marks = F.pmod(F.xxhash64(name), F.lit(MARKS)), unused(docs, "marks_at"), unused(docs, "marks")
+    place, shift = F.floor(bit / 64), (bit % 64).cast("int")
+    marked = surplus.union(repeated).groupBy(place.alias(at)).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), shift)).alias(marks))
+    named = docs.withColumn(name, key)
+    named = named.withColumn(at, place).join(F.broadcast(marked.checkpoint()), at, "left")
+    in_doubt = F.coalesce(F.call_function("shiftright", F.col(marks), shift) % 2 != 0, F.lit(False))
+    once = named.filter(in_doubt).select(*docs.columns, name).join(surplus, name, "left_anti").dropDuplicates([name])
+    return named.filter(~in_doubt).select(docs.columns).union(once.select(docs.columns))
 
 
 def hide_personal_values(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

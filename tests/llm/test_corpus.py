@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 import zlib
 from itertools import combinations
 
@@ -139,6 +141,26 @@ def test_pieces_match_the_sentencepiece_library(documents, empty):
     assert pieces.encode_documents(empty, piece_model()).count() == 0
 
 
+def test_encoding_many_new_words_takes_little_memory():
+    code = """
+import re, sys
+from tracklab.llm import pieces
+
+def peak():
+    return int(re.search(r"VmHWM:\\s+(\\d+)", open("/proc/self/status").read())[1]) / 1024
+
+with open(sys.argv[1], "rb") as f:
+    encoder = pieces.WordEncoder(f.read(), 2)
+encoder._learn(["warm"])
+before = peak()
+text = " ".join(f"w{i * 7919:x}" for i in range(150_000))  # made-up words
+assert all(same for _, _, same in encoder.encode([text]))
+print(peak() - before)
+"""
+    done = subprocess.run([sys.executable, "-c", code, piece_model()], capture_output=True, text=True, check=True, env={"PYTHONPATH": ":".join(sys.path), "PATH": ""})
+    assert float(done.stdout) < 130
+
+
 def test_fingerprints_follow_the_order_of_ids(documents, empty):
     rows = sorted(documents.collect(), key=lambda r: (r.doc_id is None, -(r.doc_id or 0), r.text or ""))
     found = {}

@@ -12,20 +12,24 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tracklab.llm.batches import limit_batches, release_memory, slices
+
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 #: Appended to a model, this sets add_dummy_prefix and remove_extra_whitespaces to false.
 NO_NORMALIZING = bytes([0x1A, 4, 0x18, 0, 0x20, 0])
 #: Bytes of text handed to the encoder at once.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 @dataclass
@@ -151,7 +155,9 @@ class WordEncoder:
     """
 
     #: Words remembered at most; then the memory starts afresh.
-    WORDS = 400_000
+    WORDS = 200_000
+    #: Characters of new words that the libraries encode at once. What they return takes far more room than the ids kept of it.
+    LEARNED = 1 << 16
 
     def __init__(self, data: bytes, threads: int):
         import sentencepiece
@@ -166,7 +172,8 @@ class WordEncoder:
         self.threads = threads
         self.bytes = [bytes([int(p[3:-1], 16)]) if kind == BYTE else p.encode() for p, _, kind in model.pieces]
         self.words = re.compile(_word_pattern(model)).findall
-        self.ids: dict[str, list[int]] = {}
+        #: Packed as 32-bit numbers.
+        self.ids: dict[str, bytes] = {}
         self.odd: dict[str, tuple[bool, bool]] = {}
 
     def normalize(self, text: str) -> str:
@@ -178,30 +185,31 @@ class WordEncoder:
         for word, encoding, same in zip(
             words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), self.reference.encode(words, num_threads=self.threads)
         ):
-            ids = self.ids[word] = encoding.ids
+            ids = encoding.ids
+            self.ids[word] = array("i", ids).tobytes()
             back = b"".join(map(self.bytes.__getitem__, ids)) == word.encode()
             if not back or ids != same:
                 self.odd[word] = (back, ids == same)
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], bool, bool]]:
-        """Ids of each text, whether they decode to it, and whether sentencepiece agrees."""
+    def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bool, bool]]:
+        """Ids of each text, packed as 32-bit numbers, whether they decode to it, and whether sentencepiece agrees."""
         split = [self.words(self.normalize(t)) for t in texts]
         if len(self.ids) > self.WORDS:
             self.ids.clear()
             self.odd.clear()
-        if new := [w for w in set(chain.from_iterable(split)) if w not in self.ids]:
+        for new in _chunks([w for w in set(chain.from_iterable(split)) if w not in self.ids], self.LEARNED):
             self._learn(new)
         for text, words in zip(texts, split):
             odd = [self.odd[w] for w in words if w in self.odd] if self.odd else []
             back = (not self.plain or MARK not in text) and all(o[0] for o in odd)
-            yield list(chain.from_iterable(map(self.ids.__getitem__, words))), back, all(o[1] for o in odd)
+            yield b"".join(map(self.ids.__getitem__, words)), back, all(o[1] for o in odd)
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
-    """Consecutive texts of about BATCH_BYTES together; a longer text is a chunk of its own."""
+def _chunks(texts: list[str], most: int = BATCH_BYTES) -> Iterator[list[str]]:
+    """Consecutive texts of up to so many characters together; a longer text is a chunk of its own."""
     chunk, size = [], 0
     for text in texts:
-        if chunk and size + len(text) > BATCH_BYTES:
+        if chunk and size + len(text) > most:
             yield chunk
             chunk, size = [], 0
         chunk.append(text)
@@ -219,6 +227,7 @@ def encode_documents(documents: DataFrame, model_file: str, threads: int = 2, id
     tokens. Rows that repeat are encoded each; other columns are ignored. The
     model file is read where the job starts and travels with the tasks.
     """
+    limit_batches(documents.sparkSession)
     with open(model_file, "rb") as f:
         data = f.read()
 
@@ -226,21 +235,24 @@ def encode_documents(documents: DataFrame, model_file: str, threads: int = 2, id
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
         os.environ["RAYON_NUM_THREADS"] = str(threads)
         encoder = WordEncoder(data, threads)
-        for batch in batches:
+        for batch in slices(batches, text_col):
             at = 0
             for chunk in _chunks(["" if t is None else t for t in batch.column(1).to_pylist()]):
                 ids, back, same = zip(*encoder.encode(chunk))
+                ends = np.cumsum([0, *map(len, ids)]) // 4
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(at, len(chunk)),
-                        pa.array(map(len, ids), pa.int64()),
-                        pa.array(ids, pa.list_(pa.int32())),
+                        pa.array(np.diff(ends), pa.int64()),
+                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))),
                         pa.array(back, pa.bool_()),
                         pa.array(same, pa.bool_()),
                     ],
                     names=[id_col, "n_tokens", "token_ids", "decoded_equal", "parity"],
                 )
                 at += len(chunk)
+        del encoder
+        release_memory()
 
     rows = documents.select(id_col, text_col)
     id_type = rows.schema[id_col].dataType.simpleString()

@@ -72,6 +72,23 @@ def test_similar_groups_match_all_pairs(spark, documents, empty):
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+def test_later_links_join_components_without_earlier_ones(spark, monkeypatch):
+    # Made-up texts, each of which goes on a little further than the one before, and copies of the first with another end.
+    words = [f"w{i}" for i in range(1000)]
+    texts = [words[20 * i : 20 * i + 200] for i in range(30)] + [[*words[:199], f"end{i}"] for i in range(40)]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    searched = []
+
+    def noted(edges, a, b, search=jaccard_join.connected_components):
+        searched.append({frozenset(r) for r in edges.select(a, b).collect()})
+        return search(edges, a, b)
+
+    monkeypatch.setattr(jaccard_join, "connected_components", noted)
+    assert {r.component_id for r in jaccard_join.similar_groups(rows).collect()} == {0}
+    first, later = searched
+    assert later and not first & later
+
+
 def test_shingles_of_the_same_documents_give_one_region(spark):
     rows = [(2 * i + copy, prose(60 + i, 400) + " end" * copy, 2 * i + copy) for i in range(5) for copy in range(2)]
     signatures = jaccard_join._signatures(spark.createDataFrame(rows, "doc_id long, text string, owner long")).cache()

@@ -20,6 +20,14 @@ def test_shuffled_chain_needs_few_rounds(spark):
     assert rounds <= 15
 
 
+def test_groups_around_their_smallest_node_need_no_round(spark):
+    edges = spark.createDataFrame([(i, i % 2) for i in range(2, 40)], "a long, b long")
+    found, rounds = connected_components(edges, "a", "b")
+    assert {tuple(r) for r in found.collect()} == {(i, i % 2) for i in range(40)} and rounds == 0
+    one_more, rounds = connected_components(edges.union(spark.createDataFrame([(0, 1)], edges.schema)), "a", "b")
+    assert {tuple(r) for r in one_more.collect()} == {(i, 0) for i in range(40)} and rounds == 1
+
+
 def test_text_beside_json_is_refused(spark):
     track = '{"track":{"id":"a"}}'
     texts = [track, f" {track}\n", f"{track} trailing", f"{track},1", f"{track}{track}", "null", "[1]", ""]

@@ -38,7 +38,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklab.llm.batches import limit_batches, materialise, slices, small_side, text_bytes
+from tracklab.llm.batches import limit_batches, materialise, release_memory, slices, small_side, text_bytes
 from tracklab.llm.hashing import mixed, word_hashes
 from tracklab.operators.components import connected_components
 
@@ -156,6 +156,8 @@ def _frequencies(signatures: DataFrame) -> np.ndarray:
     rows = signatures.filter("place is not null").groupBy("place").agg(F.log2(F.sum("n_shingles")).cast("int").alias("level")).toPandas()
     table = np.zeros(1 << TABLE_BITS, np.uint8)
     table[rows["place"].to_numpy(np.int64)] = rows["level"].to_numpy(np.uint8) + 1
+    del rows
+    release_memory()
     return table
 
 
@@ -401,11 +403,16 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         .union(_across(beyond, ["b", "shingle", "size_b"], F.lit(True))).select("a", "b").distinct()
     )
     pairs = materialise(_with_close(pairs, sets).filter("close").drop("close"))
+    named = sets.join(component.withColumnRenamed("a", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     if not pairs.isEmpty():
-        links = links.union(_links(materialise(_similarities(pairs, documents, sets, frequencies))))
-        joined, _ = connected_components(links, "a", "b")
+        # Links found now are few, and join whole components, so the search for connected ones need not see all links again.
+        further = _links(_similarities(pairs, documents, sets, frequencies))
+        for end in ("a", "b"):
+            further = further.join(component.select(F.col("a").alias(end), F.col("component").alias(f"component_{end}")), end, "left").withColumn(end, F.coalesce(f"component_{end}", end))
+        joined, _ = connected_components(further, "a", "b")
+        joined = small_side(materialise(joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))))
+        named = named.join(joined, "component", "left").withColumn("component", F.coalesce("joined", "component"))
 
-    named = sets.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     groups = materialise(named.join(smallest, "component").select("set_id", "component_id"))
     return per_document.join(groups, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

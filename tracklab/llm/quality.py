@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tracklab.llm.batches import limit_batches, slices, text_bytes
+from tracklab.llm.batches import limit_batches, release_memory, slices, text_bytes
 from tracklab.llm.linear import LogisticModel, fit_logistic
 
 #: Labelled documents used to fit. Scoring has no such bound, nor has the search for unlabelled ones to learn from.
@@ -189,7 +189,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     if rows.empty:
         flat = [LogisticModel(np.zeros(n), np.ones(n), np.zeros(n), 5.0) for n in (BUCKETS, len(metadata_view(b"", None)), 2)]
         return QualityModel(*flat)
-    return co_train((np.vstack(rows["content"]), np.vstack(rows["metadata"])), rows["label"].to_numpy(), Unlabelled(documents, sure).most_sure)
+    model = co_train((np.vstack(rows["content"]), np.vstack(rows["metadata"])), rows["label"].to_numpy(), Unlabelled(documents, sure).most_sure)
+    del rows
+    release_memory()
+    return model
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

@@ -4,7 +4,9 @@ Every round makes each node's larger neighbours point to its smallest
 neighbour, and then its smaller neighbours too. Long chains fold in half
 again and again, so the rounds grow with the logarithm of the longest chain,
 in whatever order its nodes are named. The edges of a round are written to the
-session's checkpoint folder, so a plan never spans more than one round.
+session's checkpoint folder, so a plan never spans more than one round. Rounds
+end once every node points to the smallest of its component; none is run to see
+that nothing changes.
 """
 
 from __future__ import annotations
@@ -15,10 +17,11 @@ from pyspark.sql import functions as F
 from tracklab.sources import fs
 
 
-def _state(edges: DataFrame) -> tuple:
-    """Equal for equal sets of edges, so a round without change shows."""
-    hashed = F.xxhash64("u", "v")
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(hashed), F.sum(hashed % 1_000_003)).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether each node of distinct links (u, v), v being smaller, points to one other, or is pointed to, but not both. Then every v is the smallest of its component."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up")), F.struct(F.col("v").alias("node"), F.lit(0).alias("up")))).alias("end")).select("end.*")
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least"))
+    return not nodes.agg(F.max((F.col("ups") > 1) | ((F.col("ups") == 1) & (F.col("least") == 0)))).first()[0]
 
 
 def _to_smallest(edges: DataFrame, keep: str) -> DataFrame:
@@ -40,14 +43,11 @@ def connected_components(edges: DataFrame, a: str, b: str) -> tuple[DataFrame, i
         .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
         .distinct().checkpoint(eager=True)
     )
-    state, rounds = _state(links), 0
-    while True:
+    rounds = 0
+    while not _settled(links):
         rounds += 1
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         outward = _to_smallest(both, "v > u").distinct().checkpoint(eager=True)
         links = _to_smallest(outward, "v > m").filter("u != v").distinct().checkpoint(eager=True)
-        if (new := _state(links)) == state:
-            break
-        state = new
     roots = links.select(F.col("v").alias("node")).distinct().withColumn("component", F.col("node"))
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots), rounds

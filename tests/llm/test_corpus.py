@@ -97,6 +97,25 @@ def test_shingles_of_the_same_documents_give_one_region(spark):
     assert min(r.n for r in regions) > 90
 
 
+def test_unlike_documents_with_a_common_passage_are_not_compared(spark, monkeypatch):
+    # Made-up texts with a passage in common that no part of the corpus shows to be frequent. Every fifth has a near copy, barely similar enough.
+    passage = " ".join(f"common{i}" for i in range(24))
+    texts = {i: f"{passage} {' '.join(f'w{i}x{j}' for j in range(400))}" for i in range(40)}
+    texts |= {100 + i: " ".join([*texts[i].split()[:368], *(f"end{i}x{j}" for j in range(54))]) for i in range(0, 40, 5)}
+    compared = []
+
+    def noted(pairs, *others, search=jaccard_join._similarities):
+        compared.extend(pairs.select("a", "b").collect())
+        return search(pairs, *others)
+
+    monkeypatch.setattr(jaccard_join, "_frequencies", lambda signatures: np.zeros(1 << jaccard_join.TABLE_BITS, np.uint8))
+    monkeypatch.setattr(jaccard_join, "_similarities", noted)
+    found = jaccard_join.similar_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    names, _ = components(texts)
+    assert {r.doc_id: r.component_id for r in found} == names and len(set(names.values())) == 40
+    assert len(compared) == 8
+
+
 def test_long_texts_reach_workers_in_bounded_batches(spark):
     limit_batches(spark)
     rows = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))

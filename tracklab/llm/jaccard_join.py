@@ -10,6 +10,9 @@ two steps.
    rarest shingles, as many as it takes for two linked documents to meet in at
    least one (a quarter of the set and one more). Shingles in one document only
    give no region, and those in the very same documents give one together.
+   Phrases that unlike documents have in common are more crowded the larger the
+   corpus is. So a document names some shingles more than it needs, and then
+   leaves the most crowded of its regions.
 2. Inside a region, the document that shares most shingles with others is the
    pivot: of a group of near copies that is their original, which they are all
    nearer to than to each other. The distance of every other to it is
@@ -35,7 +38,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklab.llm.batches import limit_batches, materialise, release_memory, slices, small_side, text_bytes
@@ -51,7 +54,9 @@ TABLE_BITS = 20
 REPORTED = 3
 BLOCK_SHINGLES = 1 << 20
 #: Shingles from which one part of the search for shared ones is made, on average.
-PART_SHINGLES = 1 << 20
+PART_SHINGLES = 1 << 21
+#: A set names one in so many of its shingles beyond those it needs to meet every linked set.
+SPARE = 16
 #: In regions of so many documents at most, those out of the pivot's reach are paired with each other at once, without their distance to it.
 FEW_MEMBERS = 8
 #: Bits of the table that marks documents to compare.
@@ -182,7 +187,7 @@ def _dealt(regions: np.ndarray, owners: np.ndarray, known: np.ndarray, parts: in
 
 
 def _met(blocks: DataFrame) -> DataFrame:
-    """(shingle, owners, components, n) of the dealt regions that have several components, or are known to be shared.
+    """(shingle, known, owners, components, n) of the dealt regions that have several components, or are known to be shared.
 
     Near copies share many shingles, so many regions have the same owners: n of
     them are returned as one. components is empty if none were dealt. A region
@@ -214,17 +219,19 @@ def _met(blocks: DataFrame) -> DataFrame:
         ends = np.concatenate([[0], np.cumsum(lengths[at])])
         rows = np.arange(ends[-1]) + np.repeat(first[at] - ends[:-1], lengths[at])
         lists = [pa.ListArray.from_arrays(pa.array(e, pa.int32()), pa.array(c)) for e, c in ((ends, owners[rows]), (ends * (not apart), components[rows[: 0 if apart else None]]))]
-        return pa.table([pa.array(names), *lists, pa.array(n)], names=["shingle", "owners", "components", "n"])
+        return pa.table([pa.array(names), pa.array(known[first[at]]), *lists, pa.array(n)], names=["shingle", "known", "owners", "components", "n"])
 
-    found = blocks.groupBy("part").applyInArrow(shared, "shingle long, owners array<long>, components array<long>, n long")
-    return found.groupBy("shingle", "owners", "components").agg(F.sum("n").alias("n"))
+    found = blocks.groupBy("part").applyInArrow(shared, "shingle long, known boolean, owners array<long>, components array<long>, n long")
+    return found.groupBy("shingle", "known", "owners", "components").agg(F.sum("n").alias("n"))
 
 
 _BLOCKS = "part int, known boolean, high binary, low binary, sets binary, lengths binary, components binary"
 
 
 def _regions(documents: DataFrame, frequencies: np.ndarray, parts: int) -> DataFrame:
-    """(shingle, set_id, n) for the rarest shingles of each set, if another set has the shingle among its rarest too; n shingles in the same sets are one row.
+    """(shingle, set_id, n, crowd) for the rarest shingles of each set, if another set has the shingle among its rarest too; n shingles in the same sets are one row.
+
+    crowd is the number of these sets, or NULL for shingles known to be frequent.
 
     Hashes are cut to 40 bits: two shingles taken for one only make a
     comparison more.
@@ -237,14 +244,31 @@ def _regions(documents: DataFrame, frequencies: np.ndarray, parts: int) -> DataF
             for own in map(shingles, text_bytes(part.column("text"))):
                 if len(own):
                     level = table.value[own >> np.uint64(64 - TABLE_BITS)]
-                    rarest = np.lexsort((own, level))[: len(own) - -(-LINKED * len(own) // 100) + 1]
+                    rarest = np.lexsort((own, level))[: len(own) - -(-LINKED * len(own) // 100) + 1 + len(own) // SPARE]
                     found[_set_id(own)] = own[rarest], level[rarest] > 0
             if found:
                 owners = np.repeat(np.array(list(found), np.int64), [len(own) for own, _ in found.values()])
                 hashes, known = (np.concatenate(c) for c in zip(*found.values()))
                 yield _dealt(hashes >> np.uint64(24), owners, known, parts)
 
-    return _met(documents.mapInArrow(deal, _BLOCKS)).select("shingle", F.explode("owners").alias("set_id"), "n")
+    crowd = F.when(~F.col("known"), F.size("owners")).alias("crowd")
+    return _met(documents.mapInArrow(deal, _BLOCKS)).select("shingle", F.explode("owners").alias("set_id"), "n", crowd)
+
+
+def _uncrowded(regions: DataFrame, sets: DataFrame) -> DataFrame:
+    """(shingle, a, size_a, often): the regions of each set without its most crowded ones. often counts the set's shingles in all its regions.
+
+    Two linked sets have one shingle more in common, among those they name, than
+    the smaller one names beyond its need. Each leaves no more regions than that,
+    by an order that is the same for all sets, so the least crowded region that
+    both are in keeps both.
+    """
+    own = Window.partitionBy("set_id")
+    crowded = own.orderBy(F.desc_nulls_first("crowd"), "shingle").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = regions.select("shingle", "set_id", F.sum("n").over(crowded).alias("left"), F.sum("n").over(own).alias("often"))
+    # A linked set may be smaller, and then names fewer.
+    kept = ranked.join(sets.select("set_id", "size"), "set_id").filter(F.col("left") > F.floor(F.col("size") * LINKED / (100 * SPARE)))
+    return kept.select("shingle", F.col("set_id").alias("a"), F.col("size").alias("size_a"), "often")
 
 
 def _around_pivots(near: DataFrame, frequencies: np.ndarray, parts: int) -> DataFrame:
@@ -369,8 +393,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     sets = materialise(per_document.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("owner").alias("owner"), F.min("n_shingles").alias("size"), F.min("sketch").alias("sketch")))
 
     # The pivot of each region, and every member's distance to it.
-    often = regions.groupBy("set_id").agg(F.sum("n").alias("often")).join(sets.select("set_id", "size"), "set_id")
-    regions = materialise(regions.join(often, "set_id").select("shingle", F.col("set_id").alias("a"), F.col("size").alias("size_a"), "often"))
+    regions = materialise(_uncrowded(regions, sets))
     pivots = regions.groupBy("shingle").agg(F.max(F.struct("often", "a", "size_a")).alias("pivot"), F.count(F.lit(1)).alias("members")).filter("members > 1")
     pivots = materialise(pivots.select("shingle", "members", F.col("pivot.a").alias("b"), F.col("pivot.size_a").alias("size_b")))
     members = regions.drop("often").join(pivots, "shingle").filter("a != b")
@@ -387,7 +410,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     tagged = regions.join(component, "a", "left").select("shingle", own)
     open_ = tagged.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("n")).filter("least != most and n > 2")
     distances = measured.drop("outside")
-    in_region = (
+    in_region = materialise(
         members.join(small_side(materialise(open_.select("shingle"))), "shingle").join(distances.select("a", "b", "shared"), ["a", "b"], "left")
         .join(component, "a", "left").withColumn("component", own)
     )
